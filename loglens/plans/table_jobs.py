@@ -15,7 +15,7 @@ from loglens import workspace
 from loglens.operators import parse, rollups, validate, windows
 from loglens.plans import batch
 from loglens.schemas import SQL_LOG_FIELDS
-from loglens.sources import messages, tables
+from loglens.sources import messages, tables, text
 
 
 def _table(data_dir: str, name: str) -> str:
@@ -185,3 +185,17 @@ def batch_message_minute_traffic(spark: SparkSession, data_dir: str) -> DataFram
 def batch_load_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     target = workspace.run_folder(spark, "batch_load_messages")
     return batch.batch_load_messages(_messages(spark, data_dir), f"{target}/logs")
+
+
+# ---------------------------------------------------------------- text archives of log_lines
+
+
+def archive_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    target = workspace.run_folder(spark, "archive_lines")
+    return text.archive_lines(_lines(spark, data_dir), f"{target}/archive")
+
+
+def fan_out_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    target = workspace.run_folder(spark, "fan_out_lines")
+    _archive, table = batch.fan_out_lines(_lines(spark, data_dir), f"{target}/archive", f"{target}/lines")
+    return table

@@ -14,7 +14,7 @@ def read_lines(spark: SparkSession, path: str | list[str]) -> DataFrame:
     value, and tabs, quotes and Unicode are kept as written.
     """
     paths = [path] if isinstance(path, str) else list(path)
-    return spark.read.format("text").load(paths)
+    return spark.read.format("text").load(paths).select("value")
 
 
 def archive_lines(lines: DataFrame, path: str, value_col: str = "value") -> DataFrame:
