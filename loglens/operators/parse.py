@@ -57,21 +57,28 @@ def parse_lines(
 
     raw = F.col(_RAW)
     keys = F.col(_KEYS) if (records.needs_keys(mode) or require_keys) else None
-    ok = records.mode_ok(raw, keys, mode)
-    checks = [(ok, "not a valid log record")]
+    checks = [(records.mode_ok(raw, keys, mode), "not a valid log record")]
     for name in require_keys:
         checks.append((F.coalesce(records.key_present(keys, name), F.lit(False)), f"no {name} key"))
-
-    typed_all = records.typed_fields(raw, mode, LOG_FIELDS)
-    typed = {name: col for name, col in zip(LOG_FIELDS, typed_all)}
+    typed = dict(zip(LOG_FIELDS, records.typed_fields(raw, mode, LOG_FIELDS)))
     for name in require_values:
         checks.append((typed[name].isNotNull(), f"{name} is null"))
 
-    record = F.struct(*[F.col(c) for c in keep], *[typed[name] for name in fields])
+    # Evaluate every check and typed value in one projection over the parsed
+    # record, so the generator above only picks the struct or raises.
+    out_fields = list(keep) + list(fields)
+    verdicts = [F.coalesce(cond, F.lit(False)).alias(f"_ok{i}") for i, (cond, _) in enumerate(checks)]
+    evaluated = parsed.select(
+        *[F.col(c) for c in keep],
+        *[typed[name] for name in fields],
+        *verdicts,
+        F.col(_LINE),
+    )
+    record = F.struct(*[F.col(c) for c in out_fields])
     guarded = record
-    for cond, what in reversed(checks):
-        guarded = F.when(cond, guarded).otherwise(_failure(mode, what, F.col(_LINE)))
-    return parsed.select(F.inline(F.array(guarded)))
+    for i in reversed(range(len(checks))):
+        guarded = F.when(F.col(f"_ok{i}"), guarded).otherwise(_failure(mode, checks[i][1], F.col(_LINE)))
+    return evaluated.select(F.inline(F.array(guarded)))
 
 
 def parse_logs_open(lines: DataFrame, value_col: str = "value") -> DataFrame:

@@ -24,7 +24,7 @@ def _table(data_dir: str, name: str) -> str:
 
 def _lines(spark: SparkSession, data_dir: str, name: str = "log_lines") -> DataFrame:
     """The ``value`` column of a line table: every line, as one line of text."""
-    return spark.read.parquet(_table(data_dir, name)).select("value")
+    return tables.read_line_table(spark, _table(data_dir, name))
 
 
 def _history(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -32,7 +32,7 @@ def _history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    return messages.read_message_table(spark, _table(data_dir, "log_messages"))
+    return tables.spread(messages.read_message_table(spark, _table(data_dir, "log_messages")))
 
 
 # ---------------------------------------------------------------- parsing operators over log_lines
@@ -65,7 +65,7 @@ def event_time_seconds(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def validate_log_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     sources = {
-        name: spark.read.parquet(_table(data_dir, name)) for name in ("odd_lines", "log_lines")
+        name: tables.spread(spark.read.parquet(_table(data_dir, name))) for name in ("odd_lines", "log_lines")
     }
     return validate.validate_log_tables(sources)
 

@@ -70,3 +70,22 @@ def write_table_derived(df: DataFrame, path: str) -> DataFrame:
     """Replace a table with ``df``, its schema taken from the rows; return the table."""
     replace_table(df, path)
     return read_table(df.sparkSession, path)
+
+
+def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """Spread rows over at least ``min_partitions`` tasks (default: the cluster's cores).
+
+    Parsing JSON is CPU-bound.  A table stored as a few large, unsplittable
+    row groups would otherwise be parsed by a few tasks while other cores
+    idle; a round-robin exchange of the raw rows fixes that.  Inputs that
+    already give enough splits, as any large table does, pass unchanged.
+    """
+    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= target:
+        return df
+    return df.repartition(target)
+
+
+def read_line_table(spark: SparkSession, path: str, column: str = "value") -> DataFrame:
+    """The lines held in one column of a Parquet table, as ``value``, spread for parsing."""
+    return spread(spark.read.parquet(path).select(F.col(column).alias("value")))
