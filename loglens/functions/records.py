@@ -113,14 +113,10 @@ def _as_long(raw: Column, name: str) -> Column:
     return F.try_variant_get(raw[name], "$", "bigint")
 
 
-def _text_of(raw: Column, name: str) -> Column:
-    return F.when(_is_string(raw, name), _as_text(raw, name))
-
-
 def open_ok(raw: Column, keys: Column) -> Column:
     """The line is one strict JSON object of known keys with values of the declared kinds."""
     known = F.array(*[F.lit(name) for name in LOG_FIELDS])
-    checks = [_is_object(raw), keys.isNotNull(), F.forall(keys, lambda k: F.array_contains(known, k))]
+    checks = [_is_object(raw), keys.isNotNull(), F.size(F.array_except(keys, known)) == 0]
     for name in TEXT_FIELDS:
         checks.append(_null_or_absent(raw, name) | _is_string(raw, name))
     for name in COORDINATE_FIELDS:
@@ -170,11 +166,14 @@ def _lenient_double(raw: Column, name: str) -> Column:
 
 
 def typed_fields(raw: Column, mode: str, fields=LOG_FIELDS) -> list[Column]:
-    """Typed log columns extracted from a raw record, valid once the mode's check passed."""
+    """Typed log columns extracted from a raw record, valid once the mode's check passed.
+
+    The checks fix each value's JSON kind, so the extraction itself is a plain cast.
+    """
     out = []
     for name in fields:
         if name in TEXT_FIELDS:
-            value = _as_text(raw, name) if mode == "lenient" else _text_of(raw, name)
+            value = _as_text(raw, name)
         elif name in INTEGER_FIELDS:
             value = _lenient_long(raw, name) if mode == "lenient" else _as_long(raw, name)
         else:
