@@ -14,8 +14,10 @@ from pathlib import Path
 
 import pytest
 
+from loglens.plans import batch
 from loglens.sources import messages, text
 from loglens.streaming import jobs, sinks
+from tests.fixtures import GOLDEN
 
 ONCE = {"availableNow": True}
 _COUNTER = {"n": 0}
@@ -209,3 +211,30 @@ def test_windowed_byte_and_code_counts(spark, scratch):
     assert sorted((r.http_response, r.pageviews) for r in spark.read.parquet(t2).collect()) == [(200, 1), (404, 1)]
     assert [(r.user_id, r.pageviews) for r in spark.read.parquet(t3).collect()] == [("alice", 2)]
     assert Path(t1).exists()
+
+
+def test_golden_stream_leaves_the_last_minute_open(spark, scratch):
+    feed, table = f"{scratch}/feed", f"{scratch}/table"
+    land(spark, feed, [(f"g{i}", at(0, 0), line) for i, line in enumerate(GOLDEN)])
+    jobs.run_minute_traffic(stream(spark, feed), table, f"{scratch}/ck", trigger=ONCE).awaitTermination()
+    assert rows_by_minute(spark.read.parquet(table)) == {0: 2, 1: 3}
+
+
+def test_stream_equals_batch_on_closed_minutes_when_all_count(spark, scratch):
+    feed, table = f"{scratch}/feed", f"{scratch}/table"
+    files = [
+        [at(3, 1), at(0, 5), at(1, 59)],
+        [at(0, 1), at(5, 30), at(2, 2)],
+        [at(4, 4), at(0, 59), "2024-01-01T02:00:00.000000Z"],
+    ]
+    for i, times in enumerate(files):
+        land(spark, feed, [(f"s{i}-{j}", t, payload(t)) for j, t in enumerate(times)])
+        jobs.run_minute_traffic(stream(spark, feed), table, f"{scratch}/ck", delay_seconds=3600, trigger=ONCE).awaitTermination()
+    streamed = rows_by_minute(spark.read.parquet(table))
+    everything = messages.read_message_table(spark, feed)
+    batched = {
+        r.minute.minute: r.pageviews
+        for r in batch.batch_message_minute_rows(everything).collect()
+        if r.minute.hour == 0
+    }
+    assert streamed == batched == {0: 3, 1: 1, 2: 1, 3: 1, 4: 1, 5: 1}
