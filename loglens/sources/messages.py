@@ -27,6 +27,27 @@ def attributes_map(pairs: Column) -> Column:
     return F.map_from_entries(last)
 
 
+def from_kafka(records: DataFrame) -> DataFrame:
+    """Deliveries from Kafka records read with ``includeHeaders``.
+
+    ``message_id`` is ``topic/partition/offset``, which a redelivered record
+    keeps; the record timestamp is the publish time, the time of the
+    micro-batch the receive time; headers become the attributes.
+    """
+    headers = F.transform(
+        F.col("headers"), lambda h: F.struct(h["key"].alias("key"), h["value"].cast("string").alias("value"))
+    )
+    return records.select(
+        F.concat_ws("/", F.col("topic"), F.col("partition").cast("string"), F.col("offset").cast("string")).alias(
+            "message_id"
+        ),
+        F.col("timestamp").alias("publish_time"),
+        F.current_timestamp().alias("receive_time"),
+        attributes_map(headers).alias("attributes"),
+        F.col("value").cast("string").alias("payload"),
+    )
+
+
 def normalise(messages: DataFrame) -> DataFrame:
     """Deliveries with ``attributes`` as a map, whether stored as a map or as pairs."""
     attrs = messages.schema["attributes"].dataType

@@ -1,10 +1,10 @@
 """Table sinks: replace a table's rows atomically, with a declared or derived schema.
 
 A table is a folder of Parquet (or text) files addressed by path.  Replacing it
-follows a stage-and-swap protocol so that a failed run leaves the earlier rows
-in place: the new rows are first written to a sibling staging folder (this is
-where a bad input line fails the job), and only a fully written staging folder
-is swapped in by two renames.  The input is read and the output written once.
+stages the new rows first, so that a failed run leaves the earlier rows in
+place: the input is read and checked once while the rows are written to a
+sibling staging folder, and only a fully written staging folder is copied over
+the table by Spark's overwrite.
 """
 
 from __future__ import annotations
@@ -22,30 +22,22 @@ from loglens.sources import files
 def replace_table(df: DataFrame, path: str, fmt: str = "parquet") -> None:
     """Replace the rows (and schema) of the table at ``path`` with ``df``; create it if missing.
 
-    Empty input leaves an empty table that still carries the schema.
+    The new rows are first written to a staging folder beside the table; a
+    bad input line fails that write and leaves the table untouched.  Spark's
+    overwrite then copies the staged files over the table, and the staging
+    folder, made by this call, is removed.  Empty input leaves an empty table
+    that still carries the schema.
     """
     spark = df.sparkSession
     parent, name = files.parent_and_name(path)
-    token = uuid.uuid4().hex
-    staging = f"{parent}/.{name}.staging-{token}"
+    staging = f"{parent}/.{name}.staging-{uuid.uuid4().hex}"
     try:
         df.write.format(fmt).mode("errorifexists").save(staging)
-    except BaseException:
+        staged = spark.read.format(fmt).schema(df.schema).load(staging)
+        staged.write.format(fmt).mode("overwrite").save(path)
+    finally:
         if files.exists(spark, staging):
             files.delete_own(spark, staging)
-        raise
-    backup = f"{parent}/.{name}.replaced-{token}"
-    had_old = files.exists(spark, path)
-    if had_old:
-        files.rename(spark, path, backup)
-    try:
-        files.rename(spark, staging, path)
-    except BaseException:
-        if had_old:
-            files.rename(spark, backup, path)
-        raise
-    if had_old:
-        files.delete_own(spark, backup)
 
 
 def read_table(spark: SparkSession, path: str) -> DataFrame:

@@ -3,8 +3,8 @@
 Everything goes under the shared folder the cluster names in
 ``spark.checkpoint.dir``, so executors on any node see it and the folder
 survives the loss of an executor.  Only when the session has no such setting
-(a laptop or a test) is a fresh local folder chosen and recorded in the
-session, so later calls use the same one.
+(a laptop or a test) is a fresh local folder chosen and made the context's
+checkpoint folder, so later calls use the same one.
 """
 
 from __future__ import annotations
@@ -19,15 +19,12 @@ _KEY = "spark.checkpoint.dir"
 
 def shared_folder(spark: SparkSession) -> str:
     """The session's checkpoint folder, set to a fresh local one only if unset."""
-    folder = spark.conf.get(_KEY, None)
-    context_dir = spark.sparkContext.getCheckpointDir()
+    folder = spark.conf.get(_KEY, None) or spark.sparkContext.getCheckpointDir()
     if not folder:
-        folder = context_dir
-    if not folder:
-        folder = tempfile.mkdtemp(prefix="loglens-")
-        spark.conf.set(_KEY, folder)
-    if not context_dir:
-        spark.sparkContext.setCheckpointDir(folder)
+        # The setting itself cannot change in a running session; the context's
+        # checkpoint folder can, and is what later calls read back.
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="loglens-"))
+        folder = spark.sparkContext.getCheckpointDir()
     return folder.rstrip("/")
 
 

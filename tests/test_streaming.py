@@ -238,3 +238,17 @@ def test_stream_equals_batch_on_closed_minutes_when_all_count(spark, scratch):
         if r.minute.hour == 0
     }
     assert streamed == batched == {0: 3, 1: 1, 2: 1, 3: 1, 4: 1, 5: 1}
+
+
+def test_kafka_records_become_deliveries(spark):
+    # Made-up Kafka records in the shape the Kafka source yields with includeHeaders.
+    rows = [
+        ("logs", 3, 17, dt.datetime(2024, 1, 1), bytearray(b'{"a":1}'), [{"key": "timestamp", "value": bytearray(b"1704067200000")}]),
+    ]
+    schema = (
+        "topic string, partition int, offset long, timestamp timestamp, value binary, "
+        "headers array<struct<key:string,value:binary>>"
+    )
+    got = messages.from_kafka(spark.createDataFrame(rows, schema)).first()
+    assert got.message_id == "logs/3/17" and got.payload == '{"a":1}'
+    assert got.attributes == {"timestamp": "1704067200000"}
