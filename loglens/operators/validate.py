@@ -16,12 +16,19 @@ from loglens.functions.event_time import is_fixed_width
 def validate_lines(lines: DataFrame, value_col: str = "value", keep: tuple[str, ...] = ()) -> DataFrame:
     """``keep`` columns plus open_ok, exact_ok, lenient_ok and width_ok for each line."""
     line = F.col(value_col)
-    staged = lines.select(
+    strict_only = lines.select(
         *keep,
+        line.alias("_line"),
         records.raw_record(line, single_quotes=False).alias("_strict"),
-        records.raw_record(line, single_quotes=True).alias("_lenient"),
         records.line_keys(line).alias("_keys"),
     )
+    # A line that parses strictly parses the same with single quotes allowed,
+    # so the lenient parse runs only for the lines the strict one rejects.
+    strict_raw = F.col("_strict")
+    lenient_raw = F.when(strict_raw.isNotNull() & strict_raw["_corrupt_record"].isNull(), strict_raw).otherwise(
+        records.raw_record(F.col("_line"), single_quotes=True)
+    )
+    staged = strict_only.select(*keep, "_strict", lenient_raw.alias("_lenient"), "_keys")
     strict, keys = F.col("_strict"), F.col("_keys")
     exact = records.exact_ok(strict, keys)
     ts = F.try_variant_get(strict["timestamp"], "$", "string")

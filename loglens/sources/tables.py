@@ -65,15 +65,17 @@ def write_table_derived(df: DataFrame, path: str) -> DataFrame:
 
 
 def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
-    """Spread rows over at least ``min_partitions`` tasks (default: the cluster's cores).
+    """Spread rows round-robin over ``min_partitions`` tasks when the scan leaves most cores idle.
 
     Parsing JSON is CPU-bound.  A table stored as a few large, unsplittable
-    row groups would otherwise be parsed by a few tasks while other cores
-    idle; a round-robin exchange of the raw rows fixes that.  Inputs that
-    already give enough splits, as any large table does, pass unchanged.
+    row groups would otherwise be parsed by a few tasks while the other cores
+    wait; exchanging the raw rows fixes that.  The default target is the
+    cluster's cores, and only a scan giving fewer than a quarter of that many
+    splits is spread: a large table already splits finely, and shuffling it
+    would cost more than the parse it speeds up.
     """
     target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= target:
+    if df.rdd.getNumPartitions() * 4 > target:
         return df
     return df.repartition(target)
 
