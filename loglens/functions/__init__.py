@@ -1,0 +1 @@
+"""Column expressions: JSON log records and event time."""

@@ -1,0 +1 @@
+"""DataFrame operators: parsing, validation, event-time windows and traffic rollups."""

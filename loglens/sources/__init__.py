@@ -1,0 +1 @@
+"""Sources and sinks: text folders, Parquet tables, retained and streamed messages."""

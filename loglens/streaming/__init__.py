@@ -1,0 +1 @@
+"""Streaming jobs over message subscriptions, and their exactly-once sinks."""

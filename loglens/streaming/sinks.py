@@ -82,7 +82,8 @@ class IdempotentUpsert:
 
     Each batch carries the new values of the keys it changed (update output
     mode); the table is rewritten with those rows replacing the old ones by
-    the stage-and-swap replace.  Applying a batch twice gives the same table.
+    the staged replace of :func:`loglens.sources.tables.replace_table`.
+    Applying a batch twice gives the same table.
     """
 
     def __init__(self, path: str, keys: list[str], checkpoint: str):
@@ -97,9 +98,14 @@ class IdempotentUpsert:
         if files.exists(spark, commit):
             return
         current = spark.read.parquet(self.path)
-        changed = batch.select(*current.columns)
-        merged = current.join(changed.select(*self.keys), self.keys, "left_anti").unionByName(changed)
-        replace_table(merged, self.path)
+        # The batch feeds both sides of the merge; keep it so the stream's
+        # aggregation runs once per batch.
+        changed = batch.select(*current.columns).persist()
+        try:
+            merged = current.join(changed.select(*self.keys), self.keys, "left_anti").unionByName(changed)
+            replace_table(merged, self.path)
+        finally:
+            changed.unpersist()
         files.touch(spark, commit)
 
 
