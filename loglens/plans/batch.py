@@ -9,9 +9,10 @@ return it read back.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from loglens import workspace
 from loglens.operators import parse, rollups, windows
 from loglens.schemas import LOG_FIELDS, SQL_LOG_FIELDS
 from loglens.sources import tables, text
@@ -197,3 +198,66 @@ def batch_message_minute_rows(messages: DataFrame) -> DataFrame:
 def batch_message_minute_traffic(messages: DataFrame, table_path: str) -> DataFrame:
     """Recount page views per payload minute of all retained messages, replacing the table."""
     return tables.write_table_derived(batch_message_minute_rows(messages), table_path)
+
+
+# ---------------------------------------------------------------- lateness of a subscription
+
+
+def message_lateness(messages: DataFrame, slices: int | None = None) -> DataFrame:
+    """Per payload minute: deliveries, how many a zero-delay watermark drops, and the delay that keeps all.
+
+    A delivery r is late when its minute had ended by the time it arrived,
+    judged by M(r), the largest payload event time among deliveries received
+    before it.  ``delay_needed_ms`` is the largest ``M(r) - minute end`` of the
+    minute (0 if none is late): the watermark delay that counts every one of
+    its deliveries.
+
+    M(r) is a running maximum in receive order, computed as a parallel prefix
+    scan: deliveries are range-partitioned on (receive_time, message_id, e,
+    row id) into ``slices`` balanced slices, so even many copies of one
+    delivery spread over several slices; the maximum of each slice is folded
+    over the earlier slices in a table of ``slices`` rows, joined back, and
+    combined with a running maximum inside each slice.
+    """
+    spark = messages.sparkSession
+    n = int(slices or max(spark.sparkContext.defaultParallelism * 2, 2))
+    logs = parse.parse_lines(
+        messages, "lenient", fields=("timestamp",), value_col="payload", keep=("message_id", "receive_time")
+    )
+    timed = logs.select(
+        "message_id",
+        "receive_time",
+        F.unix_millis(windows.iso_event_time(F.col("timestamp"))).alias("e"),
+        F.monotonically_increasing_id().alias("seq"),
+    )
+    # Materialise the narrow parsed rows once: the range partitioner samples
+    # its input, and sampling must not parse the payloads a second time.
+    workspace.shared_folder(spark)
+    timed = timed.checkpoint()
+    order = ["receive_time", "message_id", "e", "seq"]
+    sliced = timed.repartitionByRange(n, *order).withColumn("slice", F.spark_partition_id())
+    maxima = sliced.groupBy("slice").agg(F.max("e").alias("slice_max"))
+    before = Window.orderBy("slice").rowsBetween(Window.unboundedPreceding, -1)
+    prefix = maxima.select("slice", F.max("slice_max").over(before).alias("earlier_max"))
+    within = Window.partitionBy("slice").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    # The prefix table has one row per slice, so its size is bounded by ``slices``.
+    scanned = sliced.join(F.broadcast(prefix), "slice").withColumn(
+        "prior_max", F.greatest(F.col("earlier_max"), F.max("e").over(within))
+    )
+    minute_ms = 60_000
+    minute_end = F.col("e") - F.pmod(F.col("e"), F.lit(minute_ms)) + F.lit(minute_ms)
+    lateness = F.col("prior_max") - minute_end
+    return (
+        scanned.groupBy((minute_end - minute_ms).alias("minute_ms"))
+        .agg(
+            F.count(F.lit(1)).alias("deliveries"),
+            F.count(F.when(lateness >= 0, True)).alias("late_at_zero_delay"),
+            F.coalesce(F.max(F.when(lateness >= 0, lateness)), F.lit(0)).alias("delay_needed_ms"),
+        )
+        .select(
+            F.timestamp_millis("minute_ms").alias("minute"),
+            "deliveries",
+            "late_at_zero_delay",
+            "delay_needed_ms",
+        )
+    )

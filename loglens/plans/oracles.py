@@ -168,3 +168,23 @@ SELECT message_id, timezone('UTC', publish_time) AS publish_time, payload FROM l
 
 # Every delivery's payload as a line.
 MESSAGE_PAYLOADS_SQL = "SELECT payload AS value FROM log_messages"
+
+# Per payload minute: deliveries, those late at zero delay, and the delay that keeps them all.
+MESSAGE_LATENESS_SQL = """
+WITH d AS (
+  SELECT message_id, receive_time,
+         epoch_ms(date_trunc('millisecond', CAST(payload->>'timestamp' AS TIMESTAMPTZ))) AS e
+  FROM log_messages
+), m AS (
+  SELECT *, max(e) OVER (ORDER BY receive_time, message_id, e
+                         ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS prior_max,
+         e - e % 60000 AS minute_ms
+  FROM d
+)
+SELECT make_timestamp(minute_ms * 1000) AS minute,
+       count(*) AS deliveries,
+       count(*) FILTER (WHERE prior_max - (minute_ms + 60000) >= 0) AS late_at_zero_delay,
+       coalesce(max(prior_max - (minute_ms + 60000)) FILTER (WHERE prior_max - (minute_ms + 60000) >= 0), 0)
+         AS delay_needed_ms
+FROM m GROUP BY minute_ms
+"""

@@ -199,3 +199,7 @@ def fan_out_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     target = workspace.run_folder(spark, "fan_out_lines")
     _archive, table = batch.fan_out_lines(_lines(spark, data_dir), f"{target}/archive", f"{target}/lines")
     return table
+
+
+def message_lateness(spark: SparkSession, data_dir: str) -> DataFrame:
+    return batch.message_lateness(_messages(spark, data_dir))

@@ -85,3 +85,42 @@ def test_batch_message_jobs(spark, scratch):
     assert loaded.count() == 3 and loaded.columns[0] == "message_id"
     minutes = batch.batch_message_minute_traffic(deliveries, f"{scratch}/minutes")
     assert sorted((r.minute.minute, r.pageviews) for r in minutes.collect()) == [(0, 2), (1, 1)]
+
+
+def _lateness_bruteforce(rows):
+    """Per minute (deliveries, late, delay needed) by scanning deliveries in receive order."""
+    out = {}
+    prior = None
+    for _, _, e in sorted(rows, key=lambda r: (r[0], r[1], r[2])):
+        minute = e - e % 60_000
+        late = prior is not None and prior - (minute + 60_000) >= 0
+        n, k, need = out.get(minute, (0, 0, 0))
+        out[minute] = (n + 1, k + late, max(need, prior - (minute + 60_000)) if late else need)
+        prior = e if prior is None else max(prior, e)
+    return out
+
+
+def test_message_lateness_matches_a_sequential_scan(spark):
+    base = dt.datetime(2024, 1, 1)
+    # Made-up deliveries: in order, a late burst, and many copies of one delivery at one receive time.
+    events = [(0, 5), (1, 50), (2, 70), (3, 30), (4, 200), (5, 100), (6, 20), (7, 250)]
+    events += [(8, 65)] * 40 + [(9, 10), (10, 400)]
+    rows, expected_input = [], []
+    for i, (recv, sec) in enumerate(events):
+        e_ms = int((base + dt.timedelta(seconds=sec)).timestamp() * 1000) + (i % 3)
+        ts = dt.datetime.fromtimestamp(e_ms / 1000, dt.timezone.utc).strftime("%Y-%m-%dT%H:%M:%S.%f") + "Z"
+        payload = GOLDEN[0].replace("2024-01-01T00:00:00.000000Z", ts)
+        mid = f"m{recv}"
+        rows.append((mid, base, base + dt.timedelta(seconds=recv), [], payload))
+        expected_input.append((base + dt.timedelta(seconds=recv), mid, e_ms))
+    schema = (
+        "message_id string, publish_time timestamp, receive_time timestamp, "
+        "attributes array<struct<key:string,value:string>>, payload string"
+    )
+    deliveries = messages.normalise(spark.createDataFrame(rows, schema))
+    got = {
+        int(r.minute.replace(tzinfo=dt.timezone.utc).timestamp() * 1000): (r.deliveries, r.late_at_zero_delay, r.delay_needed_ms)
+        for r in batch.message_lateness(deliveries, slices=5).collect()
+    }
+    assert got == _lateness_bruteforce(expected_input)
+    assert sum(v[1] for v in got.values()) > 0

@@ -35,6 +35,7 @@ CASES = {
     "archive_lines": oracles.LINES_SQL,
     "fan_out_lines": oracles.LINES_SQL,
     "batch_load_messages": oracles.MESSAGE_LOGS_SQL,
+    "message_lateness": oracles.MESSAGE_LATENESS_SQL,
 }
 
 
