@@ -188,3 +188,34 @@ SELECT make_timestamp(minute_ms * 1000) AS minute,
          AS delay_needed_ms
 FROM m GROUP BY minute_ms
 """
+
+# ISO-8601 event time of a timestamp column, to milliseconds (zone-less text is UTC).
+_ISO_MS = "timezone('UTC', date_trunc('millisecond', CAST({col} AS TIMESTAMPTZ)))"
+
+# Each history row's timestamp and its event time.
+HISTORY_EVENT_TIME_SQL = "SELECT timestamp, " + _ISO_MS.format(col="timestamp") + " AS event_ts FROM log_history"
+
+# History rows in the SQL-job order with their event time.
+HISTORY_WITH_EVENT_TIME_SQL = """
+SELECT user_id, ip, lat, lng, timestamp, http_request, user_agent, http_response, num_bytes,
+       """ + _ISO_MS.format(col="timestamp") + """ AS event_ts
+FROM log_history
+"""
+
+# History rows per event-time minute, keyed by the minute start.
+HISTORY_MINUTE_COUNT_SQL = """
+SELECT COUNT(*) AS pageviews, date_trunc('minute', event_ts) AS minute
+FROM (""" + HISTORY_WITH_EVENT_TIME_SQL + """) GROUP BY date_trunc('minute', event_ts)
+"""
+
+# History rows per event-time minute, labelled by the minute start as zone-less text.
+HISTORY_MINUTE_LABEL_SQL = """
+SELECT COUNT(*) AS page_views, strftime(date_trunc('minute', event_ts), '%Y-%m-%dT%H:%M:%S') AS timestamp
+FROM (""" + HISTORY_WITH_EVENT_TIME_SQL + """) GROUP BY date_trunc('minute', event_ts)
+"""
+
+# Deliveries per payload event-time minute over every retained message.
+MESSAGE_MINUTE_COUNT_SQL = """
+SELECT COUNT(*) AS pageviews, date_trunc('minute', """ + _ISO_MS.format(col="payload->>'timestamp'") + """) AS minute
+FROM log_messages GROUP BY 2
+"""

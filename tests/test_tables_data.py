@@ -36,6 +36,11 @@ CASES = {
     "fan_out_lines": oracles.LINES_SQL,
     "batch_load_messages": oracles.MESSAGE_LOGS_SQL,
     "message_lateness": oracles.MESSAGE_LATENESS_SQL,
+    "event_time_iso": oracles.HISTORY_EVENT_TIME_SQL,
+    "add_event_time_column": oracles.HISTORY_WITH_EVENT_TIME_SQL,
+    "sql_tumbling_count": oracles.HISTORY_MINUTE_COUNT_SQL,
+    "label_window_start": oracles.HISTORY_MINUTE_LABEL_SQL,
+    "batch_message_minute_traffic": oracles.MESSAGE_MINUTE_COUNT_SQL,
 }
 
 
