@@ -87,3 +87,16 @@ def test_validation_report_covers_every_line(spark, sf_dir, duck):
     assert main.where("exact_ok AND width_ok AND open_ok AND lenient_ok").count() == main.count()
     odd = report.where("source = 'odd_lines'")
     assert 0 < odd.where("exact_ok").count() < odd.count()
+
+
+def test_api_and_sql_jobs_agree(spark, sf_dir):
+    users = {tuple(r) for r in table_jobs.user_traffic(spark, sf_dir).collect()}
+    sql_users = {tuple(r) for r in table_jobs.sql_user_traffic(spark, sf_dir).collect()}
+    assert users == sql_users
+    minutes = {(r.timestamp, r.page_views) for r in table_jobs.minute_traffic(spark, sf_dir).collect()}
+    sql_minutes = {
+        (r.minute.strftime("%Y-%m-%dT%H:%M:%S"), r.pageviews) for r in table_jobs.sql_minute_traffic(spark, sf_dir).collect()
+    }
+    assert minutes == sql_minutes
+    lines = spark.read.parquet(f"{sf_dir}/log_lines.parquet").count()
+    assert sum(v for _, v in minutes) == lines == sum(u[1] for u in users)

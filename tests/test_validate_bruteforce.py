@@ -38,6 +38,11 @@ def _object(text: str):
     return value[1]
 
 
+def _is_container(v):
+    """A nested object (kept as tagged pairs by the decoder) or array."""
+    return isinstance(v, list) or (isinstance(v, tuple) and bool(v) and v[0] == "OBJ")
+
+
 def _is_int(v):
     return isinstance(v, int) and not isinstance(v, bool) and INT64[0] <= v <= INT64[1]
 
@@ -46,6 +51,11 @@ def _is_number(v):
     return isinstance(v, (int, float)) and not isinstance(v, bool)
 
 
+def _numeric_text(v):
+    """A coordinate written as a decimal number in quotes, which the lenient mode reads."""
+    return isinstance(v, str) and re.fullmatch(r"-?[0-9]+(\.[0-9]+)?([eE][-+]?[0-9]+)?", v) is not None
+
+
 def flags(line: str):
     pairs = _object(line)
     open_ok = exact_ok = False
@@ -67,9 +77,9 @@ def flags(line: str):
             return _is_int(v) or (isinstance(v, str) and re.fullmatch(r"-?[0-9]+", v) is not None and _is_int(int(v)))
 
         lenient_ok = (
-            all(rec.get(k) is not None and not isinstance(rec[k], (dict, list)) for k in TEXT)
+            all(rec.get(k) is not None and not _is_container(rec[k]) for k in TEXT)
             and all(int_like(rec.get(k)) for k in INTS)
-            and all(rec.get(k) is None or _is_number(rec[k]) for k in COORDS)
+            and all(rec.get(k) is None or _is_number(rec[k]) or _numeric_text(rec[k]) for k in COORDS)
         )
     width_ok = exact_ok and FIXED.fullmatch(dict(pairs)["timestamp"]) is not None
     return open_ok, exact_ok, lenient_ok, width_ok
@@ -88,3 +98,61 @@ def test_flags_match_bruteforce_on_odd_lines(spark, data_root, scale):
     assert mismatches == []
     kinds = {flags(r.value) for r in report}
     assert len(kinds) >= 4
+
+
+def _render(pairs, quote='"', trailing=""):
+    parts = []
+    for key, value in pairs:
+        text = json.dumps(value)
+        if quote == "'":
+            text = text.replace('"', "'")
+        parts.append(f"{quote}{key}{quote}:{text}")
+    return "{" + ",".join(parts) + "}" + trailing
+
+
+VALUES = {
+    "text": ["192.0.2.7", "anonymous", "2025-03-01T00:00:01.000001Z", "GET / HTTP/1.1", "", "tab\tand é"],
+    "number": [0, 7, -3, 1.5, 3000000000, 2**63, 1e3],
+    "other": [None, True, [1], {"a": 1}, "200", "1.5"],
+}
+
+
+def _generated_lines(seed: int, count: int) -> list[str]:
+    # Made-up records: random key subsets, value kinds, repeats, quoting and trailing text.
+    import random
+
+    rng = random.Random(seed)
+    lines = []
+    for _ in range(count):
+        keys = [k for k in KEYS if rng.random() < 0.9]
+        if rng.random() < 0.15:
+            keys.append("extra")
+        rng.shuffle(keys)
+        pairs = []
+        for key in keys:
+            if key in TEXT:
+                pool = VALUES["text"] if rng.random() < 0.85 else VALUES["other"] + VALUES["number"]
+            elif key in INTS:
+                pool = [200, 404, 0, 120, 3000000000] if rng.random() < 0.8 else VALUES["other"] + VALUES["number"]
+            else:
+                pool = [1.25, -33.5, 0.0, None] if rng.random() < 0.8 else VALUES["other"] + VALUES["number"]
+            pairs.append((key, rng.choice(pool)))
+        if pairs and rng.random() < 0.1:
+            pairs.insert(0, (pairs[-1][0], rng.choice(VALUES["text"] + VALUES["number"])))
+        quote = "'" if rng.random() < 0.1 else '"'
+        trailing = rng.choice(["", "", "", " x", "}"])
+        line = _render(pairs, quote, trailing)
+        if rng.random() < 0.05:
+            line = line[: rng.randrange(1, len(line))]
+        lines.append(line)
+    return lines
+
+
+@pytest.mark.parametrize("seed", [1, 2, 3])
+def test_flags_match_bruteforce_on_generated_lines(spark, seed):
+    lines = _generated_lines(seed, 400)
+    df = spark.createDataFrame(list(enumerate(lines)), "n long, value string")
+    report = {r.n: (r.open_ok, r.exact_ok, r.lenient_ok, r.width_ok) for r in validate.validate_lines(df, keep=("n",)).collect()}
+    mismatches = [(lines[n], got, flags(lines[n])) for n, got in report.items() if got != flags(lines[n])]
+    assert mismatches == []
+    assert any(f[0] for f in report.values()) and not all(f[0] for f in report.values())
