@@ -12,7 +12,7 @@ import re
 
 import pytest
 
-from loglens.operators import validate
+from loglens.operators import parse, validate
 
 KEYS = ("ip", "user_id", "lat", "lng", "timestamp", "http_request", "http_response", "num_bytes", "user_agent")
 TEXT = ("ip", "user_id", "timestamp", "http_request", "user_agent")
@@ -156,3 +156,39 @@ def test_flags_match_bruteforce_on_generated_lines(spark, seed):
     mismatches = [(lines[n], got, flags(lines[n])) for n, got in report.items() if got != flags(lines[n])]
     assert mismatches == []
     assert any(f[0] for f in report.values()) and not all(f[0] for f in report.values())
+
+
+@pytest.mark.parametrize("mode", ["open", "exact", "lenient"])
+def test_parsed_values_match_python_on_accepted_generated_lines(spark, mode):
+    position = {"open": 0, "exact": 1, "lenient": 2}[mode]
+    lines = [line for line in _generated_lines(7, 600) if flags(line)[position]]
+    assert len(lines) > 20
+    frame = spark.createDataFrame(list(enumerate(lines)), "n long, value string")
+    rows = {r[0]: tuple(r)[1:] for r in parse.parse_lines(frame, mode, keep=("n",)).collect()}
+
+    def expected(line, got):
+        pairs = _object(line)
+        if pairs is None:
+            pairs = _object(line.replace("'", '"'))
+        rec = dict(pairs)
+        want, seen = [], []
+        for key, value in zip(KEYS, got):
+            v = rec.get(key)
+            if v is None:
+                want.append(None)
+            elif key in TEXT and isinstance(v, (int, float)) and not isinstance(v, bool):
+                # A number read as text keeps its value; its spelling may be normalised.
+                want.append(float(v))
+                value = float(value)
+            elif key in TEXT:
+                want.append(v if isinstance(v, str) else json.dumps(v))
+            elif key in INTS:
+                want.append(int(v))
+            else:
+                want.append(float(v))
+            seen.append(value)
+        return tuple(want), tuple(seen)
+
+    for n, line in enumerate(lines):
+        want, got = expected(line, rows[n])
+        assert got == want, line
