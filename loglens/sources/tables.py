@@ -22,13 +22,23 @@ from loglens.sources import files
 def replace_table(df: DataFrame, path: str, fmt: str = "parquet") -> None:
     """Replace the rows (and schema) of the table at ``path`` with ``df``; create it if missing.
 
-    The new rows are first written to a staging folder beside the table; a
-    bad input line fails that write and leaves the table untouched.  Spark's
-    overwrite then copies the staged files over the table, and the staging
+    A new table is written in place; if that fails, the folder this call
+    created is removed again.  An existing table is replaced in two steps: the
+    new rows are first written to a staging folder beside it, where a bad
+    input line fails the job and leaves the table untouched, and Spark's
+    overwrite then copies the staged files over the table.  The staging
     folder, made by this call, is removed.  Empty input leaves an empty table
     that still carries the schema.
     """
     spark = df.sparkSession
+    if not files.exists(spark, path):
+        try:
+            df.write.format(fmt).mode("errorifexists").save(path)
+        except BaseException:
+            if files.exists(spark, path):
+                files.delete_own(spark, path)
+            raise
+        return
     parent, name = files.parent_and_name(path)
     staging = f"{parent}/.{name}.staging-{uuid.uuid4().hex}"
     try:
