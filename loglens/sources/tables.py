@@ -1,10 +1,11 @@
-"""Table sinks: replace a table's rows atomically, with a declared or derived schema.
-
-A table is a folder of Parquet (or text) files addressed by path.  Replacing it
-stages the new rows first, so that a failed run leaves the earlier rows in
-place: the input is read and checked once while the rows are written to a
-sibling staging folder, and only a fully written staging folder is copied over
-the table by Spark's overwrite.
+"""Table sinks: replace a table's rows, with a declared or derived schema.
+
+A table is either a folder of Parquet (or text) files addressed by path, or a
+table of the session catalog addressed by name (a target without ``/`` or
+``:``).  Replacing an existing table stages the new rows first, so that a
+failed run leaves the earlier rows in place: the input is read and checked
+once while the rows are written to a staging folder, and only a fully written
+staging folder is copied over the table by Spark's overwrite.
 """
 
 from __future__ import annotations
@@ -15,13 +16,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from loglens import workspace
 from loglens.schemas import LOG
 from loglens.sources import files
 
 
+def is_path(target: str) -> bool:
+    """Whether a table target is a folder path rather than a catalog table name."""
+    return "/" in target or ":" in target
+
+
 def replace_table(df: DataFrame, path: str, fmt: str = "parquet") -> None:
     """Replace the rows (and schema) of the table at ``path`` with ``df``; create it if missing.
 
+    ``path`` may also name a catalog table; see :func:`replace_catalog_table`.
+
     A new table is written in place; if that fails, the folder this call
     created is removed again.  An existing table is replaced in two steps: the
     new rows are first written to a staging folder beside it, where a bad
@@ -31,6 +40,9 @@ def replace_table(df: DataFrame, path: str, fmt: str = "parquet") -> None:
     that still carries the schema.
     """
     spark = df.sparkSession
+    if not is_path(path):
+        replace_catalog_table(df, path, fmt)
+        return
     if not files.exists(spark, path):
         try:
             df.write.format(fmt).mode("errorifexists").save(path)
@@ -50,7 +62,44 @@ def replace_table(df: DataFrame, path: str, fmt: str = "parquet") -> None:
             files.delete_own(spark, staging)
 
 
+def replace_catalog_table(df: DataFrame, name: str, fmt: str = "parquet") -> None:
+    """Replace a catalog table's rows and schema with ``df``, keeping them if the run fails.
+
+    A new table is created by ``saveAsTable``.  For an existing one the rows
+    are staged under the session's shared checkpoint folder first; Spark's
+    overwrite of the table from the staged copy follows only once they are
+    all written.
+    """
+    spark = df.sparkSession
+    if not spark.catalog.tableExists(name):
+        df.write.format(fmt).saveAsTable(name)
+        return
+    staging = workspace.run_folder(spark, "staging")
+    try:
+        df.write.format(fmt).mode("errorifexists").save(staging)
+        staged = spark.read.format(fmt).schema(df.schema).load(staging)
+        staged.write.format(fmt).mode("overwrite").saveAsTable(name)
+    finally:
+        if files.exists(spark, staging):
+            files.delete_own(spark, staging)
+
+
+def table_location(spark: SparkSession, target: str) -> str:
+    """The folder holding a table's files: the path itself, or a catalog table's location."""
+    if is_path(target):
+        return target
+    rows = spark.sql(f"DESCRIBE TABLE EXTENDED {target}").collect()
+    for row in rows:
+        if row["col_name"] == "Location":
+            return row["data_type"]
+    raise ValueError(f"table {target} has no location")
+
+
 def read_table(spark: SparkSession, path: str) -> DataFrame:
+    """A table by path or by catalog name."""
+    if not is_path(path):
+        spark.catalog.refreshTable(path)
+        return spark.table(path)
     return spark.read.parquet(path)
 
 

@@ -28,7 +28,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from loglens.sources import files
-from loglens.sources.tables import replace_table
+from loglens.sources.tables import is_path, read_table, replace_table, table_location
 
 _COMMITS = "_loglens_commits"
 _STAGING = "_loglens_staging"
@@ -39,18 +39,20 @@ def sink_id(checkpoint: str) -> str:
 
 
 def ensure_table(spark: SparkSession, path: str, schema, fmt: str = "parquet") -> None:
-    """Create an empty table with ``schema`` at ``path`` unless one exists."""
-    if not files.exists(spark, path):
+    """Create an empty table with ``schema`` at ``path`` (or under a catalog name) unless one exists."""
+    exists = files.exists(spark, path) if is_path(path) else spark.catalog.tableExists(path)
+    if not exists:
         replace_table(spark.createDataFrame([], schema), path, fmt=fmt)
 
 
 class ExactlyOnceAppend:
     """``foreachBatch`` function appending each micro-batch to a table exactly once."""
 
-    def __init__(self, path: str, checkpoint: str, fmt: str = "parquet"):
+    def __init__(self, path: str, checkpoint: str, fmt: str = "parquet", table: str | None = None):
         self.path = path.rstrip("/")
         self.sink = sink_id(checkpoint)
         self.fmt = fmt
+        self.table = table
 
     def _marker(self, batch_id: int) -> str:
         return f"{self.path}/{_COMMITS}/{self.sink}/{batch_id:012d}"
@@ -75,6 +77,8 @@ class ExactlyOnceAppend:
         files.touch(spark, commit)
         if created:
             files.delete_own(spark, staging)
+        if self.table:
+            spark.catalog.refreshTable(self.table)
 
 
 class IdempotentUpsert:
@@ -90,14 +94,15 @@ class IdempotentUpsert:
         self.path = path.rstrip("/")
         self.keys = list(keys)
         self.sink = sink_id(checkpoint)
-        self.commits = f"{self.path}.commits/{self.sink}"
+        location = self.path if is_path(self.path) else checkpoint.rstrip("/") + "/upserts"
+        self.commits = f"{location}.commits/{self.sink}"
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         commit = f"{self.commits}/{batch_id:012d}"
         if files.exists(spark, commit):
             return
-        current = spark.read.parquet(self.path)
+        current = read_table(spark, self.path)
         # The batch feeds both sides of the merge; keep it so the stream's
         # aggregation runs once per batch.
         changed = batch.select(*current.columns).persist()
@@ -128,9 +133,15 @@ def start_foreach(
 def append_to_table(
     df: DataFrame, path: str, checkpoint: str, trigger: dict | None = None, fmt: str = "parquet"
 ) -> StreamingQuery:
-    """Append the stream's rows to the table at ``path`` exactly once, keeping its earlier rows."""
-    ensure_table(df.sparkSession, path, df.schema, fmt=fmt)
-    return start_foreach(df, ExactlyOnceAppend(path, checkpoint, fmt), checkpoint, "append", trigger)
+    """Append the stream's rows to the table at ``path`` exactly once, keeping its earlier rows.
+
+    ``path`` may name a catalog table; its files go to the table's location.
+    """
+    spark = df.sparkSession
+    ensure_table(spark, path, df.schema, fmt=fmt)
+    table = None if is_path(path) else path
+    sink = ExactlyOnceAppend(table_location(spark, path), checkpoint, fmt, table=table)
+    return start_foreach(df, sink, checkpoint, "append", trigger)
 
 
 def upsert_into_table(

@@ -252,3 +252,16 @@ def test_kafka_records_become_deliveries(spark):
     got = messages.from_kafka(spark.createDataFrame(rows, schema)).first()
     assert got.message_id == "logs/3/17" and got.payload == '{"a":1}'
     assert got.attributes == {"timestamp": "1704067200000"}
+
+
+def test_stream_appends_to_a_catalog_table(spark, scratch):
+    name = "loglens_test_minutes"
+    spark.sql(f"DROP TABLE IF EXISTS {name}")
+    spark.createDataFrame([(99, dt.datetime(2020, 1, 1))], "pageviews long, minute timestamp").write.saveAsTable(name)
+    feed = f"{scratch}/feed"
+    land(spark, feed, [(f"k{i}", t, payload(t)) for i, t in enumerate([at(0, 1), at(0, 2), at(1, 1), at(3, 0)])])
+    for _ in range(2):
+        jobs.run_minute_traffic(stream(spark, feed), name, f"{scratch}/ck", trigger=ONCE).awaitTermination()
+    got = sorted((r.minute.minute, r.pageviews) for r in spark.table(name).collect())
+    assert got == [(0, 2), (0, 99), (1, 1)]
+    spark.sql(f"DROP TABLE {name}")
