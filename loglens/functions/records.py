@@ -28,7 +28,7 @@ from loglens.schemas import COORDINATE_FIELDS, INTEGER_FIELDS, LOG_FIELDS, TEXT_
 
 MODES = ("open", "exact", "lenient")
 
-_CORRUPT = "_corrupt_record"
+_CORRUPT = "_loglens_unparsed_text"
 
 # Scalar type names that schema_of_variant reports for JSON numbers.
 _INTEGER_TYPES = ("TINYINT", "SMALLINT", "INT", "BIGINT")
@@ -47,7 +47,7 @@ def _raw_schema() -> str:
 def raw_record(line: Column, single_quotes: bool) -> Column:
     """Parse a line into a struct of nine VARIANT fields plus a corrupt marker.
 
-    The struct is NULL for a blank line; ``_corrupt_record`` is set when the
+    The struct is NULL for a blank line; its corrupt-record field is set when the
     text is not one JSON object.
     """
     options = {
@@ -64,6 +64,11 @@ def raw_record(line: Column, single_quotes: bool) -> Column:
     return F.from_json(line, _raw_schema(), options)
 
 
+def parsed_cleanly(raw: Column) -> Column:
+    """Whether a raw record came from one JSON object (not blank, not malformed)."""
+    return raw.isNotNull() & raw[_CORRUPT].isNull()
+
+
 def line_keys(line: Column) -> Column:
     """Top-level keys of a JSON object line, repeats included; NULL if not an object."""
     return F.json_object_keys(line)

@@ -25,7 +25,7 @@ def validate_lines(lines: DataFrame, value_col: str = "value", keep: tuple[str,
     # A line that parses strictly parses the same with single quotes allowed,
     # so the lenient parse runs only for the lines the strict one rejects.
     strict_raw = F.col("_strict")
-    lenient_raw = F.when(strict_raw.isNotNull() & strict_raw["_corrupt_record"].isNull(), strict_raw).otherwise(
+    lenient_raw = F.when(records.parsed_cleanly(strict_raw), strict_raw).otherwise(
         records.raw_record(F.col("_line"), single_quotes=True)
     )
     staged = strict_only.select(*keep, "_strict", lenient_raw.alias("_lenient"), "_keys")
