@@ -10,6 +10,7 @@ from loglens.functions.event_time import (
     iso_instant_millis,
     minute_label,
 )
+from loglens.operators import guard
 from loglens.schemas import SQL_LOG_FIELDS
 
 
@@ -28,19 +29,28 @@ def fixed_width_event_time(ts: Column) -> Column:
     return _checked(fixed_width_seconds(ts), ts, "YYYY-MM-DDTHH:MM:SS.ffffffZ")
 
 
+def _with_checked_time(logs: DataFrame, fields, instant: Column, rule: str, name: str) -> DataFrame:
+    ts = F.col("timestamp")
+    columns = [F.col(f) for f in fields] + [instant.alias(name)]
+    return guard.select_checked(logs, columns, instant.isNotNull(), f"timestamp not readable as {rule}: ", ts)
+
+
 def event_time_seconds(logs: DataFrame) -> DataFrame:
-    """``timestamp`` and its whole-second UTC ``event_ts`` (fixed-width rule)."""
-    return logs.select("timestamp", fixed_width_event_time(F.col("timestamp")).alias("event_ts"))
+    """``timestamp`` and its whole-second UTC ``event_ts`` (fixed-width rule); other text fails the job."""
+    instant = fixed_width_seconds(F.col("timestamp"))
+    return _with_checked_time(logs, ("timestamp",), instant, "YYYY-MM-DDTHH:MM:SS.ffffffZ", "event_ts")
 
 
 def event_time_iso(logs: DataFrame) -> DataFrame:
-    """``timestamp`` and its millisecond UTC ``event_ts`` (ISO-8601 rule)."""
-    return logs.select("timestamp", iso_event_time(F.col("timestamp")).alias("event_ts"))
+    """``timestamp`` and its millisecond UTC ``event_ts`` (ISO-8601 rule); unreadable text fails the job."""
+    instant = iso_instant_millis(F.col("timestamp"))
+    return _with_checked_time(logs, ("timestamp",), instant, "an ISO-8601 instant", "event_ts")
 
 
 def add_event_time_column(logs: DataFrame, name: str = "event_ts") -> DataFrame:
-    """The nine log fields in SQL order plus the ISO-8601 event time."""
-    return logs.select(*SQL_LOG_FIELDS, iso_event_time(F.col("timestamp")).alias(name))
+    """The nine log fields in SQL order plus the ISO-8601 event time; unreadable text fails the job."""
+    instant = iso_instant_millis(F.col("timestamp"))
+    return _with_checked_time(logs, SQL_LOG_FIELDS, instant, "an ISO-8601 instant", name)
 
 
 def tumbling_window(ts: Column, width_seconds: int = 60) -> Column:

@@ -111,3 +111,13 @@ def test_sql_tumbling_count_matches_api(spark):
     sql = {(r.minute, r.pageviews) for r in rollups.sql_tumbling_count(timed).collect()}
     api = {(r.window.start, r.page_views) for r in windows.count_per_window(_history(spark, stamps)).collect()}
     assert sql == api and len(sql) == 2
+
+
+def test_unreadable_time_fails_even_under_count(spark):
+    df = _history(spark, ["2024-01-01T00:00:01Z", "not a time"])
+    for result in (windows.event_time_iso(df), windows.add_event_time_column(df), windows.assign_tumbling_window(df)):
+        with pytest.raises(Exception, match="not readable"):
+            result.count()
+    fixed = spark.createDataFrame([("2024-01-01T00:00:59Z",)], "timestamp string")
+    with pytest.raises(Exception, match="not readable"):
+        windows.event_time_seconds(fixed).count()
