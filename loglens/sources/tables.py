@@ -123,17 +123,34 @@ def write_table_derived(df: DataFrame, path: str) -> DataFrame:
     return read_table(df.sparkSession, path)
 
 
+# Stored bytes per task when spreading a scan: 128 KB of compressed Parquet,
+# about a megabyte of JSON text, is worth a task of its own.
+_SPREAD_BYTES = 128 << 10
+
+
+def _stored_bytes(df: DataFrame) -> int | None:
+    try:
+        return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    except Exception:
+        return None
+
+
 def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
-    """Spread rows round-robin over ``min_partitions`` tasks when the scan leaves most cores idle.
+    """Spread rows round-robin over more tasks when the scan leaves most cores idle.
 
     Parsing JSON is CPU-bound.  A table stored as a few large, unsplittable
     row groups would otherwise be parsed by a few tasks while the other cores
-    wait; exchanging the raw rows fixes that.  The default target is the
-    cluster's cores, and only a scan giving fewer than a quarter of that many
-    splits is spread: a large table already splits finely, and shuffling it
-    would cost more than the parse it speeds up.
+    wait; exchanging the raw rows fixes that.  The target is the cluster's
+    cores (or ``min_partitions``), but never more than one task per
+    ``_SPREAD_BYTES`` of stored data, so a small table on a large cluster does
+    not turn into thousands of empty tasks.  Only a scan giving fewer than a
+    quarter of the target's splits is spread: a large table already splits
+    finely, and shuffling it would cost more than the parse it speeds up.
     """
     target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    size = _stored_bytes(df)
+    if size is not None:
+        target = min(target, max(1, size // _SPREAD_BYTES))
     if df.rdd.getNumPartitions() * 4 > target:
         return df
     return df.repartition(target)
