@@ -39,31 +39,38 @@ def _messages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def parse_logs_open(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every line of log_lines, open parse: keys among the nine, absent keys load as null."""
     return parse.parse_logs_open(_lines(spark, data_dir))
 
 
 def parse_logs_exact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every line of log_lines, exact parse: exactly the nine keys, only coordinates null."""
     return parse.parse_logs_exact(_lines(spark, data_dir))
 
 
 def parse_logs_lenient(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every line of log_lines, lenient parse, in the SQL field order."""
     return parse.parse_logs_lenient(_lines(spark, data_dir))
 
 
 def drop_user_agent(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every line of log_lines, open parse requiring the user_agent key, without that field."""
     return parse.drop_user_agent(_lines(spark, data_dir))
 
 
 def filter_small_responses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The lines of log_lines whose num_bytes is below 120, all nine fields."""
     return parse.filter_small_responses(_lines(spark, data_dir))
 
 
 def event_time_seconds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each log_lines timestamp with its whole-second UTC event time."""
     logs = parse.parse_lines(_lines(spark, data_dir), "exact", fields=("timestamp",))
     return windows.event_time_seconds(logs)
 
 
 def validate_log_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per line of odd_lines and log_lines: which parse modes and the fixed-width rule accept it."""
     sources = {
         name: tables.spread(spark.read.parquet(_table(data_dir, name))) for name in ("odd_lines", "log_lines")
     }
@@ -74,43 +81,53 @@ def validate_log_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def event_time_iso(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each log_history timestamp with its millisecond UTC event time."""
     return windows.event_time_iso(_history(spark, data_dir))
 
 
 def add_event_time_column(spark: SparkSession, data_dir: str) -> DataFrame:
+    """log_history rows in the SQL field order plus their event time."""
     return windows.add_event_time_column(_history(spark, data_dir))
 
 
 def assign_tumbling_window(spark: SparkSession, data_dir: str) -> DataFrame:
+    """log_history rows with their event time and one-minute window."""
     return windows.assign_tumbling_window(_history(spark, data_dir))
 
 
 def count_per_window(spark: SparkSession, data_dir: str) -> DataFrame:
+    """log_history rows per one-minute event-time window."""
     return windows.count_per_window(_history(spark, data_dir))
 
 
 def label_window_start(spark: SparkSession, data_dir: str) -> DataFrame:
+    """log_history rows per minute, labelled by the minute start as text."""
     return windows.label_window_start(windows.count_per_window(_history(spark, data_dir)))
 
 
 def aggregate_by_user(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per-user page views and byte sum, maximum and minimum over log_history."""
     return rollups.aggregate_by_user(_history(spark, data_dir))
 
 
 def sql_user_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The per-user rollup of log_history in Spark SQL."""
     return rollups.sql_user_rollup(_history(spark, data_dir))
 
 
 def sql_tumbling_count(spark: SparkSession, data_dir: str) -> DataFrame:
+    """log_history rows per one-minute tumbling window in Spark SQL."""
     return rollups.sql_tumbling_count(windows.add_event_time_column(_history(spark, data_dir)))
 
 
 def write_table_declared(spark: SparkSession, data_dir: str) -> DataFrame:
+    """log_history written to a new table under the declared nine-column schema."""
     target = workspace.run_folder(spark, "write_table_declared")
     return tables.write_table_declared(_history(spark, data_dir), f"{target}/logs")
 
 
 def write_table_derived(spark: SparkSession, data_dir: str) -> DataFrame:
+    """log_history in the SQL field order written to a new table with the rows' own schema."""
     target = workspace.run_folder(spark, "write_table_derived")
     rows = _history(spark, data_dir).select(*SQL_LOG_FIELDS)
     return tables.write_table_derived(rows, f"{target}/logs")
@@ -120,16 +137,19 @@ def write_table_derived(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def user_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per-user traffic of log_lines, written to a table and read back."""
     target = workspace.run_folder(spark, "user_traffic")
     return batch.user_traffic(_lines(spark, data_dir), f"{target}/user_traffic")
 
 
 def minute_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Page views per minute of log_lines, labelled as text, written to a table and read back."""
     target = workspace.run_folder(spark, "minute_traffic")
     return batch.minute_traffic(_lines(spark, data_dir), f"{target}/minute_traffic")
 
 
 def sql_user_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
+    """SQL per-user traffic of log_lines with a raw parsed copy; returns the rollup table."""
     target = workspace.run_folder(spark, "sql_user_traffic")
     rollup, _raw = batch.sql_user_traffic(
         _lines(spark, data_dir), f"{target}/user_traffic", f"{target}/raw_logs"
@@ -138,39 +158,48 @@ def sql_user_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sql_minute_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
+    """SQL page views per minute of log_lines, written to a table and read back."""
     target = workspace.run_folder(spark, "sql_minute_traffic")
     return batch.sql_minute_traffic(_lines(spark, data_dir), f"{target}/minute_traffic")
 
 
 def user_minute_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Page views and bytes per user and minute of log_lines."""
     return batch.user_minute_traffic(_lines(spark, data_dir))
 
 
 def minute_byte_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Page views and byte sum, maximum and minimum per minute of log_lines."""
     return batch.minute_byte_traffic(_lines(spark, data_dir))
 
 
 def hourly_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Page views and bytes per hour of log_lines."""
     return batch.hourly_traffic(_lines(spark, data_dir))
 
 
 def daily_user_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Page views and bytes per UTC day and user of log_lines."""
     return batch.daily_user_traffic(_lines(spark, data_dir))
 
 
 def response_code_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Page views and bytes per status code of log_lines."""
     return batch.response_code_traffic(_lines(spark, data_dir))
 
 
 def ip_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Page views and bytes per client address of log_lines."""
     return batch.ip_traffic(_lines(spark, data_dir))
 
 
 def small_response_user_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per-user rollup of the log_lines responses below 120 bytes."""
     return batch.small_response_user_traffic(_lines(spark, data_dir))
 
 
 def user_agent_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Page views and bytes per user agent of log_lines."""
     return batch.user_agent_traffic(_lines(spark, data_dir))
 
 
@@ -178,11 +207,13 @@ def user_agent_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def batch_message_minute_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Deliveries per payload minute over all of log_messages, written to a table."""
     target = workspace.run_folder(spark, "batch_message_minute_traffic")
     return batch.batch_message_minute_traffic(_messages(spark, data_dir), f"{target}/minute_traffic")
 
 
 def batch_load_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every delivery of log_messages parsed into a typed table with its message_id."""
     target = workspace.run_folder(spark, "batch_load_messages")
     return batch.batch_load_messages(_messages(spark, data_dir), f"{target}/logs")
 
@@ -191,15 +222,18 @@ def batch_load_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def archive_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every line of log_lines written to a text archive and read back."""
     target = workspace.run_folder(spark, "archive_lines")
     return text.archive_lines(_lines(spark, data_dir), f"{target}/archive")
 
 
 def fan_out_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """log_lines delivered to a line table and a text archive; returns the table."""
     target = workspace.run_folder(spark, "fan_out_lines")
     _archive, table = batch.fan_out_lines(_lines(spark, data_dir), f"{target}/archive", f"{target}/lines")
     return table
 
 
 def message_lateness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per payload minute of log_messages: deliveries, late ones and the delay that keeps them."""
     return batch.message_lateness(_messages(spark, data_dir))
