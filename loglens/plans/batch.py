@@ -9,6 +9,7 @@ return it read back.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -44,16 +45,22 @@ def archive_and_filter_logs(
 
     The archive is written first and keeps lines that fail parsing; the table
     needs every line to pass the open parse with a ``user_agent`` key and a
-    non-null ``num_bytes``.  Returns the archive and the table, read back.
+    non-null ``num_bytes``.  The lines are kept on the executors' local disks
+    while the archive is written, so the parse reads them from there instead
+    of reading the input again; a lost block is recomputed from the input.
+    Returns the archive and the table, read back.
     """
-    lines = text.read_lines(spark, input_path)
-    archive = text.archive_lines(lines, archive_path)
-    fields = tuple(f for f in LOG_FIELDS if f != "user_agent")
-    parsed = parse.parse_lines(
-        lines, "open", fields=fields, require_keys=("user_agent",), require_values=("num_bytes",)
-    )
-    kept = parsed.where(F.col("num_bytes") < F.lit(int(limit)))
-    return archive, tables.write_table_derived(kept, table_path)
+    lines = text.read_lines(spark, input_path).persist(StorageLevel.DISK_ONLY)
+    try:
+        archive = text.archive_lines(lines, archive_path)
+        fields = tuple(f for f in LOG_FIELDS if f != "user_agent")
+        parsed = parse.parse_lines(
+            lines, "open", fields=fields, require_keys=("user_agent",), require_values=("num_bytes",)
+        )
+        kept = parsed.where(F.col("num_bytes") < F.lit(int(limit)))
+        return archive, tables.write_table_derived(kept, table_path)
+    finally:
+        lines.unpersist()
 
 
 def fan_out_lines(lines: DataFrame, archive_path: str, table_path: str) -> tuple[DataFrame, DataFrame]:
