@@ -100,3 +100,12 @@ def test_api_and_sql_jobs_agree(spark, sf_dir):
     assert minutes == sql_minutes
     lines = spark.read.parquet(f"{sf_dir}/log_lines.parquet").count()
     assert sum(v for _, v in minutes) == lines == sum(u[1] for u in users)
+
+
+def test_scans_read_only_the_needed_columns(spark, sf_dir):
+    plan = table_jobs.parse_logs_exact(spark, sf_dir)._jdf.queryExecution().executedPlan().toString()
+    assert "ReadSchema: struct<value:string>" in plan
+    assert "hashpartitioning" not in plan
+    rollup = table_jobs.aggregate_by_user(spark, sf_dir)._jdf.queryExecution().executedPlan().toString()
+    assert "ReadSchema: struct<user_id:string,num_bytes:bigint>" in rollup
+    assert rollup.count("Exchange hashpartitioning(user_id") == 1
