@@ -242,7 +242,10 @@ def message_lateness(messages: DataFrame, slices: int | None = None) -> DataFram
     workspace.shared_folder(spark)
     timed = timed.checkpoint()
     order = ["receive_time", "message_id", "e", "seq"]
-    sliced = timed.repartitionByRange(n, *order).withColumn("slice", F.spark_partition_id())
+    # Materialise the slice of every row too, so the slice maxima and the scan
+    # inside each slice see the same boundaries even if the range exchange were
+    # planned twice.
+    sliced = timed.repartitionByRange(n, *order).withColumn("slice", F.spark_partition_id()).checkpoint()
     maxima = sliced.groupBy("slice").agg(F.max("e").alias("slice_max"))
     before = Window.orderBy("slice").rowsBetween(Window.unboundedPreceding, -1)
     prefix = maxima.select("slice", F.max("slice_max").over(before).alias("earlier_max"))
