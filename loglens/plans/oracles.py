@@ -219,3 +219,17 @@ MESSAGE_MINUTE_COUNT_SQL = """
 SELECT COUNT(*) AS pageviews, date_trunc('minute', """ + _ISO_MS.format(col="payload->>'timestamp'") + """) AS minute
 FROM log_messages GROUP BY 2
 """
+
+# History rows per one-minute window: window start, window end and count.
+HISTORY_WINDOW_COUNT_SQL = """
+SELECT date_trunc('minute', event_ts) AS window_start,
+       date_trunc('minute', event_ts) + INTERVAL 1 MINUTE AS window_end,
+       COUNT(*) AS page_views
+FROM (""" + HISTORY_WITH_EVENT_TIME_SQL + """) GROUP BY 1, 2
+"""
+
+# Each history row's timestamp, event time and window bounds.
+HISTORY_WINDOWS_SQL = """
+SELECT timestamp, event_ts, date_trunc('minute', event_ts) AS window_start,
+       date_trunc('minute', event_ts) + INTERVAL 1 MINUTE AS window_end
+FROM (""" + HISTORY_WITH_EVENT_TIME_SQL + ")"

@@ -109,3 +109,15 @@ def test_scans_read_only_the_needed_columns(spark, sf_dir):
     rollup = table_jobs.aggregate_by_user(spark, sf_dir)._jdf.queryExecution().executedPlan().toString()
     assert "ReadSchema: struct<user_id:string,num_bytes:bigint>" in rollup
     assert rollup.count("Exchange hashpartitioning(user_id") == 1
+
+
+def test_window_structs_match_duckdb(spark, sf_dir, duck):
+    counts = sorted(
+        (r.window.start, r.window.end, r.page_views) for r in table_jobs.count_per_window(spark, sf_dir).collect()
+    )
+    assert counts == sorted(duck.execute(oracles.HISTORY_WINDOW_COUNT_SQL).fetchall())
+    rows = sorted(
+        (r.timestamp, r.event_ts, r.window.start, r.window.end)
+        for r in table_jobs.assign_tumbling_window(spark, sf_dir).collect()
+    )
+    assert rows == sorted(duck.execute(oracles.HISTORY_WINDOWS_SQL).fetchall())
