@@ -149,24 +149,24 @@ def attribute_clock_stream(deliveries: DataFrame, delay_seconds: int = 0) -> Dat
 
 
 def dedup_minute_counts_stream(deliveries: DataFrame, delay_seconds: int = 0) -> DataFrame:
-    """pageviews per closed minute counting each message_id once.
-
-    A first aggregation keeps one row per (minute, message_id) while the
-    minute is open, so redeliveries of a message collapse; a redelivery
-    arriving after its minute closed is late and dropped.  A second
-    aggregation counts the distinct ids per minute.  State holds only the
-    ids of open minutes.
+    """pageviews per closed minute counting only the first delivery of each message_id.
+
+    ``dropDuplicates`` on ``message_id`` keeps the first delivery of every id
+    and drops every later one, whatever its payload or minute; since its key
+    holds no event time, it neither evicts ids nor drops late first
+    deliveries, which the windowed count then treats like any other row.  Its
+    state holds every id seen, one row each: give a long-running stream a
+    state store that keeps large state on disk (RocksDB).  Within a
+    micro-batch, "first" follows the order of each source partition.
     """
     timed = timed_stream(deliveries, fields=(), keep=("message_id",)).withWatermark(
         "event_ts", _delay(delay_seconds)
     )
-    per_message = timed.groupBy(windows.tumbling_window(F.col("event_ts"), 60).alias("window"), "message_id").agg(
-        F.count(F.lit(1)).alias("_deliveries")
+    first = timed.dropDuplicates(["message_id"])
+    counts = first.groupBy(windows.tumbling_window(F.col("event_ts"), 60).alias("window")).agg(
+        F.count(F.lit(1)).alias("pageviews")
     )
-    per_minute = per_message.groupBy(
-        windows.tumbling_window(F.window_time(F.col("window")), 60).alias("window")
-    ).agg(F.count(F.lit(1)).alias("pageviews"))
-    return per_minute.select("pageviews", F.col("window.start").alias("minute"))
+    return counts.select("pageviews", F.col("window.start").alias("minute"))
 
 
 def user_totals_stream(deliveries: DataFrame) -> DataFrame:

@@ -140,12 +140,19 @@ def test_attribute_time_forms(spark, scratch):
 
 def test_redeliveries_count_once(spark, scratch):
     feed, table, ck = f"{scratch}/feed", f"{scratch}/table", f"{scratch}/ck"
-    land(spark, feed, [("d1", at(0, 10), payload(at(0, 10))), ("d2", at(0, 20), payload(at(0, 20)))])
+    # d5 comes twice in one file with different payloads: only the first delivery counts.
+    land(spark, feed, [
+        ("d1", at(0, 10), payload(at(0, 10))),
+        ("d2", at(0, 20), payload(at(0, 20))),
+        ("d5", at(0, 30), payload(at(0, 30))),
+        ("d5", at(2, 0), payload(at(2, 0))),
+    ])
     land(spark, feed, [("d1", at(0, 10), payload(at(0, 10))), ("d3", at(1, 30), payload(at(1, 30)))])
-    land(spark, feed, [("d1", at(0, 10), payload(at(0, 10))), ("d4", at(5, 0), payload(at(5, 0)))])
+    # d2 comes back later with a payload in an open minute: it still does not count.
+    land(spark, feed, [("d1", at(0, 10), payload(at(0, 10))), ("d2", at(3, 0), payload(at(3, 0))), ("d4", at(5, 0), payload(at(5, 0)))])
     for _ in range(2):
         jobs.run_to_table(jobs.dedup_minute_counts_stream(stream(spark, feed)), table, ck, ONCE).awaitTermination()
-    assert rows_by_minute(spark.read.parquet(table)) == {0: 2, 1: 1}
+    assert rows_by_minute(spark.read.parquet(table)) == {0: 3, 1: 1}
 
 
 def test_upserted_user_totals(spark, scratch):
