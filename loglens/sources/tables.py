@@ -31,8 +31,8 @@ def replace_table(df: DataFrame, path: str, fmt: str = "parquet") -> None:
 
     ``path`` may also name a catalog table; see :func:`replace_catalog_table`.
 
-    A new table is written in place; if that fails, the folder this call
-    created is removed again.  An existing table is replaced in two steps: the
+    A new table is written in place; if that fails, Spark's commit protocol
+    discards the partial files.  An existing table is replaced in two steps: the
     new rows are first written to a staging folder beside it, where a bad
     input line fails the job and leaves the table untouched, and Spark's
     overwrite then copies the staged files over the table.  The staging
@@ -44,12 +44,7 @@ def replace_table(df: DataFrame, path: str, fmt: str = "parquet") -> None:
         replace_catalog_table(df, path, fmt)
         return
     if not files.exists(spark, path):
-        try:
-            df.write.format(fmt).mode("errorifexists").save(path)
-        except BaseException:
-            if files.exists(spark, path):
-                files.delete_own(spark, path)
-            raise
+        df.write.format(fmt).mode("errorifexists").save(path)
         return
     parent, name = files.parent_and_name(path)
     staging = f"{parent}/.{name}.staging-{uuid.uuid4().hex}"
