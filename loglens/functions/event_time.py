@@ -60,16 +60,32 @@ def window_start(ts: Column, width_seconds: int) -> Column:
     return F.timestamp_micros(start)
 
 
+def _utc_day_and_second(ts: Column) -> tuple[Column, Column]:
+    # Days since 1970-01-01 and seconds into that UTC day, by integer arithmetic,
+    # so no session time zone (and no daylight-saving gap or overlap) is involved.
+    seconds = F.floor(F.unix_micros(ts) / F.lit(1_000_000))
+    return F.floor(seconds / F.lit(86_400)), F.pmod(seconds, F.lit(86_400))
+
+
 def minute_label(start: Column) -> Column:
-    """A window start as UTC text ``yyyy-MM-ddTHH:mm:ss`` with no zone suffix."""
-    return F.date_format(_utc_ntz(start), "yyyy-MM-dd'T'HH:mm:ss")
+    """An instant as UTC text ``yyyy-MM-ddTHH:mm:ss`` with no zone suffix."""
+    day, second = _utc_day_and_second(start)
 
+    def two(value: Column) -> Column:
+        return F.lpad(value.cast("string"), 2, "0")
 
-def utc_date(ts: Column) -> Column:
-    """The UTC calendar date of an instant."""
-    return F.to_date(_utc_ntz(ts))
+    return F.concat(
+        F.date_from_unix_date(day.cast("int")).cast("string"),
+        F.lit("T"),
+        two(F.floor(second / 3600)),
+        F.lit(":"),
+        two(F.floor(F.pmod(second, F.lit(3600)) / 60)),
+        F.lit(":"),
+        two(F.pmod(second, F.lit(60))),
+    )
 
 
-def _utc_ntz(ts: Column) -> Column:
-    # Wall-clock UTC fields of an instant, independent of the session zone.
-    return F.convert_timezone(F.current_timezone(), F.lit("UTC"), ts.cast("timestamp_ntz"))
+def utc_date(ts: Column) -> Column:
+    """The UTC calendar date of an instant."""
+    day, _ = _utc_day_and_second(ts)
+    return F.date_from_unix_date(day.cast("int"))

@@ -7,7 +7,13 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
-from loglens.functions.event_time import epoch_or_rfc3339, fixed_width_seconds, iso_instant_millis
+from loglens.functions.event_time import (
+    epoch_or_rfc3339,
+    fixed_width_seconds,
+    iso_instant_millis,
+    minute_label,
+    utc_date,
+)
 from loglens.operators import rollups, windows
 
 UTC = dt.timezone.utc
@@ -121,3 +127,18 @@ def test_unreadable_time_fails_even_under_count(spark):
     fixed = spark.createDataFrame([("2024-01-01T00:00:59Z",)], "timestamp string")
     with pytest.raises(Exception, match="not readable"):
         windows.event_time_seconds(fixed).count()
+
+
+def test_labels_and_days_across_daylight_saving_changes(spark, zone):
+    # Instants inside the hours that New York repeats or skips, and around midnight UTC.
+    stamps = ["2024-11-03T05:30:00Z", "2024-11-03T06:30:00Z", "2024-03-10T07:15:00Z", "2024-12-31T23:59:59.999Z"]
+    df = spark.createDataFrame([(s,) for s in stamps], "ts string").select(
+        "ts", iso_instant_millis(F.col("ts")).alias("t")
+    )
+    got = {r.ts: (r.label, str(r.day)) for r in df.select("ts", minute_label("t").alias("label"), utc_date("t").alias("day")).collect()}
+    assert got == {
+        "2024-11-03T05:30:00Z": ("2024-11-03T05:30:00", "2024-11-03"),
+        "2024-11-03T06:30:00Z": ("2024-11-03T06:30:00", "2024-11-03"),
+        "2024-03-10T07:15:00Z": ("2024-03-10T07:15:00", "2024-03-10"),
+        "2024-12-31T23:59:59.999Z": ("2024-12-31T23:59:59", "2024-12-31"),
+    }
