@@ -20,10 +20,10 @@ _LINE = "_loglens_line"
 _SNIPPET = 120
 
 
-def _failure(mode: str, what: str, line: Column) -> Column:
+def _failure(mode: str, what: str, head: Column) -> Column:
     text = F.concat(
         F.lit(f"log line rejected by the {mode} parse ({what}): "),
-        F.coalesce(F.substring(line, 1, _SNIPPET), F.lit("<null>")),
+        F.coalesce(head, F.lit("<null>")),
     )
     return F.raise_error(text)
 
@@ -52,7 +52,8 @@ def parse_lines(
     staged.append(records.raw_record(line, single_quotes=(mode == "lenient")).alias(_RAW))
     if records.needs_keys(mode) or require_keys:
         staged.append(records.line_keys(line).alias(_KEYS))
-    staged.append(line.alias(_LINE))
+    # Only the head of a line travels with it, for the message of a failure.
+    staged.append(F.substring(line, 1, _SNIPPET).alias(_LINE))
     parsed = lines.select(*staged)
 
     raw = F.col(_RAW)
