@@ -10,7 +10,7 @@ return it read back.
 from __future__ import annotations
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from loglens import workspace
@@ -177,6 +177,19 @@ def user_agent_traffic(lines: DataFrame) -> DataFrame:
     return _keyed_traffic(lines, "user_agent")
 
 
+def status_class(code: Column) -> Column:
+    """The class of an HTTP status code as text: ``1xx`` to ``5xx``, else ``other``."""
+    hundreds = F.floor(code / 100)
+    return F.when(hundreds.between(1, 5), F.concat(hundreds.cast("string"), F.lit("xx"))).otherwise(F.lit("other"))
+
+
+def status_class_minute_traffic(lines: DataFrame) -> DataFrame:
+    """Page views and bytes per UTC minute and status class, e.g. the share of 5xx answers each minute."""
+    logs = _exact_timed(lines, ("http_response", "num_bytes"))
+    keys = [rollups.per_minute(F.col("event_ts")), status_class(F.col("http_response")).alias("status_class")]
+    return rollups.traffic_rollup(logs, keys, measures=("count", "sum"))
+
+
 def small_response_user_traffic(lines: DataFrame, limit: int = DEFAULT_BYTE_LIMIT) -> DataFrame:
     """Per-user rollup of the responses smaller than ``limit`` bytes only."""
     logs = parse.parse_lines(lines, "exact", fields=("user_id", "num_bytes"))

@@ -193,6 +193,11 @@ def ip_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
     return batch.ip_traffic(_lines(spark, data_dir))
 
 
+def status_class_minute_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Page views and bytes per minute and status class (2xx, 3xx, 4xx, 5xx) of log_lines."""
+    return batch.status_class_minute_traffic(_lines(spark, data_dir))
+
+
 def small_response_user_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-user rollup of the log_lines responses below 120 bytes."""
     return batch.small_response_user_traffic(_lines(spark, data_dir))

@@ -86,3 +86,18 @@ def test_rollup_plan_has_one_shuffle_with_partial_aggregation(spark):
     assert plan.count("HashAggregate(keys=[user_id") == 2
     assert "partial_try_sum" in plan
     assert plan.count("Exchange hashpartitioning(user_id") == 1
+
+
+def test_status_classes_per_minute(spark):
+    odd_codes = [GOLDEN[0].replace('"http_response":200', f'"http_response":{c}') for c in (503, 99, 302)]
+    rows = batch.status_class_minute_traffic(lines_frame(spark, GOLDEN + odd_codes)).collect()
+    got = {(r.minute.minute, r.status_class): (r.page_views, r.total_bytes) for r in rows}
+    assert got == {
+        (0, "2xx"): (2, 239),
+        (0, "5xx"): (1, 119),
+        (0, "other"): (1, 119),
+        (0, "3xx"): (1, 119),
+        (1, "2xx"): (1, 121),
+        (1, "4xx"): (2, 0),
+        (3, "2xx"): (1, 3_000_000_000),
+    }

@@ -41,6 +41,7 @@ CASES = {
     "sql_tumbling_count": oracles.HISTORY_MINUTE_COUNT_SQL,
     "label_window_start": oracles.HISTORY_MINUTE_LABEL_SQL,
     "batch_message_minute_traffic": oracles.MESSAGE_MINUTE_COUNT_SQL,
+    "status_class_minute_traffic": oracles.STATUS_CLASS_MINUTE_TRAFFIC_SQL,
 }
 
 
