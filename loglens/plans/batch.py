@@ -190,6 +190,29 @@ def status_class_minute_traffic(lines: DataFrame) -> DataFrame:
     return rollups.traffic_rollup(logs, keys, measures=("count", "sum"))
 
 
+def minute_traffic_gaps(lines: DataFrame) -> DataFrame:
+    """UTC minutes without a single line between the first and the last minute that has one.
+
+    A quiet minute inside the observed span points at a collector outage.  The
+    candidate minutes come from a distributed range over the span, so the work
+    grows with the span, not with the number of lines; only the span's two
+    ends reach the driver.
+    """
+    spark = lines.sparkSession
+    logs = parse.parse_lines(lines, "exact", fields=("timestamp",))
+    minute_no = F.floor(F.unix_seconds(windows.fixed_width_event_time(F.col("timestamp"))) / 60)
+    # The distinct minutes feed both the span's ends and the anti-join; checkpoint
+    # them so the lines are parsed once.
+    workspace.shared_folder(spark)
+    present = logs.select(minute_no.alias("minute_no")).distinct().checkpoint()
+    ends = present.agg(F.min("minute_no").alias("first"), F.max("minute_no").alias("last")).first()
+    if ends["first"] is None:
+        return spark.createDataFrame([], "minute timestamp")
+    span = spark.range(int(ends["first"]), int(ends["last"]) + 1).withColumnRenamed("id", "minute_no")
+    quiet = span.join(present, "minute_no", "left_anti")
+    return quiet.select(F.timestamp_seconds(F.col("minute_no") * 60).alias("minute"))
+
+
 def small_response_user_traffic(lines: DataFrame, limit: int = DEFAULT_BYTE_LIMIT) -> DataFrame:
     """Per-user rollup of the responses smaller than ``limit`` bytes only."""
     logs = parse.parse_lines(lines, "exact", fields=("user_id", "num_bytes"))

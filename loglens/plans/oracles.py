@@ -243,3 +243,10 @@ SELECT date_trunc('minute', second_ts) AS minute,
 FROM (""" + _TIMED + """)
 GROUP BY 1, 2
 """
+
+# Minutes without lines between the first and the last minute that has some.
+MINUTE_TRAFFIC_GAPS_SQL = """
+WITH m AS (SELECT DISTINCT date_trunc('minute', second_ts) AS minute FROM (""" + _TIMED + """)),
+span AS (SELECT unnest(generate_series(min(minute), max(minute), INTERVAL 1 MINUTE)) AS minute FROM m)
+SELECT minute FROM span WHERE minute NOT IN (SELECT minute FROM m)
+"""

@@ -198,6 +198,11 @@ def status_class_minute_traffic(spark: SparkSession, data_dir: str) -> DataFrame
     return batch.status_class_minute_traffic(_lines(spark, data_dir))
 
 
+def minute_traffic_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Minutes without any log_lines line inside the span of minutes that have some."""
+    return batch.minute_traffic_gaps(_lines(spark, data_dir))
+
+
 def small_response_user_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-user rollup of the log_lines responses below 120 bytes."""
     return batch.small_response_user_traffic(_lines(spark, data_dir))

@@ -101,3 +101,9 @@ def test_status_classes_per_minute(spark):
         (1, "4xx"): (2, 0),
         (3, "2xx"): (1, 3_000_000_000),
     }
+
+
+def test_minute_gaps_on_golden(spark):
+    gaps = [r.minute.minute for r in batch.minute_traffic_gaps(lines_frame(spark, GOLDEN)).collect()]
+    assert gaps == [2]
+    assert batch.minute_traffic_gaps(lines_frame(spark, [])).count() == 0

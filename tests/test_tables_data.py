@@ -42,6 +42,7 @@ CASES = {
     "label_window_start": oracles.HISTORY_MINUTE_LABEL_SQL,
     "batch_message_minute_traffic": oracles.MESSAGE_MINUTE_COUNT_SQL,
     "status_class_minute_traffic": oracles.STATUS_CLASS_MINUTE_TRAFFIC_SQL,
+    "minute_traffic_gaps": oracles.MINUTE_TRAFFIC_GAPS_SQL,
 }
 
 
