@@ -68,11 +68,11 @@ def parse_lines(
     # Evaluate every check and typed value in one projection over the parsed
     # record, so the generator above only picks the struct or raises.
     out_fields = list(keep) + list(fields)
-    verdicts = [F.coalesce(cond, F.lit(False)).alias(f"_ok{i}") for i, (cond, _) in enumerate(checks)]
+    outcomes = [F.coalesce(cond, F.lit(False)).alias(f"_ok{i}") for i, (cond, _) in enumerate(checks)]
     evaluated = parsed.select(
         *[F.col(c) for c in keep],
         *[typed[name] for name in fields],
-        *verdicts,
+        *outcomes,
         F.col(_LINE),
     )
     record = F.struct(*[F.col(c) for c in out_fields])

@@ -250,7 +250,7 @@ def message_lateness(messages: DataFrame, slices: int | None = None) -> DataFram
     """Per payload minute: deliveries, how many a zero-delay watermark drops, and the delay that keeps all.
 
     A delivery r is late when its minute had ended by the time it arrived,
-    judged by M(r), the largest payload event time among deliveries received
+    measured against M(r), the largest payload event time among deliveries received
     before it.  ``delay_needed_ms`` is the largest ``M(r) - minute end`` of the
     minute (0 if none is late): the watermark delay that counts every one of
     its deliveries.
