@@ -19,7 +19,7 @@ from loglens.sources import messages, tables, text
 
 
 def _table(data_dir: str, name: str) -> str:
-    return f"{data_dir.rstrip('/')}/{name}.parquet"
+    return f"{str(data_dir).rstrip('/')}/{name}.parquet"
 
 
 def _lines(spark: SparkSession, data_dir: str, name: str = "log_lines") -> DataFrame:
