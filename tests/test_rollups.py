@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import json
+import random
+
 import pytest
 
 from loglens.operators import parse, rollups
@@ -107,3 +110,51 @@ def test_minute_gaps_on_golden(spark):
     gaps = [r.minute.minute for r in batch.minute_traffic_gaps(lines_frame(spark, GOLDEN)).collect()]
     assert gaps == [2]
     assert batch.minute_traffic_gaps(lines_frame(spark, [])).count() == 0
+
+
+def _generated_logs(seed: int, count: int):
+    rng = random.Random(seed)
+    # Made-up users and agents: case, spaces, accents and CJK differ on purpose.
+    users = ["anonymous", "Anonymous", " anonymous", "ünïcode", "用户", "u-1", ""]
+    rows = []
+    for i in range(count):
+        user = rng.choice(users) if rng.random() < 0.9 else "anonymous"
+        record = {
+            "ip": f"10.0.{rng.randrange(3)}.{rng.randrange(3)}",
+            "user_id": user,
+            "lat": rng.choice([None, 1.5, -33.25]),
+            "lng": rng.choice([None, 151.0]),
+            "timestamp": f"2024-01-0{rng.randrange(1, 3)}T0{rng.randrange(3)}:{rng.randrange(60):02d}:{rng.randrange(60):02d}.{rng.randrange(10**6):06d}Z",
+            "http_request": "GET / HTTP/1.1",
+            "http_response": rng.choice([200, 200, 404, 500]),
+            "num_bytes": rng.choice([0, 119, 120, 121, rng.randrange(10**6), 2**40]),
+            "user_agent": rng.choice(["a", "b\\t", ""]),
+        }
+        rows.append((json.dumps(record, ensure_ascii=rng.random() < 0.5), record))
+    return rows
+
+
+def test_rollups_match_python_on_generated_logs(spark):
+    rows = _generated_logs(11, 3000)
+    lines = lines_frame(spark, [line for line, _ in rows])
+
+    def expected(key_of):
+        out = {}
+        for _, r in rows:
+            k = key_of(r)
+            n, total, hi, lo = out.get(k, (0, 0, None, None))
+            b = r["num_bytes"]
+            out[k] = (n + 1, total + b, b if hi is None else max(hi, b), b if lo is None else min(lo, b))
+        return out
+
+    got_users = {r.user_id: tuple(r)[1:] for r in batch.user_traffic_rows(lines).collect()}
+    assert got_users == expected(lambda r: r["user_id"])
+    got_codes = {r.http_response: tuple(r)[1:] for r in batch.response_code_traffic(lines).collect()}
+    assert got_codes == expected(lambda r: r["http_response"])
+    got_minutes = {
+        r.minute.strftime("%Y-%m-%dT%H:%M"): tuple(r)[1:] for r in batch.minute_byte_traffic(lines).collect()
+    }
+    assert got_minutes == expected(lambda r: r["timestamp"][:16])
+    small = {r.user_id: tuple(r)[1:] for r in batch.small_response_user_traffic(lines).collect()}
+    small_rows = [(l, r) for l, r in rows if r["num_bytes"] < 120]
+    assert sum(v[0] for v in small.values()) == len(small_rows)
