@@ -14,8 +14,9 @@ import argparse
 
 from pyspark.sql import SparkSession
 
+from loglens.operators import validate
 from loglens.plans import batch
-from loglens.sources import messages, text
+from loglens.sources import messages, tables, text
 from loglens.streaming import jobs
 
 
@@ -47,6 +48,14 @@ def _parser() -> argparse.ArgumentParser:
     p.add_argument("--table", required=True)
     p.add_argument("--raw-table", required=True)
 
+    p = sub.add_parser("validate-lines", help="report which parse modes accept each line")
+    p.add_argument("--input", required=True)
+    p.add_argument("--table", required=True)
+
+    p = sub.add_parser("message-lateness", help="per-minute lateness of retained messages")
+    p.add_argument("--messages", required=True, help="Parquet table of retained deliveries")
+    p.add_argument("--table", required=True)
+
     p = sub.add_parser("stream-minute-traffic", help="streaming page views per closed minute")
     p.add_argument("--feed", required=True, help="folder of message files")
     p.add_argument("--table", required=True)
@@ -71,6 +80,12 @@ def main(argv: list[str] | None = None, spark: SparkSession | None = None) -> No
         batch.sql_minute_traffic(text.read_lines(spark, args.input), args.table)
     elif args.job == "sql-user-traffic":
         batch.sql_user_traffic(text.read_lines(spark, args.input), args.table, args.raw_table)
+    elif args.job == "validate-lines":
+        report = validate.validate_lines(text.read_lines(spark, args.input), keep=("value",))
+        tables.replace_table(report, args.table)
+    elif args.job == "message-lateness":
+        deliveries = messages.read_message_table(spark, args.messages)
+        tables.replace_table(batch.message_lateness(deliveries), args.table)
     elif args.job == "stream-minute-traffic":
         trigger = {"availableNow": True} if args.once else None
         deliveries = messages.read_message_stream(spark, args.feed)

@@ -46,3 +46,11 @@ def test_streaming_job_from_the_command_line(spark, scratch):
         spark,
     )
     assert [(r.pageviews, r.minute.minute) for r in spark.read.parquet(f"{scratch}/minutes").collect()] == [(2, 0)]
+
+
+def test_validation_report_from_the_command_line(spark, scratch):
+    # Made-up lines: one good, one truncated.
+    src = write_text(f"{scratch}/in", "a.jsonl", [GOLDEN[0], GOLDEN[0][:40]])
+    main(["validate-lines", "--input", src, "--table", f"{scratch}/report"], spark)
+    flags = sorted((r.exact_ok, r.lenient_ok) for r in spark.read.parquet(f"{scratch}/report").collect())
+    assert flags == [(False, False), (True, True)]
