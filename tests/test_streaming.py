@@ -272,3 +272,17 @@ def test_stream_appends_to_a_catalog_table(spark, scratch):
     got = sorted((r.minute.minute, r.pageviews) for r in spark.table(name).collect())
     assert got == [(0, 2), (0, 99), (1, 1)]
     spark.sql(f"DROP TABLE {name}")
+
+
+def test_replayed_upsert_batch_changes_nothing(spark, scratch):
+    table = f"{scratch}/users"
+    sinks.ensure_table(spark, table, "user_id string, pageviews long")
+    upsert = sinks.IdempotentUpsert(table, ["user_id"], f"{scratch}/ck")
+    first = spark.createDataFrame([("a", 1), ("b", 2)], "user_id string, pageviews long")
+    upsert(first, 0)
+    upsert(first, 0)
+    second = spark.createDataFrame([("b", 5), ("c", 1)], "user_id string, pageviews long")
+    upsert(second, 1)
+    upsert(second, 1)
+    got = sorted(tuple(r) for r in spark.read.parquet(table).collect())
+    assert got == [("a", 1), ("b", 5), ("c", 1)]
