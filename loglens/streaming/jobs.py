@@ -21,6 +21,7 @@ from pyspark.sql.streaming import StreamingQuery
 from loglens.functions.event_time import window_start
 from loglens.operators import parse, rollups, windows
 from loglens.schemas import SQL_LOG_FIELDS
+from loglens.sources import files
 from loglens.sources import messages as msg
 from loglens.streaming import sinks
 
@@ -247,3 +248,65 @@ def run_archive_and_filter(
             batch.unpersist()
 
     return sinks.start_foreach(deliveries, both, checkpoint, "append", trigger)
+
+
+class LateDeliveryMonitor:
+    """``foreachBatch`` function counting, per micro-batch and payload minute, the late deliveries.
+
+    A delivery is late when its minute had ended by ``M - D``, ``M`` being the
+    largest event time of all earlier micro-batches.  A watermarked count with
+    delay ``D`` may drop these rows and no others (Spark filters with the
+    watermark of the batch before, so it keeps some of them).  ``M`` is carried
+    from batch to batch in small marker files under the checkpoint, one per
+    batch id, so a replayed batch sees the same ``M`` and appends the same rows
+    once.
+    """
+
+    def __init__(self, table: str, checkpoint: str, delay_seconds: int = 0):
+        self.append = sinks.ExactlyOnceAppend(table, checkpoint)
+        self.marks = f"{checkpoint.rstrip('/')}/_loglens_max_event"
+        self.delay_ms = int(delay_seconds) * 1000
+
+    def _prior_max(self, spark, batch_id: int) -> int | None:
+        earlier = [int(n) for n in files.list_names(spark, self.marks) if n.isdigit() and int(n) < batch_id]
+        if not earlier:
+            return None
+        text = files.read_small(spark, f"{self.marks}/{max(earlier)}").strip()
+        return int(text) if text else None
+
+    def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        prior = self._prior_max(spark, batch_id)
+        rows = batch.select(F.unix_millis("event_ts").alias("e")).persist()
+        try:
+            minute_start = F.col("e") - F.pmod(F.col("e"), F.lit(60_000))
+            cutoff = F.lit(None).cast("long") if prior is None else F.lit(prior - self.delay_ms)
+            late = F.coalesce(minute_start + F.lit(60_000) <= cutoff, F.lit(False))
+            report = rows.groupBy(minute_start.alias("minute_ms")).agg(
+                F.count(F.lit(1)).alias("deliveries"), F.count(F.when(late, True)).alias("late")
+            )
+            self.append(
+                report.select(
+                    F.lit(batch_id).cast("long").alias("batch_id"),
+                    F.timestamp_millis("minute_ms").alias("minute"),
+                    "deliveries",
+                    "late",
+                ),
+                batch_id,
+            )
+            batch_max = rows.agg(F.max("e")).first()[0]
+        finally:
+            rows.unpersist()
+        latest = batch_max if prior is None else (prior if batch_max is None else max(prior, batch_max))
+        files.touch(spark, f"{self.marks}/{batch_id}", "" if latest is None else str(latest))
+
+
+def run_late_delivery_monitor(
+    deliveries: DataFrame, table: str, checkpoint: str, delay_seconds: int = 0, trigger: dict | None = None
+) -> StreamingQuery:
+    """Append, per micro-batch and payload minute, the deliveries and how many a delay of ``D`` may drop."""
+    timed = timed_stream(deliveries, fields=(), keep=())
+    schema = "batch_id long, minute timestamp, deliveries long, late long"
+    sinks.ensure_table(deliveries.sparkSession, table, schema)
+    monitor = LateDeliveryMonitor(table, checkpoint, delay_seconds)
+    return sinks.start_foreach(timed, monitor, checkpoint, "append", trigger)

@@ -286,3 +286,17 @@ def test_replayed_upsert_batch_changes_nothing(spark, scratch):
     upsert(second, 1)
     got = sorted(tuple(r) for r in spark.read.parquet(table).collect())
     assert got == [("a", 1), ("b", 5), ("c", 1)]
+
+
+def test_late_delivery_monitor_reports_what_the_watermark_drops(spark, scratch):
+    feed, table, ck = f"{scratch}/feed", f"{scratch}/late", f"{scratch}/ck"
+    for i, times in enumerate(LATE_FILES):
+        land(spark, feed, [(f"m{i}-{j}", t, payload(t)) for j, t in enumerate(times)])
+        jobs.run_late_delivery_monitor(stream(spark, feed), table, ck, trigger=ONCE).awaitTermination()
+    jobs.run_late_delivery_monitor(stream(spark, feed), table, ck, trigger=ONCE).awaitTermination()
+    rows = spark.read.parquet(table).collect()
+    late = {}
+    for r in rows:
+        late[r.minute.minute] = late.get(r.minute.minute, 0) + r.late
+    assert late == {0: 2, 1: 0, 2: 0, 3: 0, 10: 0}
+    assert sum(r.deliveries for r in rows) == sum(len(t) for t in LATE_FILES)
