@@ -268,10 +268,14 @@ class LateDeliveryMonitor:
         self.delay_ms = int(delay_seconds) * 1000
 
     def _prior_max(self, spark, batch_id: int) -> int | None:
-        earlier = [int(n) for n in files.list_names(spark, self.marks) if n.isdigit() and int(n) < batch_id]
-        if not earlier:
-            return None
-        text = files.read_small(spark, f"{self.marks}/{max(earlier)}").strip()
+        previous = f"{self.marks}/{batch_id - 1}"
+        if not files.exists(spark, previous):
+            # Batch ids normally follow each other; look further back only when one is missing.
+            earlier = [int(n) for n in files.list_names(spark, self.marks) if n.isdigit() and int(n) < batch_id]
+            if not earlier:
+                return None
+            previous = f"{self.marks}/{max(earlier)}"
+        text = files.read_small(spark, previous).strip()
         return int(text) if text else None
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
