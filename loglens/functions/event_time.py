@@ -12,8 +12,11 @@ from pyspark.sql import functions as F
 
 # The one fixed-width form: YYYY-MM-DDTHH:MM:SS.ffffffZ (27 characters).
 FIXED_WIDTH_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}\.[0-9]{6}Z$"
-# A trailing zone designator: Z, or an offset such as +09:00, -0530 or +09.
-_ZONE_SUFFIX = r"([zZ]|[+-][0-9]{2}(:?[0-9]{2}(:?[0-9]{2})?)?)$"
+# A full date and a time to the minute or finer, then nothing, Z, or an offset such as +09:00, -0530 or +09.
+_ISO = (
+    r"^([0-9]{4}-[0-9]{2}-[0-9]{2})[Tt ]([0-9]{2}:[0-9]{2})(:[0-9]{2})?(\.[0-9]+)?"
+    r"(?:[zZ]|([+-][0-9]{2})(?::?([0-9]{2}))?)?$"
+)
 
 
 def is_fixed_width(ts: Column) -> Column:
@@ -34,11 +37,20 @@ def fixed_width_seconds(ts: Column) -> Column:
 def iso_instant_millis(ts: Column) -> Column:
     """ISO-8601 text to an instant truncated to milliseconds; zone-less text is UTC.
 
-    Offsets are honoured.  NULL when the text is not a readable timestamp.
+    Offsets are honoured.  NULL when the text lacks a full date or a time of day,
+    or names no real instant.
     """
     trimmed = F.trim(ts)
-    zoned = F.when(trimmed.rlike(_ZONE_SUFFIX), trimmed).otherwise(F.concat(trimmed, F.lit("Z")))
-    instant = zoned.try_cast("timestamp")
+
+    def part(group: int, absent: str) -> Column:
+        found = F.regexp_extract(trimmed, _ISO, group)
+        return F.when(found == "", F.lit(absent)).otherwise(found)
+
+    rewritten = F.concat(
+        part(1, ""), F.lit("T"), part(2, ""), part(3, ":00"), part(4, ""), part(5, "+00"), F.lit(":"), part(6, "00")
+    )
+    plain = F.when(is_fixed_width(trimmed), trimmed).when(trimmed.rlike(_ISO), rewritten)
+    instant = plain.try_cast("timestamp")
     return F.timestamp_millis(F.unix_millis(instant))
 
 

@@ -9,7 +9,6 @@ return it read back.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -19,6 +18,8 @@ from loglens.schemas import LOG_FIELDS, SQL_LOG_FIELDS
 from loglens.sources import tables, text
 
 DEFAULT_BYTE_LIMIT = 120
+# Deliveries that one task of the lateness scan sorts.
+SLICE_ROWS = 500_000
 
 
 # ---------------------------------------------------------------- load and archive
@@ -45,22 +46,16 @@ def archive_and_filter_logs(
 
     The archive is written first and keeps lines that fail parsing; the table
     needs every line to pass the open parse with a ``user_agent`` key and a
-    non-null ``num_bytes``.  The lines are kept on the executors' local disks
-    while the archive is written, so the parse reads them from there instead
-    of reading the input again; a lost block is recomputed from the input.
-    Returns the archive and the table, read back.
+    non-null ``num_bytes``.  The parse reads the written archive, so the input
+    is read once.  Returns the archive and the table, read back.
     """
-    lines = text.read_lines(spark, input_path).persist(StorageLevel.DISK_ONLY)
-    try:
-        archive = text.archive_lines(lines, archive_path)
-        fields = tuple(f for f in LOG_FIELDS if f != "user_agent")
-        parsed = parse.parse_lines(
-            lines, "open", fields=fields, require_keys=("user_agent",), require_values=("num_bytes",)
-        )
-        kept = parsed.where(F.col("num_bytes") < F.lit(int(limit)))
-        return archive, tables.write_table_derived(kept, table_path)
-    finally:
-        lines.unpersist()
+    archive = text.archive_lines(text.read_lines(spark, input_path), archive_path)
+    fields = tuple(f for f in LOG_FIELDS if f != "user_agent")
+    parsed = parse.parse_lines(
+        archive, "open", fields=fields, require_keys=("user_agent",), require_values=("num_bytes",)
+    )
+    kept = parsed.where(F.col("num_bytes") < F.lit(int(limit)))
+    return archive, tables.write_table_derived(kept, table_path)
 
 
 def fan_out_lines(lines: DataFrame, archive_path: str, table_path: str) -> tuple[DataFrame, DataFrame]:
@@ -114,8 +109,8 @@ def sql_user_traffic(lines: DataFrame, rollup_path: str, raw_path: str) -> tuple
 
 def sql_minute_traffic_rows(lines: DataFrame) -> DataFrame:
     """Lenient parse, ISO event time, SQL one-minute tumbling count."""
-    logs = parse.parse_lines(lines, "lenient", fields=SQL_LOG_FIELDS)
-    return rollups.sql_tumbling_count(windows.add_event_time_column(logs))
+    logs = parse.parse_lines(lines, "lenient", fields=("timestamp",))
+    return rollups.sql_tumbling_count(windows.event_time_iso(logs))
 
 
 def sql_minute_traffic(lines: DataFrame, table_path: str) -> DataFrame:
@@ -252,8 +247,10 @@ def message_lateness(messages: DataFrame, slices: int | None = None) -> DataFram
     A delivery r is late when its minute had ended by the time it arrived,
     measured against M(r), the largest payload event time among deliveries received
     before it.  ``delay_needed_ms`` is the largest ``M(r) - minute end`` of the
-    minute (0 if none is late): the watermark delay that counts every one of
-    its deliveries.
+    minute and a millisecond more (0 if none is late), because a window that ends
+    at the watermark is closed: the watermark delay that counts every one of
+    its deliveries.  Deliveries received at the same time count in the order of
+    their message ids.
 
     M(r) is a running maximum in receive order, computed as a parallel prefix
     scan: deliveries are range-partitioned on (receive_time, message_id, e,
@@ -263,7 +260,6 @@ def message_lateness(messages: DataFrame, slices: int | None = None) -> DataFram
     combined with a running maximum inside each slice.
     """
     spark = messages.sparkSession
-    n = int(slices or max(spark.sparkContext.defaultParallelism * 2, 2))
     logs = parse.parse_lines(
         messages, "lenient", fields=("timestamp",), value_col="payload", keep=("message_id", "receive_time")
     )
@@ -277,6 +273,7 @@ def message_lateness(messages: DataFrame, slices: int | None = None) -> DataFram
     # its input, and sampling must not parse the payloads a second time.
     workspace.shared_folder(spark)
     timed = timed.checkpoint()
+    n = slices or 2 + timed.count() // SLICE_ROWS
     order = ["receive_time", "message_id", "e", "seq"]
     # Materialise the slice of every row too, so the slice maxima and the scan
     # inside each slice see the same boundaries even if the range exchange were
@@ -298,7 +295,7 @@ def message_lateness(messages: DataFrame, slices: int | None = None) -> DataFram
         .agg(
             F.count(F.lit(1)).alias("deliveries"),
             F.count(F.when(lateness >= 0, True)).alias("late_at_zero_delay"),
-            F.coalesce(F.max(F.when(lateness >= 0, lateness)), F.lit(0)).alias("delay_needed_ms"),
+            F.coalesce(F.max(F.when(lateness >= 0, lateness + 1)), F.lit(0)).alias("delay_needed_ms"),
         )
         .select(
             F.timestamp_millis("minute_ms").alias("minute"),

@@ -184,7 +184,7 @@ WITH d AS (
 SELECT make_timestamp(minute_ms * 1000) AS minute,
        count(*) AS deliveries,
        count(*) FILTER (WHERE prior_max - (minute_ms + 60000) >= 0) AS late_at_zero_delay,
-       coalesce(max(prior_max - (minute_ms + 60000)) FILTER (WHERE prior_max - (minute_ms + 60000) >= 0), 0)
+       coalesce(max(prior_max - (minute_ms + 60000) + 1) FILTER (WHERE prior_max - (minute_ms + 60000) >= 0), 0)
          AS delay_needed_ms
 FROM m GROUP BY minute_ms
 """

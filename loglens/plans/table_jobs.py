@@ -32,7 +32,7 @@ def _history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    return tables.spread(messages.read_message_table(spark, _table(data_dir, "log_messages")))
+    return messages.read_message_table(spark, _table(data_dir, "log_messages"))
 
 
 # ---------------------------------------------------------------- parsing operators over log_lines
@@ -71,9 +71,7 @@ def event_time_seconds(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def validate_log_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per line of odd_lines and log_lines: which parse modes and the fixed-width rule accept it."""
-    sources = {
-        name: tables.spread(spark.read.parquet(_table(data_dir, name))) for name in ("odd_lines", "log_lines")
-    }
+    sources = {name: spark.read.parquet(_table(data_dir, name)) for name in ("odd_lines", "log_lines")}
     return validate.validate_log_tables(sources)
 
 
@@ -117,7 +115,7 @@ def sql_user_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sql_tumbling_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """log_history rows per one-minute tumbling window in Spark SQL."""
-    return rollups.sql_tumbling_count(windows.add_event_time_column(_history(spark, data_dir)))
+    return rollups.sql_tumbling_count(windows.event_time_iso(_history(spark, data_dir)))
 
 
 def write_table_declared(spark: SparkSession, data_dir: str) -> DataFrame:

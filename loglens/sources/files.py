@@ -6,6 +6,8 @@ stores) because they go through the JVM's Hadoop client of the session.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import SparkSession
 
 
@@ -41,12 +43,21 @@ def mkdirs(spark: SparkSession, path: str) -> None:
 
 
 def touch(spark: SparkSession, path: str, text: str = "") -> None:
-    """Create (or overwrite) a small marker file holding ``text``."""
-    out = _fs(spark, path).create(_path(spark, path), True)
+    """Create a small marker file holding ``text``; it appears complete or not at all.
+
+    An existing marker stays as it is.
+    """
+    parent, name = parent_and_name(path)
+    unfinished = f"{parent}/.{name}.{uuid.uuid4().hex}"
+    out = _fs(spark, path).create(_path(spark, unfinished), True)
     try:
         out.write(bytearray(text.encode("utf-8")))
     finally:
         out.close()
+    if exists(spark, path):
+        delete_own(spark, unfinished)
+    else:
+        rename(spark, unfinished, path)
 
 
 def read_small(spark: SparkSession, path: str) -> str:

@@ -3,9 +3,8 @@
 A table is either a folder of Parquet (or text) files addressed by path, or a
 table of the session catalog addressed by name (a target without ``/`` or
 ``:``).  Replacing an existing table stages the new rows first, so that a
-failed run leaves the earlier rows in place: the input is read and checked
-once while the rows are written to a staging folder, and only a fully written
-staging folder is copied over the table by Spark's overwrite.
+failed run leaves the earlier rows in place: only fully written rows take the
+table's place, and the replaced rows are kept beside it.
 """
 
 from __future__ import annotations
@@ -16,7 +15,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from loglens import workspace
 from loglens.schemas import LOG
 from loglens.sources import files
 
@@ -26,57 +24,67 @@ def is_path(target: str) -> bool:
     return "/" in target or ":" in target
 
 
-def replace_table(df: DataFrame, path: str, fmt: str = "parquet") -> None:
+def replace_table(df: DataFrame, path: str, fmt: str = "parquet") -> str | None:
     """Replace the rows (and schema) of the table at ``path`` with ``df``; create it if missing.
 
     ``path`` may also name a catalog table; see :func:`replace_catalog_table`.
 
     A new table is written in place; if that fails, Spark's commit protocol
-    discards the partial files.  An existing table is replaced in two steps: the
-    new rows are first written to a staging folder beside it, where a bad
-    input line fails the job and leaves the table untouched, and Spark's
-    overwrite then copies the staged files over the table.  The staging
-    folder, made by this call, is removed.  Empty input leaves an empty table
-    that still carries the schema.
+    discards the partial files.  For an existing table the new rows are first
+    written to a staging folder beside it, where a bad input line fails the job.
+    Then the old folder is moved aside and the staged one takes its place; if
+    that fails, the old folder moves back.  Returns where the replaced rows now
+    are: the library never deletes them.  Empty input leaves an empty table that
+    still carries the schema.
     """
     spark = df.sparkSession
     if not is_path(path):
-        replace_catalog_table(df, path, fmt)
-        return
+        return replace_catalog_table(df, path, fmt)
     if not files.exists(spark, path):
         df.write.format(fmt).mode("errorifexists").save(path)
-        return
+        return None
     parent, name = files.parent_and_name(path)
-    staging = f"{parent}/.{name}.staging-{uuid.uuid4().hex}"
+    run = uuid.uuid4().hex
+    staging, replaced = f"{parent}/.{name}.staging-{run}", f"{parent}/.{name}.replaced-{run}"
     try:
         df.write.format(fmt).mode("errorifexists").save(staging)
-        staged = spark.read.format(fmt).schema(df.schema).load(staging)
-        staged.write.format(fmt).mode("overwrite").save(path)
+        files.rename(spark, path, replaced)
+        try:
+            files.rename(spark, staging, path)
+        except Exception:
+            files.rename(spark, replaced, path)
+            raise
     finally:
         if files.exists(spark, staging):
             files.delete_own(spark, staging)
+    spark.catalog.refreshByPath(path)
+    return replaced
 
 
-def replace_catalog_table(df: DataFrame, name: str, fmt: str = "parquet") -> None:
+def replace_catalog_table(df: DataFrame, name: str, fmt: str = "parquet") -> str | None:
     """Replace a catalog table's rows and schema with ``df``, keeping them if the run fails.
 
     A new table is created by ``saveAsTable``.  For an existing one the rows
-    are staged under the session's shared checkpoint folder first; Spark's
-    overwrite of the table from the staged copy follows only once they are
-    all written.
+    first go to a new table beside it, which then takes the old table's name.
+    Returns the name under which the replaced table can still be read.
     """
     spark = df.sparkSession
     if not spark.catalog.tableExists(name):
         df.write.format(fmt).saveAsTable(name)
-        return
-    staging = workspace.run_folder(spark, "staging")
+        return None
+    run = uuid.uuid4().hex[:12]
+    staging, replaced = f"{name}_staging_{run}", f"{name}_replaced_{run}"
     try:
-        df.write.format(fmt).mode("errorifexists").save(staging)
-        staged = spark.read.format(fmt).schema(df.schema).load(staging)
-        staged.write.format(fmt).mode("overwrite").saveAsTable(name)
+        df.write.format(fmt).saveAsTable(staging)
+        spark.sql(f"ALTER TABLE {name} RENAME TO {replaced}")
+        try:
+            spark.sql(f"ALTER TABLE {staging} RENAME TO {name}")
+        except Exception:
+            spark.sql(f"ALTER TABLE {replaced} RENAME TO {name}")
+            raise
     finally:
-        if files.exists(spark, staging):
-            files.delete_own(spark, staging)
+        spark.sql(f"DROP TABLE IF EXISTS {staging}")
+    return replaced
 
 
 def table_location(spark: SparkSession, target: str) -> str:
@@ -118,39 +126,13 @@ def write_table_derived(df: DataFrame, path: str) -> DataFrame:
     return read_table(df.sparkSession, path)
 
 
-# Stored bytes per task when spreading a scan: 128 KB of compressed Parquet,
-# about a megabyte of JSON text, is worth a task of its own.
-_SPREAD_BYTES = 128 << 10
-
-
-def _stored_bytes(df: DataFrame) -> int | None:
-    try:
-        return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-    except Exception:
-        return None
-
-
-def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
-    """Spread rows round-robin over more tasks when the scan leaves most cores idle.
+def read_line_table(
+    spark: SparkSession, path: str, column: str = "value", partitions: int | None = None
+) -> DataFrame:
+    """The lines held in one column of a Parquet table, as ``value``.
 
-    Parsing JSON is CPU-bound.  A table stored as a few large, unsplittable
-    row groups would otherwise be parsed by a few tasks while the other cores
-    wait; exchanging the raw rows fixes that.  The target is the cluster's
-    cores (or ``min_partitions``), but never more than one task per
-    ``_SPREAD_BYTES`` of stored data, so a small table on a large cluster does
-    not turn into thousands of empty tasks.  Only a scan giving fewer than a
-    quarter of the target's splits is spread: a large table already splits
-    finely, and shuffling it would cost more than the parse it speeds up.
+    ``partitions`` spreads them round-robin over so many tasks, which pays when
+    a table is stored as a few large row groups that Spark can't split.
     """
-    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
-    size = _stored_bytes(df)
-    if size is not None:
-        target = min(target, max(1, size // _SPREAD_BYTES))
-    if df.rdd.getNumPartitions() * 4 > target:
-        return df
-    return df.repartition(target)
-
-
-def read_line_table(spark: SparkSession, path: str, column: str = "value") -> DataFrame:
-    """The lines held in one column of a Parquet table, as ``value``, spread for parsing."""
-    return spread(spark.read.parquet(path).select(F.col(column).alias("value")))
+    lines = spark.read.parquet(path).select(F.col(column).alias("value"))
+    return lines.repartition(partitions) if partitions else lines

@@ -20,6 +20,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from loglens.functions.event_time import window_start
 from loglens.operators import parse, rollups, windows
+from loglens.plans.batch import status_class
 from loglens.schemas import SQL_LOG_FIELDS
 from loglens.sources import files
 from loglens.sources import messages as msg
@@ -29,7 +30,7 @@ _OVERFLOW = "sum of num_bytes overflows a 64-bit integer"
 
 
 def _delay(seconds: int | float) -> str:
-    return f"{int(seconds)} seconds"
+    return f"{round(seconds * 1000)} milliseconds"
 
 
 def parsed_stream(deliveries: DataFrame, fields=SQL_LOG_FIELDS, keep=("message_id",)) -> DataFrame:
@@ -130,6 +131,19 @@ def response_code_minute_stream(deliveries: DataFrame, delay_seconds: int = 0) -
     return grouped.select(F.col("window.start").alias("minute"), "http_response", "pageviews")
 
 
+def status_class_minute_stream(deliveries: DataFrame, delay_seconds: int = 0) -> DataFrame:
+    """minute, status_class (2xx to 5xx, else other) and pageviews per closed minute, to watch error rates live."""
+    timed = timed_stream(deliveries, fields=("http_response",), keep=()).withWatermark(
+        "event_ts", _delay(delay_seconds)
+    )
+    status = status_class(F.col("http_response"))
+    known = F.when(status != "1xx", status).otherwise("other").alias("status_class")
+    grouped = timed.groupBy(windows.tumbling_window(F.col("event_ts"), 60).alias("window"), known).agg(
+        F.count(F.lit(1)).alias("pageviews")
+    )
+    return grouped.select(F.col("window.start").alias("minute"), "status_class", "pageviews")
+
+
 def attribute_clock_stream(deliveries: DataFrame, delay_seconds: int = 0) -> DataFrame:
     """attr_minute, minute and pageviews: watermark and window on the message attribute time.
 
@@ -153,17 +167,15 @@ def dedup_minute_counts_stream(deliveries: DataFrame, delay_seconds: int = 0) ->
     """pageviews per closed minute counting only the first delivery of each message_id.
 
     ``dropDuplicates`` on ``message_id`` keeps the first delivery of every id
-    and drops every later one, whatever its payload or minute; since its key
-    holds no event time, it neither evicts ids nor drops late first
-    deliveries, which the windowed count then treats like any other row.  Its
+    and drops every later one, whatever its payload or minute.  The watermark is
+    set after it, so it neither evicts ids nor drops late first deliveries,
+    which the windowed count then treats like any other row.  Its
     state holds every id seen, one row each: give a long-running stream a
     state store that keeps large state on disk (RocksDB).  Within a
     micro-batch, "first" follows the order of each source partition.
     """
-    timed = timed_stream(deliveries, fields=(), keep=("message_id",)).withWatermark(
-        "event_ts", _delay(delay_seconds)
-    )
-    first = timed.dropDuplicates(["message_id"])
+    timed = timed_stream(deliveries, fields=(), keep=("message_id",))
+    first = timed.dropDuplicates(["message_id"]).withWatermark("event_ts", _delay(delay_seconds))
     counts = first.groupBy(windows.tumbling_window(F.col("event_ts"), 60).alias("window")).agg(
         F.count(F.lit(1)).alias("pageviews")
     )
@@ -265,7 +277,7 @@ class LateDeliveryMonitor:
     def __init__(self, table: str, checkpoint: str, delay_seconds: int = 0):
         self.append = sinks.ExactlyOnceAppend(table, checkpoint)
         self.marks = f"{checkpoint.rstrip('/')}/_loglens_max_event"
-        self.delay_ms = int(delay_seconds) * 1000
+        self.delay_ms = round(delay_seconds * 1000)
 
     def _prior_max(self, spark, batch_id: int) -> int | None:
         previous = f"{self.marks}/{batch_id - 1}"

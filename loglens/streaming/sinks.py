@@ -14,13 +14,15 @@ vanish from view.  The table sinks here write each micro-batch through
 
 A batch replayed after a failure finds its commit marker and is skipped, or
 finds its pending marker and finishes the renames, so no batch is lost or
-doubled across stops and restarts.  The sink id is derived from the
-checkpoint location, so it is stable across restarts of one query.
+doubled across stops and restarts.  The sink id is the query's own id, which
+Spark keeps in the checkpoint: it is stable across restarts of one query, and a
+fresh checkpoint at a path used before starts a new one.
 """
 
 from __future__ import annotations
 
 import hashlib
+import json
 import uuid
 from collections.abc import Callable
 
@@ -34,8 +36,12 @@ _COMMITS = "_loglens_commits"
 _STAGING = "_loglens_staging"
 
 
-def sink_id(checkpoint: str) -> str:
-    return hashlib.sha1(checkpoint.encode("utf-8")).hexdigest()[:12]
+def sink_id(spark: SparkSession, checkpoint: str) -> str:
+    """A short id of the query that owns a checkpoint; of the path while no query has started there."""
+    checkpoint = checkpoint.rstrip("/")
+    metadata = f"{checkpoint}/metadata"
+    owner = json.loads(files.read_small(spark, metadata))["id"] if files.exists(spark, metadata) else checkpoint
+    return hashlib.sha1(owner.encode("utf-8")).hexdigest()[:12]
 
 
 def ensure_table(spark: SparkSession, path: str, schema, fmt: str = "parquet") -> None:
@@ -50,16 +56,14 @@ class ExactlyOnceAppend:
 
     def __init__(self, path: str, checkpoint: str, fmt: str = "parquet", table: str | None = None):
         self.path = path.rstrip("/")
-        self.sink = sink_id(checkpoint)
+        self.checkpoint = checkpoint
         self.fmt = fmt
         self.table = table
 
-    def _marker(self, batch_id: int) -> str:
-        return f"{self.path}/{_COMMITS}/{self.sink}/{batch_id:012d}"
-
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        commit = self._marker(batch_id)
+        sink = sink_id(spark, self.checkpoint)
+        commit = f"{self.path}/{_COMMITS}/{sink}/{batch_id:012d}"
         if files.exists(spark, commit):
             return
         pending = commit + ".pending"
@@ -67,13 +71,13 @@ class ExactlyOnceAppend:
         if files.exists(spark, pending):
             staging = files.read_small(spark, pending).strip()
         else:
-            staging = f"{self.path}/{_STAGING}/{self.sink}-{batch_id:012d}-{uuid.uuid4().hex[:8]}"
+            staging = f"{self.path}/{_STAGING}/{sink}-{batch_id:012d}-{uuid.uuid4().hex[:8]}"
             batch.write.format(self.fmt).mode("errorifexists").save(staging)
             files.touch(spark, pending, staging)
             created = True
         for name in files.list_names(spark, staging):
             if name.startswith("part-"):
-                files.rename(spark, f"{staging}/{name}", f"{self.path}/{self.sink}-{batch_id:012d}-{name}")
+                files.rename(spark, f"{staging}/{name}", f"{self.path}/{sink}-{batch_id:012d}-{name}")
         files.touch(spark, commit)
         if created:
             files.delete_own(spark, staging)
@@ -93,13 +97,13 @@ class IdempotentUpsert:
     def __init__(self, path: str, keys: list[str], checkpoint: str):
         self.path = path.rstrip("/")
         self.keys = list(keys)
-        self.sink = sink_id(checkpoint)
-        location = self.path if is_path(self.path) else checkpoint.rstrip("/") + "/upserts"
-        self.commits = f"{location}.commits/{self.sink}"
+        self.checkpoint = checkpoint.rstrip("/")
+        self.own = False
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        commit = f"{self.commits}/{batch_id:012d}"
+        location = self.path if is_path(self.path) else self.checkpoint + "/upserts"
+        commit = f"{location}.commits/{sink_id(spark, self.checkpoint)}/{batch_id:012d}"
         if files.exists(spark, commit):
             return
         current = read_table(spark, self.path)
@@ -108,10 +112,16 @@ class IdempotentUpsert:
         changed = batch.select(*current.columns).persist()
         try:
             merged = current.join(changed.select(*self.keys), self.keys, "left_anti").unionByName(changed)
-            replace_table(merged, self.path)
+            replaced = replace_table(merged, self.path)
         finally:
             changed.unpersist()
         files.touch(spark, commit)
+        # The rows found at the start are kept; later versions were made here.
+        if self.own and is_path(self.path):
+            files.delete_own(spark, replaced)
+        elif self.own:
+            spark.sql(f"DROP TABLE {replaced}")
+        self.own = True
 
 
 def start_foreach(

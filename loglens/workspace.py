@@ -2,13 +2,14 @@
 
 Everything goes under the shared folder the cluster names in
 ``spark.checkpoint.dir``, so executors on any node see it and the folder
-survives the loss of an executor.  Only when the session has no such setting
-(a laptop or a test) is a fresh local folder chosen and made the context's
-checkpoint folder, so later calls use the same one.
+survives the loss of an executor.  Where a local session has no such setting
+(a laptop or a test), a fresh local folder is chosen and made the context's
+checkpoint folder, so later calls use the same one; a cluster must name one.
 """
 
 from __future__ import annotations
 
+import re
 import tempfile
 import uuid
 
@@ -21,6 +22,8 @@ def shared_folder(spark: SparkSession) -> str:
     """The session's checkpoint folder, set to a fresh local one only if unset."""
     folder = spark.conf.get(_KEY, None) or spark.sparkContext.getCheckpointDir()
     if not folder:
+        if not re.match(r"local(\[|$)", spark.sparkContext.master):
+            raise ValueError(f"set {_KEY} to a folder that all executors share")
         # The setting itself cannot change in a running session; the context's
         # checkpoint folder can, and is what later calls read back.
         spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="loglens-"))

@@ -24,6 +24,15 @@ ISO_CASES = {
     "2024-01-01T00:00:59Z": dt.datetime(2024, 1, 1, 0, 0, 59),
     "2024-01-01T09:00:59.999999+09:00": dt.datetime(2024, 1, 1, 0, 0, 59, 999000),
     "2024-01-01T00:00:59.999999": dt.datetime(2024, 1, 1, 0, 0, 59, 999000),
+    "2024-01-01T00:00Z": dt.datetime(2024, 1, 1),
+    "2024-01-01t05:30:00.25z": dt.datetime(2024, 1, 1, 5, 30, 0, 250000),
+    "2024-01-01 05:30:00-0530": dt.datetime(2024, 1, 1, 11),
+    "2024-01-01T05:30+05": dt.datetime(2024, 1, 1, 0, 30),
+    "2024-01-01": None,
+    "12:30:00": None,
+    "2024-01-01Z": None,
+    "2024-13-01T00:00:00Z": None,
+    "2024-01-01T25:00:00Z": None,
     "2023-12-31T19:00:59.5-05:00": dt.datetime(2024, 1, 1, 0, 0, 59, 500000),
 }
 

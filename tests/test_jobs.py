@@ -95,7 +95,7 @@ def _lateness_bruteforce(rows):
         minute = e - e % 60_000
         late = prior is not None and prior - (minute + 60_000) >= 0
         n, k, need = out.get(minute, (0, 0, 0))
-        out[minute] = (n + 1, k + late, max(need, prior - (minute + 60_000)) if late else need)
+        out[minute] = (n + 1, k + late, max(need, prior - (minute + 60_000) + 1) if late else need)
         prior = e if prior is None else max(prior, e)
     return out
 

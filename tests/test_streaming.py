@@ -300,3 +300,19 @@ def test_late_delivery_monitor_reports_what_the_watermark_drops(spark, scratch):
         late[r.minute.minute] = late.get(r.minute.minute, 0) + r.late
     assert late == {0: 2, 1: 0, 2: 0, 3: 0, 10: 0}
     assert sum(r.deliveries for r in rows) == sum(len(t) for t in LATE_FILES)
+
+
+def test_a_fresh_checkpoint_at_an_old_path_loses_nothing(spark, scratch):
+    from pathlib import Path
+
+    table, ck = f"{scratch}/t", Path(f"{scratch}/ck")
+    ck.mkdir()
+    sinks.ensure_table(spark, table, "id long")
+    for query, ending in (("first", ""), ("first", "/"), ("second", "")):
+        (ck / "metadata").write_text(f'{{"id":"{query}"}}')
+        sinks.ExactlyOnceAppend(table, f"{ck}{ending}")(spark.range(3), 0)
+    assert spark.read.parquet(table).count() == 6
+
+
+def test_delays_keep_their_milliseconds():
+    assert jobs._delay(0.5) == "500 milliseconds" and jobs._delay(60) == "60000 milliseconds"
