@@ -130,14 +130,18 @@ def write_affected(placed: DataFrame, old_shard: str, folder: str) -> list[int]:
 def document_shards(spark: SparkSession, data_dir: str, old_shards: int = 16, shards: int = 24) -> DataFrame:
     """All documents of a data folder moved from 16 shards by hashed id to 24 of equal bytes, as read back.
 
-    The new shards are written to the cluster's shared folder.
+    The new shards are written to the cluster's shared folder; shards that keep exactly their documents are read
+    where they were.
     """
     docs = tables.read(spark, data_dir, "documents").select("doc_id", "text")
     docs = docs.withColumn("old_shard", F.pmod(F.xxhash64("doc_id"), F.lit(old_shards)).cast("int"))
+    placed = reshard(docs, "old_shard", shards)
     folder = run_folder(spark, "shards")
-    write_affected(reshard(docs, "old_shard", shards), "old_shard", folder)
-    written = spark.read.schema("doc_id long, text string, size long, slot long, shard int").parquet(folder)
-    return written.select(
+    affected = write_affected(placed, "old_shard", folder)
+    found = spark.read.schema("doc_id long, text string, size long, slot long, shard int").parquet(folder)
+    if untouched := sorted(set(range(shards)) - set(affected)):
+        found = found.unionByName(placed.where(F.col("shard").isin(untouched)).drop("old_shard"))
+    return found.select(
         "doc_id", "size", F.crc32(F.coalesce("text", F.lit(""))).alias("text_crc32"), F.lit("bytes").alias("law"),
         "shard", "slot", F.lit(None).cast("int").alias("grown_shard"),
     )

@@ -52,3 +52,12 @@ def test_only_shards_that_change_are_written(spark, scratch):
     assert resharding.write_affected(placed, "old", f"{scratch}/shards") == [2, 3]
     written = spark.read.parquet(f"{scratch}/shards")
     assert Counter(r.shard for r in written.collect()) == {2: 9, 3: 11}
+
+
+def test_documents_of_untouched_shards_are_returned(spark, scratch):
+    first = spark.range(500).where("pmod(xxhash64(id), 16) = 0").limit(1)
+    for name, ids in {"one": first, "none": first.limit(0), "few": spark.range(6)}.items():
+        docs = ids.select(F.col("id").alias("doc_id"), F.lit("some text").alias("text"))
+        docs.write.parquet(f"{scratch}/{name}/documents.parquet")
+        found = resharding.document_shards(spark, f"{scratch}/{name}").collect()
+        assert sorted(r.doc_id for r in found) == sorted(r.id for r in ids.collect())
