@@ -57,7 +57,10 @@ def _parser() -> argparse.ArgumentParser:
     p.add_argument("--table", required=True)
 
     p = sub.add_parser("stream-minute-traffic", help="streaming page views per closed minute")
-    p.add_argument("--feed", required=True, help="folder of message files")
+    source = p.add_mutually_exclusive_group(required=True)
+    source.add_argument("--feed", help="folder of message files")
+    source.add_argument("--topic", help="Kafka topic; needs --brokers")
+    p.add_argument("--brokers", help="addresses of the topic's brokers, comma-separated")
     p.add_argument("--table", required=True)
     p.add_argument("--checkpoint", required=True)
     p.add_argument("--delay-seconds", type=int, default=0)
@@ -66,7 +69,10 @@ def _parser() -> argparse.ArgumentParser:
 
 
 def main(argv: list[str] | None = None, spark: SparkSession | None = None) -> None:
-    args = _parser().parse_args(argv)
+    parser = _parser()
+    args = parser.parse_args(argv)
+    if getattr(args, "topic", None) and not args.brokers:
+        parser.error("--topic needs --brokers")
     spark = spark or SparkSession.builder.appName(f"loglens {args.job}").getOrCreate()
     if args.job == "load-logs":
         batch.load_logs(spark, args.input, args.table)
@@ -88,7 +94,10 @@ def main(argv: list[str] | None = None, spark: SparkSession | None = None) -> No
         tables.replace_table(batch.message_lateness(deliveries), args.table)
     elif args.job == "stream-minute-traffic":
         trigger = {"availableNow": True} if args.once else None
-        deliveries = messages.read_message_stream(spark, args.feed)
+        if args.feed:
+            deliveries = messages.read_message_stream(spark, args.feed)
+        else:
+            deliveries = messages.read_topic(spark, args.brokers, args.topic)
         jobs.run_minute_traffic(
             deliveries, args.table, args.checkpoint, args.delay_seconds, trigger=trigger
         ).awaitTermination()

@@ -154,6 +154,15 @@ def lenient_ok(raw: Column) -> Column:
     return _all(checks)
 
 
+def loadable(raw: Column) -> Column:
+    """One JSON object with every field of its own JSON kind; integers may be quoted, only coordinates null or absent."""
+    checks = [_is_object(raw)]
+    checks += [_is_string(raw, name) for name in TEXT_FIELDS]
+    checks += [_lenient_long(raw, name).isNotNull() for name in INTEGER_FIELDS]
+    checks += [_null_or_absent(raw, name) | _is_number(raw, name) for name in COORDINATE_FIELDS]
+    return _all(checks)
+
+
 def _lenient_long(raw: Column, name: str) -> Column:
     text = _as_text(raw, name)
     return (

@@ -23,7 +23,8 @@ SQL_NAMES = ("pageviews", "total_bytes", "max_num_bytes", "min_num_bytes")
 _OVERFLOW = "sum of num_bytes overflows a 64-bit integer"
 
 
-def _exact_total(total: Column, non_null: Column) -> Column:
+def exact_total(total: Column, non_null: Column) -> Column:
+    """A ``try_sum`` that fails the job where it overflowed; ``non_null`` counts the summed values."""
     return F.when(total.isNotNull() | (non_null == 0), total).otherwise(F.raise_error(F.lit(_OVERFLOW)))
 
 
@@ -54,7 +55,7 @@ def traffic_rollup(
         if m == "count":
             out.append(F.col("_views").alias(name_of[m]))
         elif m == "sum":
-            out.append(_exact_total(F.col("_total"), F.col("_counted")).alias(name_of[m]))
+            out.append(exact_total(F.col("_total"), F.col("_counted")).alias(name_of[m]))
         elif m == "max":
             out.append(F.col("_max").alias(name_of[m]))
         elif m == "min":

@@ -41,16 +41,20 @@ def event_time_seconds(logs: DataFrame) -> DataFrame:
     return _with_checked_time(logs, ("timestamp",), instant, "YYYY-MM-DDTHH:MM:SS.ffffffZ", "event_ts")
 
 
-def event_time_iso(logs: DataFrame) -> DataFrame:
-    """``timestamp`` and its millisecond UTC ``event_ts`` (ISO-8601 rule); unreadable text fails the job."""
+def with_event_time(logs: DataFrame, fields, name: str = "event_ts") -> DataFrame:
+    """The given fields plus the millisecond UTC event time (ISO-8601 rule); unreadable text fails the job."""
     instant = iso_instant_millis(F.col("timestamp"))
-    return _with_checked_time(logs, ("timestamp",), instant, "an ISO-8601 instant", "event_ts")
+    return _with_checked_time(logs, fields, instant, "an ISO-8601 instant", name)
+
+
+def event_time_iso(logs: DataFrame) -> DataFrame:
+    """``timestamp`` and its ``event_ts``, as in :func:`with_event_time`."""
+    return with_event_time(logs, ("timestamp",))
 
 
 def add_event_time_column(logs: DataFrame, name: str = "event_ts") -> DataFrame:
     """The nine log fields in SQL order plus the ISO-8601 event time; unreadable text fails the job."""
-    instant = iso_instant_millis(F.col("timestamp"))
-    return _with_checked_time(logs, SQL_LOG_FIELDS, instant, "an ISO-8601 instant", name)
+    return with_event_time(logs, SQL_LOG_FIELDS, name)
 
 
 def tumbling_window(ts: Column, width_seconds: int = 60) -> Column:

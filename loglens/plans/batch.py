@@ -186,26 +186,25 @@ def status_class_minute_traffic(lines: DataFrame) -> DataFrame:
 
 
 def minute_traffic_gaps(lines: DataFrame) -> DataFrame:
-    """UTC minutes without a single line between the first and the last minute that has one.
+    """Stretches of UTC minutes without a single line: ``gap_start, gap_end`` (exclusive) and ``minutes``.
 
-    A quiet minute inside the observed span points at a collector outage.  The
-    candidate minutes come from a distributed range over the span, so the work
-    grows with the span, not with the number of lines; only the span's two
-    ends reach the driver.
+    A quiet stretch between the first and the last line points at a collector outage.  The minutes with lines
+    are gathered per day, at most 1,440 each, and each day is compared with the next one that has lines; so only
+    one row per day is put in order, and a stray time far in the future adds one gap, not millions of minutes.
     """
-    spark = lines.sparkSession
     logs = parse.parse_lines(lines, "exact", fields=("timestamp",))
-    minute_no = F.floor(F.unix_seconds(windows.fixed_width_event_time(F.col("timestamp"))) / 60)
-    # The distinct minutes feed both the span's ends and the anti-join; checkpoint
-    # them so the lines are parsed once.
-    workspace.shared_folder(spark)
-    present = logs.select(minute_no.alias("minute_no")).distinct().checkpoint()
-    ends = present.agg(F.min("minute_no").alias("first"), F.max("minute_no").alias("last")).first()
-    if ends["first"] is None:
-        return spark.createDataFrame([], "minute timestamp")
-    span = spark.range(int(ends["first"]), int(ends["last"]) + 1).withColumnRenamed("id", "minute_no")
-    quiet = span.join(present, "minute_no", "left_anti")
-    return quiet.select(F.timestamp_seconds(F.col("minute_no") * 60).alias("minute"))
+    seconds = F.unix_seconds(windows.fixed_width_event_time(F.col("timestamp")))
+    minute = ((seconds - F.pmod(seconds, F.lit(60))) / 60).cast("long")
+    days = logs.select(minute.alias("minute")).groupBy(F.floor(F.col("minute") / 1440).alias("day")).agg(
+        F.sort_array(F.collect_set("minute")).alias("minutes"))
+    next_day = F.lead(F.slice("minutes", 1, 1)).over(Window.orderBy("day"))
+    present = days.select("minutes", F.concat("minutes", F.coalesce(next_day, F.array().cast("array<bigint>"))).alias("after"))
+    pairs = present.select(F.inline(F.arrays_zip("minutes", F.slice("after", 2, 1441).alias("next"))))
+    return pairs.where("next - minutes > 1").select(
+        F.timestamp_seconds((F.col("minutes") + 1) * 60).alias("gap_start"),
+        F.timestamp_seconds(F.col("next") * 60).alias("gap_end"),
+        (F.col("next") - F.col("minutes") - 1).alias("minutes"),
+    )
 
 
 def small_response_user_traffic(lines: DataFrame, limit: int = DEFAULT_BYTE_LIMIT) -> DataFrame:

@@ -244,9 +244,65 @@ FROM (""" + _TIMED + """)
 GROUP BY 1, 2
 """
 
-# Minutes without lines between the first and the last minute that has some.
+# Stretches of minutes without lines between the first and the last minute that has some.
 MINUTE_TRAFFIC_GAPS_SQL = """
-WITH m AS (SELECT DISTINCT date_trunc('minute', second_ts) AS minute FROM (""" + _TIMED + """)),
-span AS (SELECT unnest(generate_series(min(minute), max(minute), INTERVAL 1 MINUTE)) AS minute FROM m)
-SELECT minute FROM span WHERE minute NOT IN (SELECT minute FROM m)
+SELECT minute + INTERVAL 1 MINUTE AS gap_start, after AS gap_end,
+       date_diff('minute', minute, after) - 1 AS minutes
+FROM (SELECT minute, lead(minute) OVER (ORDER BY minute) AS after
+      FROM (SELECT DISTINCT date_trunc('minute', second_ts) AS minute FROM (""" + _TIMED + """)))
+WHERE after > minute + INTERVAL 1 MINUTE
+"""
+
+# Parsed lines with their event time to milliseconds.
+_TIMED_LINES_SQL = "SELECT *, " + _ISO_MS.format(col="timestamp") + " AS e FROM (" + PARSED_LINES_SQL + ")"
+
+# Visits: lines of one user and address without a break of 30 minutes.
+USER_SESSIONS_SQL = """
+SELECT user_id, ip, min(e) AS session_start, max(e) AS session_end,
+       COUNT(*) AS page_views, CAST(SUM(num_bytes) AS BIGINT) AS total_bytes
+FROM (SELECT *, SUM(begins) OVER (PARTITION BY user_id, ip ORDER BY e ROWS UNBOUNDED PRECEDING) AS session
+      FROM (SELECT *, CASE WHEN e - lag(e) OVER same < INTERVAL 30 MINUTE THEN 0 ELSE 1 END AS begins
+            FROM (""" + _TIMED_LINES_SQL + """) WINDOW same AS (PARTITION BY user_id, ip ORDER BY e)))
+GROUP BY user_id, ip, session
+"""
+
+# Per address, its lines and the most of them in 60 seconds, with the earliest start of such a span.
+CLIENT_PEAK_RATE_SQL = """
+SELECT ip, COUNT(*) AS requests, MAX(inside) AS peak_requests, arg_max(e, (inside, -epoch_ms(e))) AS peak_start
+FROM (SELECT ip, e, COUNT(*) OVER (PARTITION BY ip ORDER BY e RANGE BETWEEN CURRENT ROW
+                                   AND INTERVAL 59999 MILLISECOND FOLLOWING) AS inside
+      FROM (""" + _TIMED_LINES_SQL + """))
+GROUP BY ip
+"""
+
+# Views, users, failed requests and bytes per page, without query strings.
+PAGE_TRAFFIC_SQL = """
+SELECT CASE WHEN len(parts) < 3 THEN '' ELSE split_part(array_to_string(parts[2:-2], ' '), '?', 1) END AS page,
+       COUNT(*) AS page_views, COUNT(DISTINCT user_id) AS users,
+       COUNT(*) FILTER (http_response BETWEEN 400 AND 599) AS errors, CAST(SUM(num_bytes) AS BIGINT) AS total_bytes
+FROM (SELECT *, string_split(http_request, ' ') AS parts FROM (""" + PARSED_LINES_SQL + """))
+GROUP BY 1
+"""
+
+# Every log of the three tables with its event time.
+_ALL_LOGS_SQL = """
+SELECT *, """ + _ISO_MS.format(col="timestamp") + """ AS event_ts FROM (
+  FROM log_history UNION ALL BY NAME FROM (""" + PARSED_LINES_SQL + """)
+  UNION ALL BY NAME FROM (""" + MESSAGE_LOGS_NO_ID_SQL + """))
+"""
+
+# Each distinct log of the three tables and how many rows it stands for.
+MERGED_LOGS_SQL = """
+SELECT event_ts, ip, user_id, lat, lng, http_request, http_response, num_bytes, user_agent, COUNT(*) AS copies
+FROM (""" + _ALL_LOGS_SQL + """) GROUP BY ALL
+"""
+
+# Users of each first week who came back in each later week.
+USER_RETENTION_SQL = """
+WITH seen AS (SELECT DISTINCT user_id, CAST(date_trunc('week', event_ts) AS DATE) AS week
+              FROM (""" + _ALL_LOGS_SQL + """) WHERE user_id <> 'anonymous'),
+cohorts AS (SELECT user_id, min(week) AS cohort_week FROM seen GROUP BY user_id)
+SELECT cohort_week, CAST((week - cohort_week) // 7 AS INTEGER) AS weeks_later, COUNT(*) AS users,
+       (SELECT COUNT(*) FROM cohorts AS c WHERE c.cohort_week = cohorts.cohort_week) AS cohort_users
+FROM seen JOIN cohorts USING (user_id) GROUP BY cohort_week, week
 """

@@ -12,8 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from loglens import workspace
-from loglens.operators import parse, rollups, validate, windows
-from loglens.plans import batch
+from loglens.operators import parse, rollups, validate, visitors, windows
+from loglens.plans import batch, intake
 from loglens.schemas import SQL_LOG_FIELDS
 from loglens.sources import messages, tables, text
 
@@ -197,7 +197,7 @@ def status_class_minute_traffic(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def minute_traffic_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Minutes without any log_lines line inside the span of minutes that have some."""
+    """Stretches of minutes without any log_lines line between the first and the last one."""
     return batch.minute_traffic_gaps(_lines(spark, data_dir))
 
 
@@ -211,6 +211,54 @@ def user_agent_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
     return batch.user_agent_traffic(_lines(spark, data_dir))
 
 
+# ---------------------------------------------------------------- visitors in log_lines
+
+
+def _timed_lines(spark: SparkSession, data_dir: str, fields: tuple[str, ...]) -> DataFrame:
+    logs = parse.parse_lines(_lines(spark, data_dir), "lenient", fields=(*fields, "timestamp"))
+    return windows.with_event_time(logs, fields)
+
+
+def user_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Visits in log_lines: a user at one address without a break of 30 minutes."""
+    return visitors.user_sessions(_timed_lines(spark, data_dir, ("user_id", "ip", "num_bytes")))
+
+
+def client_peak_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The busiest 60 seconds of every client address in log_lines."""
+    return visitors.client_peak_rate(_timed_lines(spark, data_dir, ("ip",)))
+
+
+def page_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Views, users, failed requests and bytes per page in log_lines."""
+    fields = ("user_id", "http_request", "http_response", "num_bytes")
+    return visitors.page_traffic(parse.parse_lines(_lines(spark, data_dir), "lenient", fields=fields))
+
+
+# ---------------------------------------------------------------- several tables together
+
+
+def user_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weekly retention of the users in log_history, log_lines and log_messages."""
+    origins = _history(spark, data_dir), _lines(spark, data_dir), _messages(spark, data_dir)
+    return visitors.weekly_retention(intake.all_logs(*origins, fields=("user_id",)))
+
+
+def merge_logs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """log_history, log_lines and log_messages merged into a table that holds each log once."""
+    target = workspace.run_folder(spark, "merge_logs")
+    origins = _history(spark, data_dir), _lines(spark, data_dir), _messages(spark, data_dir)
+    return intake.merge_logs(*origins, f"{target}/logs")
+
+
+def load_logs_with_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The good lines of log_lines and odd_lines as a typed table; the others go to a quarantine table."""
+    target = workspace.run_folder(spark, "load_logs_with_quarantine")
+    sources = {name: spark.read.parquet(_table(data_dir, name)) for name in ("log_lines", "odd_lines")}
+    table, _quarantine = intake.load_logs_with_quarantine(sources, f"{target}/logs", f"{target}/quarantine")
+    return table
+
+
 # ---------------------------------------------------------------- jobs over log_messages
 
 

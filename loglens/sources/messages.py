@@ -30,17 +30,15 @@ def attributes_map(pairs: Column) -> Column:
 def from_kafka(records: DataFrame) -> DataFrame:
     """Deliveries from Kafka records read with ``includeHeaders``.
 
-    ``message_id`` is ``topic/partition/offset``, which a redelivered record
-    keeps; the record timestamp is the publish time, the time of the
+    ``message_id`` is the record's key as text, or ``topic/partition/offset``
+    where it has none; the record timestamp is the publish time, the time of the
     micro-batch the receive time; headers become the attributes.
     """
     headers = F.transform(
         F.col("headers"), lambda h: F.struct(h["key"].alias("key"), h["value"].cast("string").alias("value"))
     )
     return records.select(
-        F.concat_ws("/", F.col("topic"), F.col("partition").cast("string"), F.col("offset").cast("string")).alias(
-            "message_id"
-        ),
+        F.coalesce(F.col("key").cast("string"), F.concat_ws("/", "topic", "partition", "offset")).alias("message_id"),
         F.col("timestamp").alias("publish_time"),
         F.current_timestamp().alias("receive_time"),
         attributes_map(headers).alias("attributes"),
@@ -48,6 +46,17 @@ def from_kafka(records: DataFrame) -> DataFrame:
     )
 
 
+def read_topic(spark: SparkSession, brokers: str, topic: str, options: dict[str, str] | None = None) -> DataFrame:
+    """A live Kafka topic as a stream of deliveries, from its first retained record on.
+
+    ``brokers`` is a list such as ``host1:9092,host2:9092``; ``options`` are further options of Spark's Kafka
+    source, such as ``maxOffsetsPerTrigger`` or security settings.  Needs Spark's ``spark-sql-kafka`` package.
+    """
+    settings = {"startingOffsets": "earliest"} | (options or {}) | {
+        "kafka.bootstrap.servers": brokers, "subscribe": topic, "includeHeaders": "true"}
+    return from_kafka(spark.readStream.format("kafka").options(**settings).load())
+
+
 def normalise(messages: DataFrame) -> DataFrame:
     """Deliveries with ``attributes`` as a map, whether stored as a map or as pairs."""
     attrs = messages.schema["attributes"].dataType

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import json
 import random
 
@@ -107,9 +108,16 @@ def test_status_classes_per_minute(spark):
 
 
 def test_minute_gaps_on_golden(spark):
-    gaps = [r.minute.minute for r in batch.minute_traffic_gaps(lines_frame(spark, GOLDEN)).collect()]
-    assert gaps == [2]
-    assert batch.minute_traffic_gaps(lines_frame(spark, [])).count() == 0
+    def gaps(lines):
+        found = batch.minute_traffic_gaps(lines_frame(spark, lines)).orderBy("gap_start").collect()
+        return [(r.gap_start.isoformat(), r.gap_end.isoformat(), r.minutes) for r in found]
+
+    assert gaps(GOLDEN) == [("2024-01-01T00:02:00", "2024-01-01T00:03:00", 1)]
+    # A made-up stray time far in the future is one gap.
+    stray = [GOLDEN[0].replace("2024-01-01T00:00", t) for t in ("2024-01-01T23:59", "2024-01-02T00:00", "9999-01-01T00:00")]
+    quiet_days = dt.date(9999, 1, 1) - dt.date(2024, 1, 2)
+    assert [g[2] for g in gaps(stray)] == [quiet_days.days * 1440 - 1]
+    assert gaps([]) == []
 
 
 def _generated_logs(seed: int, count: int):

@@ -11,6 +11,7 @@ from __future__ import annotations
 import datetime as dt
 import os
 from pathlib import Path
+from unittest.mock import Mock
 
 import pytest
 
@@ -247,18 +248,34 @@ def test_stream_equals_batch_on_closed_minutes_when_all_count(spark, scratch):
     assert streamed == batched == {0: 3, 1: 1, 2: 1, 3: 1, 4: 1, 5: 1}
 
 
+# Made-up Kafka records in the shape the Kafka source yields with includeHeaders.
+RECORDS = "key binary, value binary, topic string, partition int, offset long, timestamp timestamp, headers array<struct<key:string,value:binary>>"
+
+
+def _records(spark):
+    headers = [{"key": "timestamp", "value": bytearray(b"1")}, {"key": "none", "value": None},
+               {"key": "timestamp", "value": bytearray(b"1704067200000")}]
+    rows = [(key, bytearray(b'{"a":1}'), "logs", 3, 17, dt.datetime(2024, 1, 1), headers) for key in (bytearray(b"m-1"), None)]
+    return spark.createDataFrame(rows, RECORDS)
+
+
 def test_kafka_records_become_deliveries(spark):
-    # Made-up Kafka records in the shape the Kafka source yields with includeHeaders.
-    rows = [
-        ("logs", 3, 17, dt.datetime(2024, 1, 1), bytearray(b'{"a":1}'), [{"key": "timestamp", "value": bytearray(b"1704067200000")}]),
-    ]
-    schema = (
-        "topic string, partition int, offset long, timestamp timestamp, value binary, "
-        "headers array<struct<key:string,value:binary>>"
-    )
-    got = messages.from_kafka(spark.createDataFrame(rows, schema)).first()
-    assert got.message_id == "logs/3/17" and got.payload == '{"a":1}'
-    assert got.attributes == {"timestamp": "1704067200000"}
+    keyed, plain = messages.from_kafka(_records(spark)).collect()
+    assert (keyed.message_id, plain.message_id) == ("m-1", "logs/3/17")
+    assert keyed.payload == '{"a":1}'
+    assert keyed.attributes == {"none": None, "timestamp": "1704067200000"}
+
+
+def test_topic_is_opened_by_brokers_and_name(spark):
+    source = Mock()
+    source.readStream.format.return_value.options.return_value.load.return_value = _records(spark)
+    deliveries = messages.read_topic(source, "b1:9092,b2:9092", "logs", {"maxOffsetsPerTrigger": "1000"})
+    source.readStream.format.assert_called_once_with("kafka")
+    assert source.readStream.format.return_value.options.call_args.kwargs == {
+        "kafka.bootstrap.servers": "b1:9092,b2:9092", "subscribe": "logs", "includeHeaders": "true",
+        "startingOffsets": "earliest", "maxOffsetsPerTrigger": "1000",
+    }
+    assert deliveries.count() == 2
 
 
 def test_stream_appends_to_a_catalog_table(spark, scratch):

@@ -43,6 +43,11 @@ CASES = {
     "batch_message_minute_traffic": oracles.MESSAGE_MINUTE_COUNT_SQL,
     "status_class_minute_traffic": oracles.STATUS_CLASS_MINUTE_TRAFFIC_SQL,
     "minute_traffic_gaps": oracles.MINUTE_TRAFFIC_GAPS_SQL,
+    "user_sessions": oracles.USER_SESSIONS_SQL,
+    "client_peak_rate": oracles.CLIENT_PEAK_RATE_SQL,
+    "page_traffic": oracles.PAGE_TRAFFIC_SQL,
+    "merge_logs": oracles.MERGED_LOGS_SQL,
+    "user_retention": oracles.USER_RETENTION_SQL,
 }
 
 
