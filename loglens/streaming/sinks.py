@@ -27,6 +27,7 @@ import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from loglens.sources import files
@@ -34,6 +35,8 @@ from loglens.sources.tables import is_path, read_table, replace_table, table_loc
 
 _COMMITS = "_loglens_commits"
 _STAGING = "_loglens_staging"
+_REPLACED = "_loglens_replaced"
+_BUCKET = "_loglens_bucket"
 
 
 def sink_id(spark: SparkSession, checkpoint: str) -> str:
@@ -89,39 +92,88 @@ class IdempotentUpsert:
     """``foreachBatch`` function upserting a batch's rows into a table by key.
 
     Each batch carries the new values of the keys it changed (update output
-    mode); the table is rewritten with those rows replacing the old ones by
-    the staged replace of :func:`loglens.sources.tables.replace_table`.
-    Applying a batch twice gives the same table.
+    mode).  The table's files lie in hash buckets of the key, told by their
+    names, and a batch rewrites only the buckets of its keys; files from
+    elsewhere are sorted into buckets by the first batch.  The new files are
+    complete before the old ones are moved into a hidden folder and they take
+    their place.  A marker records the exchange, so a batch that stops halfway
+    finishes it when replayed, and a batch applied twice gives the same table.
+    Replaced files are deleted only if this run wrote them.
     """
 
-    def __init__(self, path: str, keys: list[str], checkpoint: str):
-        self.path = path.rstrip("/")
+    def __init__(self, path: str, keys: list[str], checkpoint: str, buckets: int = 32):
+        self.path = path
         self.keys = list(keys)
-        self.checkpoint = checkpoint.rstrip("/")
-        self.own = False
+        self.checkpoint = checkpoint
+        self.buckets = buckets
+        self.own: set[str] = set()
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        location = self.path if is_path(self.path) else self.checkpoint + "/upserts"
-        commit = f"{location}.commits/{sink_id(spark, self.checkpoint)}/{batch_id:012d}"
+        root = table_location(spark, self.path).rstrip("/")
+        sink = sink_id(spark, self.checkpoint)
+        commit = f"{root}/{_COMMITS}/{sink}/{batch_id:012d}"
         if files.exists(spark, commit):
             return
-        current = read_table(spark, self.path)
-        # The batch feeds both sides of the merge; keep it so the stream's
-        # aggregation runs once per batch.
-        changed = batch.select(*current.columns).persist()
+        pending = commit + ".pending"
+        staging = None
+        if not files.exists(spark, pending):
+            staging = f"{root}/{_STAGING}/{sink}-{batch_id:012d}-{uuid.uuid4().hex[:8]}"
+            replaced = self._stage(batch, root, staging)
+            files.touch(spark, pending, json.dumps({"staging": staging, "replaced": replaced}))
+        exchange = json.loads(files.read_small(spark, pending))
+        aside = f"{root}/{_REPLACED}/{sink}-{batch_id:012d}"
+        files.mkdirs(spark, aside)
+        for name in exchange["replaced"]:
+            if files.exists(spark, f"{root}/{name}"):
+                files.rename(spark, f"{root}/{name}", f"{aside}/{name}")
+        for folder in files.list_names(spark, exchange["staging"]):
+            if folder.startswith(f"{_BUCKET}="):
+                bucket = self._prefix(int(folder.split("=")[1]))
+                for part in files.list_names(spark, f"{exchange['staging']}/{folder}"):
+                    name = f"{bucket}{sink}-{batch_id:012d}-{part}"
+                    files.rename(spark, f"{exchange['staging']}/{folder}/{part}", f"{root}/{name}")
+                    if staging:
+                        self.own.add(name)
+        files.touch(spark, commit)
+        for name in self.own.intersection(exchange["replaced"]):
+            files.delete_own(spark, f"{aside}/{name}")
+            self.own.remove(name)
+        if staging:
+            files.delete_own(spark, staging)
+        if is_path(self.path):
+            spark.catalog.refreshByPath(root)
+        else:
+            spark.catalog.refreshTable(self.path)
+
+    def _prefix(self, bucket: int) -> str:
+        return f"bucket-{bucket:05d}-of-{self.buckets:05d}-"
+
+    def _stage(self, batch: DataFrame, root: str, staging: str) -> list[str]:
+        """Write the merged buckets of the batch's keys to ``staging``; returns the files they replace."""
+        spark = batch.sparkSession
+        schema = read_table(spark, self.path).schema
+        bucket = F.pmod(F.xxhash64(*self.keys), F.lit(self.buckets)).cast("int")
+        # The batch is read three times; keep it so the stream's aggregation runs once.
+        changed = batch.select(*schema.names).persist()
         try:
-            merged = current.join(changed.select(*self.keys), self.keys, "left_anti").unionByName(changed)
-            replaced = replace_table(merged, self.path)
+            touched = {self._prefix(row[0]) for row in changed.select(bucket).distinct().collect()}
+            if not touched:
+                return []
+            placed = {self._prefix(i) for i in range(self.buckets)}
+            width = len(self._prefix(0))
+            replaced = [
+                name for name in files.list_names(spark, root)
+                if name[0] not in "_." and (name[:width] in touched or name[:width] not in placed)
+            ]
+            merged = changed
+            if replaced:
+                current = spark.read.schema(schema).parquet(*[f"{root}/{name}" for name in replaced])
+                merged = current.join(changed.select(*self.keys), self.keys, "left_anti").unionByName(changed)
+            merged.withColumn(_BUCKET, bucket).repartition(_BUCKET).write.partitionBy(_BUCKET).parquet(staging)
+            return replaced
         finally:
             changed.unpersist()
-        files.touch(spark, commit)
-        # The rows found at the start are kept; later versions were made here.
-        if self.own and is_path(self.path):
-            files.delete_own(spark, replaced)
-        elif self.own:
-            spark.sql(f"DROP TABLE {replaced}")
-        self.own = True
 
 
 def start_foreach(

@@ -16,7 +16,7 @@ from unittest.mock import Mock
 import pytest
 
 from loglens.plans import batch
-from loglens.sources import messages, text
+from loglens.sources import files, messages, text
 from loglens.streaming import jobs, sinks
 from tests.fixtures import GOLDEN
 
@@ -305,6 +305,46 @@ def test_replayed_upsert_batch_changes_nothing(spark, scratch):
     assert got == [("a", 1), ("b", 5), ("c", 1)]
 
 
+def test_an_upsert_rewrites_only_the_buckets_of_its_keys(spark, scratch):
+    table = f"{scratch}/users"
+    # Rows written before the stream started, in files without buckets.
+    spark.range(100).selectExpr("id", "0L as total").write.parquet(table)
+    upsert = sinks.IdempotentUpsert(table, ["id"], f"{scratch}/ck", buckets=8)
+    upsert(spark.range(100, 200).selectExpr("id", "1L as total"), 0)
+    before = {p.name for p in Path(table).glob("bucket-*")}
+    assert len(before) == 8
+    upsert(spark.createDataFrame([(7, 2)], "id long, total long"), 1)
+    after = {p.name for p in Path(table).glob("bucket-*")}
+    assert len(after) == 8 and len(after - before) == 1
+    upsert(spark.createDataFrame([], "id long, total long"), 2)
+    got = {r.id: r.total for r in spark.read.parquet(table).collect()}
+    assert spark.read.parquet(table).count() == 200
+    assert got == {i: 2 if i == 7 else int(i >= 100) for i in range(200)}
+
+
+@pytest.mark.parametrize("renames", range(4))
+def test_an_upsert_stopped_halfway_is_finished_by_its_replay(spark, scratch, monkeypatch, renames):
+    table, ck = f"{scratch}/users", f"{scratch}/ck"
+    spark.range(10).selectExpr("id", "0L as total").coalesce(1).write.parquet(table)
+    batch = spark.createDataFrame([(7, 2), (11, 3)], "id long, total long")
+    move, left = files.rename, [renames]
+
+    def stopping(session, src, dst):
+        if "/users/" in src and not Path(src).name.startswith(".") and "_loglens_commits" not in src:
+            if not left[0]:
+                raise OSError("stopped")
+            left[0] -= 1
+        move(session, src, dst)
+
+    monkeypatch.setattr(files, "rename", stopping)
+    with pytest.raises(OSError, match="stopped"):
+        sinks.IdempotentUpsert(table, ["id"], ck, buckets=4)(batch, 0)
+    monkeypatch.setattr(files, "rename", move)
+    sinks.IdempotentUpsert(table, ["id"], ck, buckets=4)(batch, 0)
+    got = sorted(tuple(r) for r in spark.read.parquet(table).collect())
+    assert got == [(i, 2 if i == 7 else 0) for i in range(10)] + [(11, 3)]
+
+
 def test_late_delivery_monitor_reports_what_the_watermark_drops(spark, scratch):
     feed, table, ck = f"{scratch}/feed", f"{scratch}/late", f"{scratch}/ck"
     for i, times in enumerate(LATE_FILES):
