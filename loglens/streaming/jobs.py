@@ -224,10 +224,13 @@ def run_archive_messages(
 
 
 def run_user_traffic(
-    deliveries: DataFrame, table: str, checkpoint: str, trigger: dict | None = None
+    deliveries: DataFrame, table: str, checkpoint: str, trigger: dict | None = None, buckets: int = sinks.BUCKETS
 ) -> StreamingQuery:
-    """Keep a per-user table of running totals, upserting changed users each micro-batch."""
-    return sinks.upsert_into_table(user_totals_stream(deliveries), table, ["user_id"], checkpoint, trigger)
+    """Keep a per-user table of running totals, upserting changed users each micro-batch.
+
+    A micro-batch rewrites the hash buckets of its users; give a table of many users more ``buckets``.
+    """
+    return sinks.upsert_into_table(user_totals_stream(deliveries), table, ["user_id"], checkpoint, trigger, buckets)
 
 
 def run_archive_and_filter(

@@ -37,6 +37,8 @@ _COMMITS = "_loglens_commits"
 _STAGING = "_loglens_staging"
 _REPLACED = "_loglens_replaced"
 _BUCKET = "_loglens_bucket"
+#: Files that an upserted table is kept in, unless the caller names another number.
+BUCKETS = 8
 
 
 def sink_id(spark: SparkSession, checkpoint: str) -> str:
@@ -98,10 +100,13 @@ class IdempotentUpsert:
     complete before the old ones are moved into a hidden folder and they take
     their place.  A marker records the exchange, so a batch that stops halfway
     finishes it when replayed, and a batch applied twice gives the same table.
-    Replaced files are deleted only if this run wrote them.
+    The files that a batch replaced are deleted only if this run wrote them all.
+
+    Large tables want more ``buckets``, so that one of them is a file of
+    convenient size; every bucket costs a batch that touches it two renames.
     """
 
-    def __init__(self, path: str, keys: list[str], checkpoint: str, buckets: int = 32):
+    def __init__(self, path: str, keys: list[str], checkpoint: str, buckets: int = BUCKETS):
         self.path = path
         self.keys = list(keys)
         self.checkpoint = checkpoint
@@ -124,9 +129,8 @@ class IdempotentUpsert:
         exchange = json.loads(files.read_small(spark, pending))
         aside = f"{root}/{_REPLACED}/{sink}-{batch_id:012d}"
         files.mkdirs(spark, aside)
-        for name in exchange["replaced"]:
-            if files.exists(spark, f"{root}/{name}"):
-                files.rename(spark, f"{root}/{name}", f"{aside}/{name}")
+        for name in sorted(set(exchange["replaced"]).intersection(files.list_names(spark, root))):
+            files.rename(spark, f"{root}/{name}", f"{aside}/{name}")
         for folder in files.list_names(spark, exchange["staging"]):
             if folder.startswith(f"{_BUCKET}="):
                 bucket = self._prefix(int(folder.split("=")[1]))
@@ -136,9 +140,9 @@ class IdempotentUpsert:
                     if staging:
                         self.own.add(name)
         files.touch(spark, commit)
-        for name in self.own.intersection(exchange["replaced"]):
-            files.delete_own(spark, f"{aside}/{name}")
-            self.own.remove(name)
+        if self.own.issuperset(exchange["replaced"]):
+            files.delete_own(spark, aside)
+        self.own.difference_update(exchange["replaced"])
         if staging:
             files.delete_own(spark, staging)
         if is_path(self.path):
@@ -207,11 +211,11 @@ def append_to_table(
 
 
 def upsert_into_table(
-    df: DataFrame, path: str, keys: list[str], checkpoint: str, trigger: dict | None = None
+    df: DataFrame, path: str, keys: list[str], checkpoint: str, trigger: dict | None = None, buckets: int = BUCKETS
 ) -> StreamingQuery:
     """Keep one row per key in the table at ``path``, updated as the stream's groups change."""
     ensure_table(df.sparkSession, path, df.schema)
-    return start_foreach(df, IdempotentUpsert(path, keys, checkpoint), checkpoint, "update", trigger)
+    return start_foreach(df, IdempotentUpsert(path, keys, checkpoint, buckets), checkpoint, "update", trigger)
 
 
 def archive_text(df: DataFrame, folder: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
