@@ -43,7 +43,9 @@ def numbered(rows: DataFrame, keys: Sequence[str], order: Sequence[str], name: s
     """Append a number without gaps from 0 within each key, as the long column ``name``.
 
     Each key is split over ``buckets`` hash buckets of the ``order`` columns, so a key that holds most
-    rows is still numbered by many tasks. Rows equal in all of ``order`` get neighbouring numbers.
+    rows is still numbered by many tasks. Rows equal in all of ``order`` get neighbouring numbers. Keys must be
+    few, such as shards or lengths: a row for each bucket of each key goes to every task, so that the rows
+    themselves are shuffled once.
     """
     split = rows.withColumn("_bucket", F.pmod(F.xxhash64(*order), F.lit(buckets)).cast("int"))
     groups = [*keys, "_bucket"]
@@ -57,7 +59,7 @@ def numbered(rows: DataFrame, keys: Sequence[str], order: Sequence[str], name: s
     same = [F.col(k).eqNullSafe(F.col(f"_k{i}")) for i, k in enumerate(groups)]
     return (
         split.withColumn("_inside", inside)
-        .join(starts, same)
+        .join(F.broadcast(starts), same)
         .withColumn(name, (F.col("_start") + F.col("_inside") - 1).cast("long"))
         .drop("_bucket", "_inside", "_start", *[f"_k{i}" for i in range(len(groups))])
     )
