@@ -1,7 +1,7 @@
 """License notices in texts, found by an exact set-similarity join of text blocks with notice templates.
 
 A block is one line. It matches a template when it contains at least the threshold's share of the template's
-distinct words. Words are ordered by how many blocks of the corpus have them, rarest first; a match must share
+distinct words and the words that tell the notice from similar ones. Words are ordered by how many blocks of the corpus have them, rarest first; a match must share
 one of the template's first words in that order (prefix filter), have enough known words at all (length filter)
 and enough of them left from the first shared one on (positional filter). Only the few pairs that pass are
 compared word by word. All steps are built-in Spark functions.
@@ -34,6 +34,18 @@ TEMPLATES = {
     "bsd": ["redistribution and use in source and binary forms with or without modification are permitted"],
     "all-rights-reserved": ["all rights reserved"],
 }
+#: What a block must also have to match a notice, as a pattern of words between single spaces: the words that tell
+#: it from similar notices of other licenses. Other notices are told apart by their share of words alone.
+MARKS = {
+    "released under the mit license": " mit (\\S+ ){0,2}licen[cs]e ",
+    "licensed under the apache license version 2 0": " apache (\\S+ ){0,3}2 | 2 (\\S+ ){0,3}apache ",
+    "licensed under the gnu general public license version 3": " (version|licen[cs]e|or) 3 ",
+    "redistribute it and or modify it under the terms of the gnu general public license": " general public ",
+    "licensed under cc by nc 4 0": " nc ",
+    "licensed under cc by sa 4 0": " sa ",
+    "creative commons attribution noncommercial license": " non ?commercial ",
+    "creative commons attribution sharealike license": " share ?alike ",
+}
 THRESHOLD = 0.8
 SEPARATORS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 SEPARATORS_IN_LINE = r"[\x00-\x09\x0B-\x2F\x3A-\x60\x7B-\x7F]+"
@@ -83,31 +95,32 @@ def notice_blocks(
 
     ``line`` counts from 0. Repeated documents give repeated matches.
     """
-    notices = [(label, sorted(set(notice.split()))) for label, own in templates.items() for notice in own]
-    known = sorted({word for _, words in notices for word in words})
+    notices = [
+        (label, sorted(set(notice.split())), MARKS.get(notice, "")) for label, own in templates.items() for notice in own]
+    known = sorted({word for _, words, _ in notices for word in words})
     lines = F.split(F.regexp_replace(tables.ascii_lower(F.coalesce(F.col(text), F.lit(""))), SEPARATORS_IN_LINE, " "), "\n")
-    fewest = min(math.ceil(threshold * len(words)) for _, words in notices)
+    fewest = min(math.ceil(threshold * len(words)) for _, words, _ in notices)
     blocks = (
         docs.select(F.col(doc_id).alias("doc_id"), F.posexplode(lines).alias("line", "block"))
-        .select("doc_id", "line", F.array_intersect(F.split("block", " "), F.lit(known)).alias("words"))
+        .select("doc_id", "line", "block", F.array_intersect(F.split("block", " "), F.lit(known)).alias("words"))
         .where(F.size("words") >= fewest)
     )
     # One count for each word of the templates, however large the corpus.
     counts = {r[0]: r[1] for r in blocks.select(F.explode("words").alias("word")).groupBy("word").count().collect()}
     order = {word: i for i, word in enumerate(sorted(known, key=lambda w: (counts.get(w, 0), w)))}
     rows = []
-    for number, (label, words) in enumerate(notices):
+    for label, words, mark in notices:
         places = sorted(order[w] for w in words)
         needed = math.ceil(threshold * len(places))
-        rows += [(number, label, places, needed, i, place) for i, place in enumerate(places[:len(places) - needed + 1])]
+        rows += [(label, mark, places, needed, i, place) for i, place in enumerate(places[:len(places) - needed + 1])]
     prefixes = docs.sparkSession.createDataFrame(
-        rows, "notice int, label string, places array<int>, needed int, notice_at int, place int")
+        rows, "label string, mark string, places array<int>, needed int, notice_at int, place int")
     ranks = F.create_map(*[F.lit(x) for pair in order.items() for x in pair])
     first_words = [w for w in known if order[w] in {r[-1] for r in rows}]
     ranked = (
         blocks.where(F.arrays_overlap("words", F.lit(first_words)))
-        .select("doc_id", "line", F.array_sort(F.transform("words", lambda w: ranks[w])).alias("own"))
-        .select("doc_id", "line", "own", F.posexplode("own").alias("own_at", "place"))
+        .select("doc_id", "line", "block", F.array_sort(F.transform("words", lambda w: ranks[w])).alias("own"))
+        .select("doc_id", "line", "block", "own", F.posexplode("own").alias("own_at", "place"))
     )
     # The templates are a fixed list, so they can go to every task. Of the words that a pair shares, the first
     # one stands for it, so each pair comes out once.
@@ -115,7 +128,8 @@ def notice_blocks(
         (F.size("own") >= F.col("needed"))
         & (F.least(F.size("own") - F.col("own_at"), F.size("places") - F.col("notice_at")) >= F.col("needed")))
     shared = F.array_intersect("own", "places")
-    return pairs.where((F.size(shared) >= F.col("needed")) & (F.array_min(shared) == F.col("place"))).select(
+    marked = F.regexp_like(F.concat(F.lit(" "), "block", F.lit(" ")), F.col("mark"))
+    return pairs.where((F.size(shared) >= F.col("needed")) & (F.array_min(shared) == F.col("place")) & marked).select(
         "doc_id", "line", "label", (F.size(shared) / F.size("places")).alias("share"))
 
 

@@ -32,7 +32,8 @@ def plain(text):
             for notice in notices:
                 sought = set(notice.split())
                 both = sought & set(WORD.findall(line))
-                if len(both) >= math.ceil(scan.THRESHOLD * len(sought)):
+                marked = re.search(scan.MARKS.get(notice, ""), f" {' '.join(WORD.findall(line))} ")
+                if marked and len(both) >= math.ceil(scan.THRESHOLD * len(sought)):
                     noticed.add(label)
                     share = max(share, len(both) / len(sought))
     ends = (min(places), max(places)) if places else (None, None)
@@ -52,3 +53,29 @@ def test_null_ids_repeated_rows_and_empty_tables(spark):
     found = sorted((r.doc_id or 0, r.labels) for r in scan.license_labels(docs).collect())
     assert found == [(0, "all-rights-reserved"), (1, "cc-by-nc"), (1, "cc-by-nc")]
     assert scan.license_labels(docs.limit(0)).count() == 0
+
+
+#: Notices made up for the test, with the only labels they may get.
+NOTICES = {
+    "Licensed under CC BY-NC 4.0": "cc-by-nc",
+    "Licensed under CC BY-SA 4.0": "cc-by-sa",
+    "Licensed under CC BY 4.0": "",
+    "Creative Commons Attribution-NonCommercial License": "cc-by-nc",
+    "Creative Commons Attribution Non-Commercial License": "cc-by-nc",
+    "Creative Commons Attribution-ShareAlike License": "cc-by-sa",
+    "Creative Commons Attribution License": "",
+    "Licensed under the GNU General Public License version 3": "gpl-3",
+    "Licensed under the GNU General Public License version 2": "",
+    "Licensed under the GNU GPL License, version 2.0": "",
+    "Licensed under the Apache License, Version 2.0": "apache-2",
+    "Licensed under the Apache License 2.0": "apache-2",
+    "Released under the MIT License": "mit",
+    "Released under the BSD License": "",
+}
+
+
+def test_similar_notices_are_told_apart(spark):
+    notices = NOTICES | {notice: label for label, own in scan.TEMPLATES.items() for notice in own}
+    docs = spark.createDataFrame(list(enumerate(notices)), "doc_id long, text string")
+    found = {r.doc_id: r.labels for r in scan.license_labels(docs).collect()}
+    assert {notice: found[i] for i, notice in enumerate(notices)} == notices
