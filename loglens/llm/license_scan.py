@@ -1,10 +1,11 @@
 """License notices in texts, found by an exact set-similarity join of text blocks with notice templates.
 
-A block is one line. It matches a template when it contains at least the threshold's share of the template's
-distinct words and the words that tell the notice from similar ones. Words are ordered by how many blocks of the corpus have them, rarest first; a match must share
-one of the template's first words in that order (prefix filter), have enough known words at all (length filter)
-and enough of them left from the first shared one on (positional filter). Only the few pairs that pass are
-compared word by word. All steps are built-in Spark functions.
+A notice is found where a short run of words, wherever its lines end, has at least the threshold's share of a
+template's distinct words and the words that tell the notice from similar ones. Texts are cut into overlapping
+blocks, so that each such run lies within one. Words are ordered by how many blocks of the corpus have them, rarest
+first; a block must share one of the template's first words in that order (prefix filter), have enough known words
+at all (length filter) and enough of them left from the first shared one on (positional filter). Only the few pairs
+that pass are compared run by run. All steps are built-in Spark functions.
 """
 
 from __future__ import annotations
@@ -34,7 +35,7 @@ TEMPLATES = {
     "bsd": ["redistribution and use in source and binary forms with or without modification are permitted"],
     "all-rights-reserved": ["all rights reserved"],
 }
-#: What a block must also have to match a notice, as a pattern of words between single spaces: the words that tell
+#: What a run of words must also have to match a notice, as a pattern of words between single spaces: the words that tell
 #: it from similar notices of other licenses. Other notices are told apart by their share of words alone.
 MARKS = {
     "released under the mit license": " mit (\\S+ ){0,2}licen[cs]e ",
@@ -48,7 +49,18 @@ MARKS = {
 }
 THRESHOLD = 0.8
 SEPARATORS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
-SEPARATORS_IN_LINE = r"[\x00-\x09\x0B-\x2F\x3A-\x60\x7B-\x7F]+"
+#: Blocks begin so many words apart.
+STEP = 192
+
+
+def span(notice: str) -> int:
+    """The number of consecutive words within which a notice's words must stand; leaves room for inserted words."""
+    return 2 * len(notice.split()) + 4
+
+
+def _words(text: str) -> Column:
+    """The words of a text, lower-cased, with single spaces between them."""
+    return F.trim(F.regexp_replace(tables.ascii_lower(F.coalesce(F.col(text), F.lit(""))), SEPARATORS, " "))
 
 
 def _spaces(text: Column) -> Column:
@@ -72,8 +84,7 @@ def phrase_places(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -
 
     Words are lower-cased (A-Z) runs of letters, digits and characters beyond ASCII. Null is empty.
     """
-    words = F.trim(F.regexp_replace(tables.ascii_lower(F.coalesce(F.col(text), F.lit(""))), SEPARATORS, " "))
-    rows = docs.select(F.col(doc_id).alias("doc_id"), F.concat(F.lit(" "), words, F.lit(" ")).alias("line"))
+    rows = docs.select(F.col(doc_id).alias("doc_id"), F.concat(F.lit(" "), _words(text), F.lit(" ")).alias("line"))
     found = rows.select("doc_id", F.when(F.col("line") == "  ", 0).otherwise(_spaces(F.col("line")) - 1).cast("long")
                         .alias("n_words"), *[_phrase_places(F.col("line"), p).alias(f"p{i}") for i, p in enumerate(PHRASES)])
     places = [F.col(f"p{i}") for i in range(len(PHRASES))]
@@ -91,36 +102,45 @@ def notice_blocks(
     docs: DataFrame, templates: dict[str, list[str]] = TEMPLATES, threshold: float = THRESHOLD,
     doc_id: str = "doc_id", text: str = "text",
 ) -> DataFrame:
-    """Every line that matches a template: ``doc_id, line, label, share`` (of the template's words it has).
+    """Every block with a run of words that matches a template: ``doc_id, block, label, share``.
 
-    ``line`` counts from 0. Repeated documents give repeated matches.
+    ``share`` is the largest share of the template's words in one run. A run belongs to the block in which it begins;
+    ``block`` counts from 0. Repeated documents give repeated matches.
     """
     notices = [
-        (label, sorted(set(notice.split())), MARKS.get(notice, "")) for label, own in templates.items() for notice in own]
-    known = sorted({word for _, words, _ in notices for word in words})
-    lines = F.split(F.regexp_replace(tables.ascii_lower(F.coalesce(F.col(text), F.lit(""))), SEPARATORS_IN_LINE, " "), "\n")
-    fewest = min(math.ceil(threshold * len(words)) for _, words, _ in notices)
+        (label, sorted(set(notice.split())), MARKS.get(notice, ""), span(notice))
+        for label, own in templates.items() for notice in own]
+    known = sorted({word for _, words, _, _ in notices for word in words})
+    length = STEP + max(within for *_, within in notices)
+    starts = F.sequence(F.lit(1), F.size("words"), F.lit(STEP))
+    fewest = min(math.ceil(threshold * len(words)) for _, words, _, _ in notices)
     blocks = (
-        docs.select(F.col(doc_id).alias("doc_id"), F.posexplode(lines).alias("line", "block"))
-        .select("doc_id", "line", "block", F.array_intersect(F.split("block", " "), F.lit(known)).alias("words"))
+        docs.select(F.col(doc_id).alias("doc_id"), F.split(_words(text), " ").alias("words"))
+        .select("doc_id", F.posexplode(F.transform(starts, lambda at: F.slice("words", at, length))).alias("block", "run"))
+        .select("doc_id", "block", "run", F.array_intersect("run", F.lit(known)).alias("words"))
         .where(F.size("words") >= fewest)
     )
     # One count for each word of the templates, however large the corpus.
     counts = {r[0]: r[1] for r in blocks.select(F.explode("words").alias("word")).groupBy("word").count().collect()}
     order = {word: i for i, word in enumerate(sorted(known, key=lambda w: (counts.get(w, 0), w)))}
     rows = []
-    for label, words, mark in notices:
+    for label, words, mark, within in notices:
         places = sorted(order[w] for w in words)
         needed = math.ceil(threshold * len(places))
-        rows += [(label, mark, places, needed, i, place) for i, place in enumerate(places[:len(places) - needed + 1])]
+        rows += [
+            (label, words, mark, within, places, needed, i, place)
+            for i, place in enumerate(places[:len(places) - needed + 1])]
     prefixes = docs.sparkSession.createDataFrame(
-        rows, "label string, mark string, places array<int>, needed int, notice_at int, place int")
+        rows, "label string, notice array<string>, mark string, within int, places array<int>, needed int, "
+              "notice_at int, place int")
     ranks = F.create_map(*[F.lit(x) for pair in order.items() for x in pair])
-    first_words = [w for w in known if order[w] in {r[-1] for r in rows}]
+    first_places = sorted({r[-1] for r in rows})
+    first_words = [w for w in known if order[w] in first_places]
     ranked = (
         blocks.where(F.arrays_overlap("words", F.lit(first_words)))
-        .select("doc_id", "line", "block", F.array_sort(F.transform("words", lambda w: ranks[w])).alias("own"))
-        .select("doc_id", "line", "block", "own", F.posexplode("own").alias("own_at", "place"))
+        .select("doc_id", "block", "run", F.array_sort(F.transform("words", lambda w: ranks[w])).alias("own"))
+        .select("doc_id", "block", "run", "own", F.explode(F.array_intersect("own", F.lit(first_places))).alias("place"))
+        .withColumn("own_at", F.array_position("own", F.col("place")) - 1)
     )
     # The templates are a fixed list, so they can go to every task. Of the words that a pair shares, the first
     # one stands for it, so each pair comes out once.
@@ -128,16 +148,24 @@ def notice_blocks(
         (F.size("own") >= F.col("needed"))
         & (F.least(F.size("own") - F.col("own_at"), F.size("places") - F.col("notice_at")) >= F.col("needed")))
     shared = F.array_intersect("own", "places")
-    marked = F.regexp_like(F.concat(F.lit(" "), "block", F.lit(" ")), F.col("mark"))
-    return pairs.where((F.size(shared) >= F.col("needed")) & (F.array_min(shared) == F.col("place")) & marked).select(
-        "doc_id", "line", "label", (F.size(shared) / F.size("places")).alias("share"))
+    pairs = pairs.where((F.size(shared) >= F.col("needed")) & (F.array_min(shared) == F.col("place")))
+
+    def matched(word: Column, at: Column) -> Column:
+        """How many of the notice's words stand in the run that begins at ``word``, if it matches."""
+        run = F.slice("run", at + 1, F.col("within"))
+        found = F.size(F.array_intersect(run, F.col("notice")))
+        marked = F.regexp_like(F.concat(F.lit(" "), F.array_join(run, " "), F.lit(" ")), F.col("mark"))
+        return F.when(F.array_contains("notice", word), F.when(found >= F.col("needed"), F.when(marked, found)))
+
+    best = F.array_max(F.transform(F.slice("run", 1, STEP), matched))
+    return pairs.select("doc_id", "block", "label", (best / F.size("notice")).alias("share")).where("share is not null")
 
 
 def license_labels(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """One row per document: its phrases and the labels of phrases and notices.
 
     Columns: ``doc_id, n_words, n_base, first_word, last_word, base_labels, labels, score``. The score is 1 for a
-    phrase, else the best share of a notice's words in one line, else 0. Null and empty texts have no words and
+    phrase, else the best share of a notice's words in one run, else 0. Null and empty texts have no words and
     no labels. Rows under one id share the labels of all their notices; rows without an id do, too. An empty
     table gives no rows, and further columns of ``docs`` are not read.
     """

@@ -27,13 +27,15 @@ def plain(text):
         at = [i for i in range(len(words)) if words[i:i + len(own)] == own]
         places += at
         base |= {label} if at else set()
-    for line in lowered(text).split("\n"):
-        for label, notices in scan.TEMPLATES.items():
-            for notice in notices:
-                sought = set(notice.split())
-                both = sought & set(WORD.findall(line))
-                marked = re.search(scan.MARKS.get(notice, ""), f" {' '.join(WORD.findall(line))} ")
-                if marked and len(both) >= math.ceil(scan.THRESHOLD * len(sought)):
+    for label, notices in scan.TEMPLATES.items():
+        for notice in notices:
+            sought = set(notice.split())
+            for i in range(len(words)):
+                run = words[i:i + scan.span(notice)]
+                both = sought & set(run) if words[i] in sought else ()
+                marked = len(both) >= math.ceil(scan.THRESHOLD * len(sought)) and re.search(
+                    scan.MARKS.get(notice, ""), f" {' '.join(run)} ")
+                if marked:
                     noticed.add(label)
                     share = max(share, len(both) / len(sought))
     ends = (min(places), max(places)) if places else (None, None)
@@ -79,3 +81,26 @@ def test_similar_notices_are_told_apart(spark):
     docs = spark.createDataFrame(list(enumerate(notices)), "doc_id long, text string")
     found = {r.doc_id: r.labels for r in scan.license_labels(docs).collect()}
     assert {notice: found[i] for i, notice in enumerate(notices)} == notices
+
+
+#: The usual first sentences of two licenses and a file header made up for the test, wrapped as in source files.
+WRAPPED = {
+    "mit": """
+# Permission is hereby granted, free of charge, to any person obtaining a copy
+# of this software and associated documentation files (the "Software"), to deal
+# in the Software without restriction, including without limitation the rights""",
+    "bsd": """
+ * Redistribution and use in source and binary forms, with or without
+ * modification, are permitted provided that the following conditions are met:""",
+    "gpl-3": """
+// Licensed under the GNU General
+// Public License, version 3.""",
+}
+
+
+def test_wrapped_notices_are_found_anywhere_in_a_text(spark):
+    texts = [("word " * before + notice + "\n" + "word " * 300, label)
+             for label, notice in WRAPPED.items() for before in (0, 100, scan.STEP - 10, scan.STEP - 1, 5 * scan.STEP - 20)]
+    docs = spark.createDataFrame([(i, t) for i, (t, _) in enumerate(texts)], "doc_id long, text string")
+    found = {r.doc_id: r.labels for r in scan.license_labels(docs).collect()}
+    assert found == {i: label for i, (_, label) in enumerate(texts)}
