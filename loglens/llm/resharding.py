@@ -98,7 +98,8 @@ def reshard(
     separate documents. No documents give no rows.
     """
     size = F.coalesce(F.octet_length(docs[text]), F.lit(0)).cast("long") + 8
-    bucket = F.pmod(F.xxhash64(docs[doc_id]), F.lit(BUCKETS)).cast("int")
+    # Old shards are often cut by a hash of the id alone, which would leave each of them only a few of the buckets.
+    bucket = F.pmod(F.xxhash64(docs[doc_id], F.lit("bucket")), F.lit(BUCKETS)).cast("int")
     sized = docs.withColumns({"size": size, "_bucket": bucket})
     total = sized.agg(F.sum("size")).first()[0] or 0
     large = F.when(F.col("size") > max(1, int(total / shards * LARGE)), F.xxhash64(docs[doc_id]))

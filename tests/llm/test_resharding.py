@@ -61,3 +61,10 @@ def test_documents_of_untouched_shards_are_returned(spark, scratch):
         docs.write.parquet(f"{scratch}/{name}/documents.parquet")
         found = resharding.document_shards(spark, f"{scratch}/{name}").collect()
         assert sorted(r.doc_id for r in found) == sorted(r.id for r in ids.collect())
+
+
+def test_many_small_documents_are_spread_evenly(spark, scratch):
+    docs = spark.range(60_000).select(F.col("id").alias("doc_id"), F.lit("some text").alias("text"))
+    docs.write.parquet(f"{scratch}/documents.parquet")
+    sizes = [r[1] for r in resharding.document_shards(spark, scratch).groupBy("shard").agg(F.sum("size")).collect()]
+    assert len(sizes) == 24 and max(sizes) - min(sizes) < 0.02 * sum(sizes) / 24
