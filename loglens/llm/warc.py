@@ -6,6 +6,7 @@ holds a valid record, goes on from there, and reports the bytes in between as a
 
 from __future__ import annotations
 
+import base64
 import hashlib
 import posixpath
 import re
@@ -60,6 +61,17 @@ def record(kind: str, record_id: str, url: str | None, payload: bytes, refers_to
     return b"WARC/1.1\r\n" + lines.encode("utf-8", "replace") + b"\r\n" + block + b"\r\n\r\n"
 
 
+def sha1_digest(value: str) -> bytes | None:
+    """The bytes of a SHA-1 digest header in hex or base32; none for other kinds, empty if it is garbled."""
+    kind, _, digits = value.partition(":")
+    if kind.lower() != "sha1" or len(digits) not in (32, 40):
+        return None
+    try:
+        return bytes.fromhex(digits) if len(digits) == 40 else base64.b32decode(digits.upper())
+    except ValueError:
+        return b""
+
+
 def parse(data: bytes, at: int) -> tuple[dict[str, str], bytes, int] | str:
     """The headers, block and end of the record at ``at``, or why there is no valid one."""
     if not data.startswith(VERSION, at):
@@ -76,8 +88,8 @@ def parse(data: bytes, at: int) -> tuple[dict[str, str], bytes, int] | str:
     if data[end:end + 4] != b"\r\n\r\n":
         return "wrong content length"
     block = data[head + 4:end]
-    kind, _, digest = headers.get("warc-block-digest", "").partition(":")
-    if kind == "sha1" and len(digest) == 40 and hashlib.sha1(block).hexdigest() != digest.lower():
+    digest = sha1_digest(headers.get("warc-block-digest", ""))
+    if digest is not None and hashlib.sha1(block).digest() != digest:
         return "wrong block digest"
     return headers, block, end + 4
 
