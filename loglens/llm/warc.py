@@ -1,7 +1,7 @@
 """WARC archives: write web pages as records, and read archives back even where they are damaged.
 
 The reader checks every record. After a failed check it looks for the next compressed member or version line that
-holds a valid record, goes on from there, and reports the bytes in between as a gap.
+holds a valid record, also inside a member, goes on from there, and reports the bytes in between as a gap.
 """
 
 from __future__ import annotations
@@ -24,6 +24,7 @@ from loglens.llm import tables
 from loglens.workspace import run_folder
 
 MEMBER, VERSION = b"\x1f\x8b\x08", b"WARC/1."
+DAMAGED = "damaged member"
 SAME_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 #: A new file is begun once one has so many bytes.
 FILE_BYTES = 16 << 20
@@ -34,7 +35,10 @@ DATE = "2025-01-01T00:00:00Z"
 
 @dataclass
 class Found:
-    """A record (with headers) or a gap (with the reason) at a byte range of a file."""
+    """A record (with headers) or a gap (with the reason) at a byte range of a file.
+
+    What lies inside a compressed member has the range of the member; a gap after a damaged one begins where it does.
+    """
 
     offset: int
     length: int
@@ -94,55 +98,84 @@ def parse(data: bytes, at: int) -> tuple[dict[str, str], bytes, int] | str:
     return headers, block, end + 4
 
 
-def _member(data: bytes, at: int) -> tuple[bytes, int] | str:
-    """The content and end of the compressed member at ``at``, or why it can't be read."""
+def _member(data: bytes, at: int) -> tuple[bytes, int, str | None]:
+    """The content of the compressed member at ``at`` as far as it can be read, its end, and why it ends early."""
     reader, parts = zlib.decompressobj(31), []
     while at < len(data):
-        part = data[at:at + 65536]
+        part, before = data[at:at + 65536], reader.copy()
         try:
             parts.append(reader.decompress(part))
         except zlib.error:
-            return "damaged member"
+            # Once more in single bytes, which gives all content before the damage.
+            for i in range(len(part)):
+                try:
+                    parts.append(before.decompress(part[i:i + 1]))
+                except zlib.error:
+                    return b"".join(parts), at + i, DAMAGED
         at += len(part)
         if reader.eof:
-            return b"".join(parts), at - len(reader.unused_data)
-    return "member cut off"
+            return b"".join(parts), at - len(reader.unused_data), None
+    return b"".join(parts), at, "member cut off"
+
+
+def _records(content: bytes, at: int, end: int, damaged: bool) -> Iterator[Found]:
+    """The valid records in a member's content and the gaps between them.
+
+    Damage may have changed content before it was noticed, so a damaged member's records need a block digest.
+    """
+    inner, reason = 0, None
+    while inner < len(content):
+        read = parse(content, inner)
+        if damaged and not isinstance(read, str) and not sha1_digest(read[0].get("warc-block-digest", "")):
+            read = "no block digest in a damaged member"
+        if isinstance(read, str):
+            reason = reason or read
+            after = content.find(VERSION, inner + 1)
+            inner = len(content) if after < 0 else after
+            continue
+        if reason:
+            yield Found(at, end - at, gap=reason)
+            reason = None
+        yield Found(at, end - at, read[0], read[1])
+        inner = read[2]
+    if reason:
+        yield Found(at, end - at, gap=reason)
 
 
 def salvage(data: bytes) -> Iterator[Found]:
     """All valid records of an archive, compressed or not, and the gaps between them, in order."""
     at, lost, reason = 0, None, ""
+    # Up to where the last damaged member was read, and the headers of its records: they may turn up again there.
+    read_to, known = 0, []
     while at < len(data):
-        found: list[Found] = []
         if data.startswith(MEMBER, at):
-            member = _member(data, at)
-            problem, end = (member, at) if isinstance(member, str) else (None, member[1])
-            inner, content = 0, b"" if problem else member[0]
-            while problem is None and inner < len(content):
-                read = parse(content, inner)
-                if isinstance(read, str):
-                    problem = read
-                else:
-                    found.append(Found(at, end - at, read[0], read[1]))
-                    inner = read[2]
+            content, end, problem = _member(data, at)
+            found = list(_records(content, at, end, problem == DAMAGED))
+            whole = problem is None
+            if found and found[-1].gap:
+                problem = problem or found[-1].gap
+                found.pop()
         else:
             read = parse(data, at)
-            problem, end = (read, at) if isinstance(read, str) else (None, read[2])
-            if problem is None:
-                found.append(Found(at, end - at, read[0], read[1]))
+            whole = not isinstance(read, str)
+            problem, end = (None, read[2]) if whole else (read, at)
+            found = [Found(at, end - at, read[0], read[1])] if whole else []
+        if at < read_to:
+            found = [f for f in found if f.gap or f.headers not in known]
         if lost is not None and found:
             yield Found(lost, at - lost, gap=reason)
             lost = None
         yield from found
-        if problem is None:
-            at = end
-            continue
-        if found:  # a member that goes bad after valid records
+        if whole and problem and found:  # a member that goes bad after valid records
             yield Found(at, end - at, gap=problem)
+        elif problem and lost is None:
+            lost, reason = at, problem
+        if whole:
             at = end
             continue
-        if lost is None:
-            lost, reason = at, problem
+        if found:
+            known = (known if at < read_to else []) + [f.headers for f in found]
+            read_to = max(read_to, end)
         at = min((p for p in (data.find(MEMBER, at + 1), data.find(VERSION, at + 1)) if p > 0), default=len(data))
     if lost is not None:
         yield Found(lost, len(data) - lost, gap=reason)
