@@ -139,12 +139,14 @@ KINDS = [pa.string(), _RANGE("first", "end"), pa.list_(pa.string()), pa.int64(),
 def drop_contaminated(docs: DataFrame, items: DataFrame, text: str = "text", window: int = WINDOW) -> DataFrame:
     """The documents without any passage of ``items``, with all their columns; matching as in :func:`contamination`."""
     at = docs.columns.index(text)
-    for build in _passes(items, "item_id", "text", window):
+    for number, build in enumerate(_passes(items, "item_id", "text", window)):
         def clean(batches: Iterator[pa.RecordBatch], build=build) -> Iterator[pa.RecordBatch]:
             passages = build()
             for batch in batches:
                 yield batch.filter(pa.array([not scan(t.as_py(), passages)[1] for t in batch.column(at)], pa.bool_()))
 
+        if number:
+            docs = tables.stored(docs, "cleaned")  # one automaton at a time in a task
         docs = docs.mapInArrow(clean, docs.schema)
     return docs
 

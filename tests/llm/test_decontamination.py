@@ -43,7 +43,7 @@ def test_matches_a_plain_search_and_maps_to_the_original_text(spark):
     assert {r.doc_id for r in clean.collect()} == {i for i, r in found.items() if not r.n_hit}
 
 
-def test_a_large_benchmark_is_scanned_for_in_parts(spark, monkeypatch):
+def test_a_large_benchmark_is_scanned_for_in_parts(spark, monkeypatch, capsys):
     items = [(i, " ".join(f"w{i}x{j}" for j in range(12))) for i in range(30)] + [(None, "no id here")]
     docs = spark.createDataFrame(
         [(1, f"a {items[3][1]} b {items[17][1]}"), (2, "clean"), (2, "clean"), (3, "no id here")], "doc_id long, text string")
@@ -52,7 +52,11 @@ def test_a_large_benchmark_is_scanned_for_in_parts(spark, monkeypatch):
     monkeypatch.setattr(decontamination, "PASS_BYTES", 700)
     assert sorted(decontamination.contamination(docs, bench).collect()) == sorted(whole)
     assert {(r.doc_id, r.n_hit, len(r.item_ids)) for r in whole} == {(1, 24, 2), (2, 0, 0), (3, 3, 0)}
-    assert decontamination.drop_contaminated(docs, bench).count() == 2
+    clean = decontamination.drop_contaminated(docs, bench)
+    assert clean.count() == 2
+    capsys.readouterr()
+    clean.explain()
+    assert capsys.readouterr().out.count("MapInArrow") == 1  # so a task holds one automaton
 
 
 def test_empty_tables(spark):
