@@ -170,7 +170,9 @@ def near_duplicates(
             sets = [shingles(t.as_py(), size).tobytes() for t in batch.column(1)]
             yield pa.record_batch([batch.column(0), pa.array(sets, pa.binary()), batch.column(2)], ["doc_id", "found", "block"])
 
-    texts = docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text")).join(blocks, "doc_id")
+    # The list of ids grows with the corpus, so it is never sent to all tasks, however small it seems.
+    texts = docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text"))
+    texts = texts.hint("merge").join(blocks, "doc_id")
     sets = texts.mapInArrow(read, "doc_id long, found binary, block long")
     filled = tables.stored(
         sets.groupBy("block").agg(F.collect_set(F.struct("doc_id", "found")).alias("sets")), "filled-blocks")
