@@ -12,9 +12,9 @@ from pyspark.sql import functions as F
 
 # The one fixed-width form: YYYY-MM-DDTHH:MM:SS.ffffffZ (27 characters).
 FIXED_WIDTH_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}\.[0-9]{6}Z$"
-# A full date and a time to the minute or finer, then nothing, Z, or an offset such as +09:00, -0530 or +09.
+# A full date, a time to the minute, second or part of a second, then nothing, Z, or an offset (+09:00, -0530, +09).
 _ISO = (
-    r"^([0-9]{4}-[0-9]{2}-[0-9]{2})[Tt ]([0-9]{2}:[0-9]{2})(:[0-9]{2})?(\.[0-9]+)?"
+    r"^([0-9]{4}-[0-9]{2}-[0-9]{2})[Tt ]([0-9]{2}:[0-9]{2})(:[0-9]{2}(?:\.[0-9]+)?)?"
     r"(?:[zZ]|([+-][0-9]{2})(?::?([0-9]{2}))?)?$"
 )
 
@@ -47,7 +47,7 @@ def iso_instant_millis(ts: Column) -> Column:
         return F.when(found == "", F.lit(absent)).otherwise(found)
 
     rewritten = F.concat(
-        part(1, ""), F.lit("T"), part(2, ""), part(3, ":00"), part(4, ""), part(5, "+00"), F.lit(":"), part(6, "00")
+        part(1, ""), F.lit("T"), part(2, ""), part(3, ":00"), part(4, "+00"), F.lit(":"), part(5, "00")
     )
     plain = F.when(is_fixed_width(trimmed), trimmed).when(trimmed.rlike(_ISO), rewritten)
     instant = plain.try_cast("timestamp")

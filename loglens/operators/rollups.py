@@ -91,7 +91,7 @@ FROM (
 # One-minute tumbling count in Spark SQL over a relation with an event_ts column.
 TUMBLING_COUNT_SQL = """
 SELECT COUNT(*) AS pageviews, window.start AS minute
-FROM (SELECT * FROM {src})
+FROM {src}
 GROUP BY window(event_ts, '1 minute')
 """
 

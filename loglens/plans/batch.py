@@ -173,9 +173,9 @@ def user_agent_traffic(lines: DataFrame) -> DataFrame:
 
 
 def status_class(code: Column) -> Column:
-    """The class of an HTTP status code as text: ``1xx`` to ``5xx``, else ``other``."""
+    """The class of an HTTP status code as text: ``2xx`` to ``5xx``, else ``other``."""
     hundreds = F.floor(code / 100)
-    return F.when(hundreds.between(1, 5), F.concat(hundreds.cast("string"), F.lit("xx"))).otherwise(F.lit("other"))
+    return F.when(hundreds.between(2, 5), F.concat(hundreds.cast("string"), F.lit("xx"))).otherwise(F.lit("other"))
 
 
 def status_class_minute_traffic(lines: DataFrame) -> DataFrame:

@@ -237,7 +237,7 @@ FROM (""" + HISTORY_WITH_EVENT_TIME_SQL + ")"
 # Page views and bytes per minute and status class of the lines.
 STATUS_CLASS_MINUTE_TRAFFIC_SQL = """
 SELECT date_trunc('minute', second_ts) AS minute,
-       CASE WHEN http_response // 100 BETWEEN 1 AND 5 THEN CAST(http_response // 100 AS VARCHAR) || 'xx'
+       CASE WHEN http_response // 100 BETWEEN 2 AND 5 THEN CAST(http_response // 100 AS VARCHAR) || 'xx'
             ELSE 'other' END AS status_class,
        COUNT(*) AS page_views, CAST(SUM(num_bytes) AS BIGINT) AS total_bytes
 FROM (""" + _TIMED + """)

@@ -38,10 +38,6 @@ def delete_own(spark: SparkSession, path: str) -> None:
     _fs(spark, path).delete(_path(spark, path), True)
 
 
-def mkdirs(spark: SparkSession, path: str) -> None:
-    _fs(spark, path).mkdirs(_path(spark, path))
-
-
 def touch(spark: SparkSession, path: str, text: str = "") -> None:
     """Create a small marker file holding ``text``; it appears complete or not at all.
 

@@ -14,12 +14,16 @@ each window is appended once, when the watermark passes its end.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Iterator
+
+import pandas as pd
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from loglens.functions.event_time import window_start
 from loglens.operators import parse, rollups, windows
+from loglens.operators.visitors import ANONYMOUS
 from loglens.plans.batch import status_class
 from loglens.schemas import SQL_LOG_FIELDS
 from loglens.sources import files
@@ -136,9 +140,8 @@ def status_class_minute_stream(deliveries: DataFrame, delay_seconds: int = 0) ->
     timed = timed_stream(deliveries, fields=("http_response",), keep=()).withWatermark(
         "event_ts", _delay(delay_seconds)
     )
-    status = status_class(F.col("http_response"))
-    known = F.when(status != "1xx", status).otherwise("other").alias("status_class")
-    grouped = timed.groupBy(windows.tumbling_window(F.col("event_ts"), 60).alias("window"), known).agg(
+    status = status_class(F.col("http_response")).alias("status_class")
+    grouped = timed.groupBy(windows.tumbling_window(F.col("event_ts"), 60).alias("window"), status).agg(
         F.count(F.lit(1)).alias("pageviews")
     )
     return grouped.select(F.col("window.start").alias("minute"), "status_class", "pageviews")
@@ -163,19 +166,41 @@ def attribute_clock_stream(deliveries: DataFrame, delay_seconds: int = 0) -> Dat
     return grouped.select(F.col("attr_window.start").alias("attr_minute"), "minute", "pageviews")
 
 
+def _with_received(deliveries: DataFrame) -> DataFrame:
+    """Append ``received``, the time of receipt in microseconds; a delivery without one comes last."""
+    return deliveries.withColumn("received", F.coalesce(F.unix_micros("receive_time"), F.lit(2**63 - 1)))
+
+
+def first_received(rows: DataFrame, keys: list[str]) -> DataFrame:
+    """The row that was ``received`` first for each value of ``keys``, over the whole stream.
+
+    ``dropDuplicates`` takes whichever row a micro-batch offers first, so each batch is first brought down to
+    its earliest row per key. The state holds every key seen, one row each: give a long-running stream a
+    state store that keeps large state on disk (RocksDB).
+    """
+    def earliest(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        kept, waiting = [], 0
+        for part in parts:
+            kept.append(part)
+            waiting += len(part)
+            if waiting > len(kept[0]):  # at least doubled since it was last reduced
+                kept, waiting = [pd.concat(kept).sort_values("received", kind="stable").drop_duplicates(keys)], 0
+        if kept:
+            yield pd.concat(kept).sort_values("received", kind="stable").drop_duplicates(keys)
+
+    return rows.repartition(*keys).mapInPandas(earliest, rows.schema).dropDuplicates(keys)
+
+
 def dedup_minute_counts_stream(deliveries: DataFrame, delay_seconds: int = 0) -> DataFrame:
     """pageviews per closed minute counting only the first delivery of each message_id.
 
-    ``dropDuplicates`` on ``message_id`` keeps the first delivery of every id
-    and drops every later one, whatever its payload or minute.  The watermark is
-    set after it, so it neither evicts ids nor drops late first deliveries,
-    which the windowed count then treats like any other row.  Its
-    state holds every id seen, one row each: give a long-running stream a
-    state store that keeps large state on disk (RocksDB).  Within a
-    micro-batch, "first" follows the order of each source partition.
+    Every later delivery is dropped, whatever its payload or minute.  The watermark is set after that, so it
+    neither evicts ids nor drops late first deliveries, which the windowed count treats like any other row.
     """
-    timed = timed_stream(deliveries, fields=(), keep=("message_id",))
-    first = timed.dropDuplicates(["message_id"]).withWatermark("event_ts", _delay(delay_seconds))
+    timed = timed_stream(_with_received(deliveries), fields=(), keep=("message_id", "received"))
+    rows = timed.select("message_id", "received", F.unix_millis("event_ts").alias("e"))
+    first = first_received(rows, ["message_id"]).withColumn("event_ts", F.timestamp_millis("e")).withWatermark(
+        "event_ts", _delay(delay_seconds))
     counts = first.groupBy(windows.tumbling_window(F.col("event_ts"), 60).alias("window")).agg(
         F.count(F.lit(1)).alias("pageviews")
     )
@@ -201,9 +226,51 @@ def user_totals_stream(deliveries: DataFrame) -> DataFrame:
     )
 
 
+# ---------------------------------------------------------------- visitors
+
+
+def user_sessions_stream(deliveries: DataFrame, gap_seconds: int = 1800, delay_seconds: int = 1800) -> DataFrame:
+    """One row per visit, once it is over: what a ``user_id`` did from one ``ip`` without a break of the gap.
+
+    Columns: ``user_id, ip, session_start, session_end, page_views, total_bytes``. A visit is over when the
+    watermark passes its last request by the gap.
+    """
+    timed = timed_stream(deliveries, fields=("user_id", "ip", "num_bytes"), keep=())
+    visits = timed.withWatermark("event_ts", _delay(delay_seconds)).groupBy(
+        F.session_window("event_ts", _delay(gap_seconds)).alias("session"), "user_id", "ip",
+    ).agg(
+        F.min("event_ts").alias("session_start"), F.max("event_ts").alias("session_end"),
+        F.count(F.lit(1)).alias("page_views"), F.try_sum("num_bytes").alias("_total"),
+        F.count("num_bytes").alias("_counted"),
+    )
+    return visits.select("user_id", "ip", "session_start", "session_end", "page_views",
+                         _exact_sum("_total", "_counted").alias("total_bytes"))
+
+
+def new_addresses_stream(deliveries: DataFrame, known: DataFrame) -> DataFrame:
+    """The first request of each user from each address that ``known`` doesn't hold, given once.
+
+    ``known`` is a fixed table with the distinct ``user_id, ip`` of earlier visits; every micro-batch is joined
+    with it after its own repeats are gone. Columns: ``user_id, ip, first_received, http_request`` and
+    ``new_user``, true for a user without any known address. Anonymous traffic is left out.
+    """
+    logs = parsed_stream(_with_received(deliveries), ("user_id", "ip", "http_request"), ("received",))
+    first = first_received(logs.where(F.col("user_id") != ANONYMOUS), ["user_id", "ip"])
+    users = known.select("user_id").distinct().withColumn("_known", F.lit(True))
+    return first.join(known, ["user_id", "ip"], "left_anti").join(users, "user_id", "left").select(
+        "user_id", "ip", F.timestamp_micros("received").alias("first_received"), "http_request",
+        F.col("_known").isNull().alias("new_user"))
+
+
 # ---------------------------------------------------------------- running jobs
 
 
+def _one_line(payload: Column) -> Column:
+    """The payload, which must fit one line of a text file."""
+    return F.when(~payload.contains("\n"), payload).otherwise(
+        F.raise_error(F.lit("a payload with a line feed can't be archived as one line of text")))
+
+
 def run_to_table(stream: DataFrame, table: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
     """Append a stream to a table exactly once, keeping the table's earlier rows."""
     return sinks.append_to_table(stream, table, checkpoint, trigger)
@@ -220,17 +287,20 @@ def run_archive_messages(
     deliveries: DataFrame, folder: str, checkpoint: str, trigger: dict | None = None
 ) -> StreamingQuery:
     """Append every delivery's payload, unparsed, as a line of the text folder."""
-    return sinks.archive_text(deliveries.select(F.col("payload").alias("value")), folder, checkpoint, trigger)
+    lines = deliveries.select(_one_line(F.col("payload")).alias("value"))
+    return sinks.archive_text(lines, folder, checkpoint, trigger)
 
 
 def run_user_traffic(
-    deliveries: DataFrame, table: str, checkpoint: str, trigger: dict | None = None, buckets: int = sinks.BUCKETS
+    deliveries: DataFrame, table: str, checkpoint: str, trigger: dict | None = None
 ) -> StreamingQuery:
-    """Keep a per-user table of running totals, upserting changed users each micro-batch.
+    """Keep running totals per user; each micro-batch adds the users that it changed. See :func:`read_user_traffic`."""
+    return sinks.update_table(user_totals_stream(deliveries), table, checkpoint, trigger)
 
-    A micro-batch rewrites the hash buckets of its users; give a table of many users more ``buckets``.
-    """
-    return sinks.upsert_into_table(user_totals_stream(deliveries), table, ["user_id"], checkpoint, trigger, buckets)
+
+def read_user_traffic(spark: SparkSession, table: str) -> DataFrame:
+    """The present totals of every user in a table kept by :func:`run_user_traffic`."""
+    return sinks.latest_rows(spark, table, ["user_id"])
 
 
 def run_archive_and_filter(
@@ -243,22 +313,20 @@ def run_archive_and_filter(
 ) -> StreamingQuery:
     """Archive every payload as text and append the small responses, both exactly once.
 
-    One query reads the subscription once; each micro-batch goes to both
-    outputs through their own commit markers.
+    One query reads the subscription once; each micro-batch goes to both outputs.
     """
     spark = deliveries.sparkSession
     small = small_responses_stream(deliveries, limit)
     sinks.ensure_table(spark, table, small.schema)
     sinks.ensure_table(spark, archive, "value string", fmt="text")
-    to_archive = sinks.ExactlyOnceAppend(archive, checkpoint, fmt="text")
-    to_table = sinks.ExactlyOnceAppend(table, checkpoint)
     fields = [c for c in small.columns]
 
     def both(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
         try:
-            to_archive(batch.select(F.col("payload").alias("value")), batch_id)
-            to_table(small_responses_stream(batch, limit).select(*fields), batch_id)
+            lines = batch.select(_one_line(F.col("payload")).alias("value"))
+            sinks.write_batch(lines, batch_id, archive, checkpoint, "text")
+            sinks.write_batch(small_responses_stream(batch, limit).select(*fields), batch_id, table, checkpoint)
         finally:
             batch.unpersist()
 
@@ -278,7 +346,7 @@ class LateDeliveryMonitor:
     """
 
     def __init__(self, table: str, checkpoint: str, delay_seconds: int = 0):
-        self.append = sinks.ExactlyOnceAppend(table, checkpoint)
+        self.table, self.checkpoint = table, checkpoint
         self.marks = f"{checkpoint.rstrip('/')}/_loglens_max_event"
         self.delay_ms = round(delay_seconds * 1000)
 
@@ -304,14 +372,14 @@ class LateDeliveryMonitor:
             report = rows.groupBy(minute_start.alias("minute_ms")).agg(
                 F.count(F.lit(1)).alias("deliveries"), F.count(F.when(late, True)).alias("late")
             )
-            self.append(
+            sinks.write_batch(
                 report.select(
                     F.lit(batch_id).cast("long").alias("batch_id"),
                     F.timestamp_millis("minute_ms").alias("minute"),
                     "deliveries",
                     "late",
                 ),
-                batch_id,
+                batch_id, self.table, self.checkpoint,
             )
             batch_max = rows.agg(F.max("e")).first()[0]
         finally:

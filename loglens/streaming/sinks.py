@@ -1,29 +1,17 @@
-"""Streaming sinks that keep a table's earlier rows and write each micro-batch once.
-
-Spark's file sink is exactly-once, but readers of its folder see only the
-files in its own log, so rows a table held before the stream started would
-vanish from view.  The table sinks here write each micro-batch through
-``foreachBatch`` with a small commit protocol instead:
-
-1. the batch is written to a hidden staging folder inside the table
-   (``_loglens_staging/``; names starting with ``_`` are skipped by readers);
-2. a ``.pending`` marker records that staging folder;
-3. its data files are renamed into the table under names that carry the sink
-   and batch id;
-4. a commit marker for the batch id is written.
-
-A batch replayed after a failure finds its commit marker and is skipped, or
-finds its pending marker and finishes the renames, so no batch is lost or
-doubled across stops and restarts.  The sink id is the query's own id, which
-Spark keeps in the checkpoint: it is stable across restarts of one query, and a
-fresh checkpoint at a path used before starts a new one.
+"""Streaming sinks that keep a table's earlier rows and hold each micro-batch once.
+
+Every micro-batch is written to a folder of its own inside the table, named after the query and the batch. A batch
+that is replayed after a stop replaces that folder, so nothing is lost or doubled. Folders of batches are no
+partitions: :func:`loglens.sources.tables.read_table` reads a table with all of them, and a catalog table is told
+to do the same for every reader.
+
+Spark's own file sink would hide the rows that a table held before the stream started.
 """
 
 from __future__ import annotations
 
 import hashlib
 import json
-import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -31,14 +19,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from loglens.sources import files
-from loglens.sources.tables import is_path, read_table, replace_table, table_location
+from loglens.sources.tables import NESTED, is_path, read_table, replace_table, table_location
 
-_COMMITS = "_loglens_commits"
-_STAGING = "_loglens_staging"
-_REPLACED = "_loglens_replaced"
-_BUCKET = "_loglens_bucket"
-#: Files that an upserted table is kept in, unless the caller names another number.
-BUCKETS = 8
+#: Column that tells from which micro-batch a row of an updated table is.
+BATCH = "batch_id"
 
 
 def sink_id(spark: SparkSession, checkpoint: str) -> str:
@@ -54,130 +38,14 @@ def ensure_table(spark: SparkSession, path: str, schema, fmt: str = "parquet") -
     exists = files.exists(spark, path) if is_path(path) else spark.catalog.tableExists(path)
     if not exists:
         replace_table(spark.createDataFrame([], schema), path, fmt=fmt)
+    if not is_path(path):
+        spark.sql(f"ALTER TABLE {path} SET SERDEPROPERTIES ('{NESTED}' = 'true')")
 
 
-class ExactlyOnceAppend:
-    """``foreachBatch`` function appending each micro-batch to a table exactly once."""
-
-    def __init__(self, path: str, checkpoint: str, fmt: str = "parquet", table: str | None = None):
-        self.path = path.rstrip("/")
-        self.checkpoint = checkpoint
-        self.fmt = fmt
-        self.table = table
-
-    def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        sink = sink_id(spark, self.checkpoint)
-        commit = f"{self.path}/{_COMMITS}/{sink}/{batch_id:012d}"
-        if files.exists(spark, commit):
-            return
-        pending = commit + ".pending"
-        created = False
-        if files.exists(spark, pending):
-            staging = files.read_small(spark, pending).strip()
-        else:
-            staging = f"{self.path}/{_STAGING}/{sink}-{batch_id:012d}-{uuid.uuid4().hex[:8]}"
-            batch.write.format(self.fmt).mode("errorifexists").save(staging)
-            files.touch(spark, pending, staging)
-            created = True
-        for name in files.list_names(spark, staging):
-            if name.startswith("part-"):
-                files.rename(spark, f"{staging}/{name}", f"{self.path}/{sink}-{batch_id:012d}-{name}")
-        files.touch(spark, commit)
-        if created:
-            files.delete_own(spark, staging)
-        if self.table:
-            spark.catalog.refreshTable(self.table)
-
-
-class IdempotentUpsert:
-    """``foreachBatch`` function upserting a batch's rows into a table by key.
-
-    Each batch carries the new values of the keys it changed (update output
-    mode).  The table's files lie in hash buckets of the key, told by their
-    names, and a batch rewrites only the buckets of its keys; files from
-    elsewhere are sorted into buckets by the first batch.  The new files are
-    complete before the old ones are moved into a hidden folder and they take
-    their place.  A marker records the exchange, so a batch that stops halfway
-    finishes it when replayed, and a batch applied twice gives the same table.
-    The files that a batch replaced are deleted only if this run wrote them all.
-
-    Large tables want more ``buckets``, so that one of them is a file of
-    convenient size; every bucket costs a batch that touches it two renames.
-    """
-
-    def __init__(self, path: str, keys: list[str], checkpoint: str, buckets: int = BUCKETS):
-        self.path = path
-        self.keys = list(keys)
-        self.checkpoint = checkpoint
-        self.buckets = buckets
-        self.own: set[str] = set()
-
-    def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        root = table_location(spark, self.path).rstrip("/")
-        sink = sink_id(spark, self.checkpoint)
-        commit = f"{root}/{_COMMITS}/{sink}/{batch_id:012d}"
-        if files.exists(spark, commit):
-            return
-        pending = commit + ".pending"
-        staging = None
-        if not files.exists(spark, pending):
-            staging = f"{root}/{_STAGING}/{sink}-{batch_id:012d}-{uuid.uuid4().hex[:8]}"
-            replaced = self._stage(batch, root, staging)
-            files.touch(spark, pending, json.dumps({"staging": staging, "replaced": replaced}))
-        exchange = json.loads(files.read_small(spark, pending))
-        aside = f"{root}/{_REPLACED}/{sink}-{batch_id:012d}"
-        files.mkdirs(spark, aside)
-        for name in sorted(set(exchange["replaced"]).intersection(files.list_names(spark, root))):
-            files.rename(spark, f"{root}/{name}", f"{aside}/{name}")
-        for folder in files.list_names(spark, exchange["staging"]):
-            if folder.startswith(f"{_BUCKET}="):
-                bucket = self._prefix(int(folder.split("=")[1]))
-                for part in files.list_names(spark, f"{exchange['staging']}/{folder}"):
-                    name = f"{bucket}{sink}-{batch_id:012d}-{part}"
-                    files.rename(spark, f"{exchange['staging']}/{folder}/{part}", f"{root}/{name}")
-                    if staging:
-                        self.own.add(name)
-        files.touch(spark, commit)
-        if self.own.issuperset(exchange["replaced"]):
-            files.delete_own(spark, aside)
-        self.own.difference_update(exchange["replaced"])
-        if staging:
-            files.delete_own(spark, staging)
-        if is_path(self.path):
-            spark.catalog.refreshByPath(root)
-        else:
-            spark.catalog.refreshTable(self.path)
-
-    def _prefix(self, bucket: int) -> str:
-        return f"bucket-{bucket:05d}-of-{self.buckets:05d}-"
-
-    def _stage(self, batch: DataFrame, root: str, staging: str) -> list[str]:
-        """Write the merged buckets of the batch's keys to ``staging``; returns the files they replace."""
-        spark = batch.sparkSession
-        schema = read_table(spark, self.path).schema
-        bucket = F.pmod(F.xxhash64(*self.keys), F.lit(self.buckets)).cast("int")
-        # The batch is read three times; keep it so the stream's aggregation runs once.
-        changed = batch.select(*schema.names).persist()
-        try:
-            touched = {self._prefix(row[0]) for row in changed.select(bucket).distinct().collect()}
-            if not touched:
-                return []
-            placed = {self._prefix(i) for i in range(self.buckets)}
-            width = len(self._prefix(0))
-            replaced = [
-                name for name in files.list_names(spark, root)
-                if name[0] not in "_." and (name[:width] in touched or name[:width] not in placed)
-            ]
-            merged = changed
-            if replaced:
-                current = spark.read.schema(schema).parquet(*[f"{root}/{name}" for name in replaced])
-                merged = current.join(changed.select(*self.keys), self.keys, "left_anti").unionByName(changed)
-            merged.withColumn(_BUCKET, bucket).repartition(_BUCKET).write.partitionBy(_BUCKET).parquet(staging)
-            return replaced
-        finally:
-            changed.unpersist()
+def write_batch(batch: DataFrame, batch_id: int, table: str, checkpoint: str, fmt: str = "parquet") -> None:
+    """Add a micro-batch to the table at a path, or replace what an earlier attempt at it wrote."""
+    query = sink_id(batch.sparkSession, checkpoint)
+    batch.write.format(fmt).mode("overwrite").save(f"{table.rstrip('/')}/stream-{query}/batch-{batch_id:012d}")
 
 
 def start_foreach(
@@ -205,17 +73,38 @@ def append_to_table(
     """
     spark = df.sparkSession
     ensure_table(spark, path, df.schema, fmt=fmt)
-    table = None if is_path(path) else path
-    sink = ExactlyOnceAppend(table_location(spark, path), checkpoint, fmt, table=table)
-    return start_foreach(df, sink, checkpoint, "append", trigger)
+    location = table_location(spark, path)
 
+    def append(batch: DataFrame, batch_id: int) -> None:
+        write_batch(batch, batch_id, location, checkpoint, fmt)
+        if not is_path(path):
+            batch.sparkSession.catalog.refreshTable(path)
 
-def upsert_into_table(
-    df: DataFrame, path: str, keys: list[str], checkpoint: str, trigger: dict | None = None, buckets: int = BUCKETS
-) -> StreamingQuery:
-    """Keep one row per key in the table at ``path``, updated as the stream's groups change."""
-    ensure_table(df.sparkSession, path, df.schema)
-    return start_foreach(df, IdempotentUpsert(path, keys, checkpoint, buckets), checkpoint, "update", trigger)
+    return start_foreach(df, append, checkpoint, "append", trigger)
+
+
+def update_table(df: DataFrame, path: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
+    """Add the rows that each micro-batch changed to the table at ``path``; :func:`latest_rows` reads it.
+
+    The table belongs to one query: numbers of batches of two queries can't be put in order.
+    """
+    spark = df.sparkSession
+    ensure_table(spark, path, df.withColumn(BATCH, F.lit(0).cast("long")).schema)
+
+    def update(batch: DataFrame, batch_id: int) -> None:
+        own = f"stream-{sink_id(batch.sparkSession, checkpoint)}"
+        if any(name.startswith("stream-") and name != own for name in files.list_names(batch.sparkSession, path)):
+            raise ValueError(f"{path} is kept by another query; start with a new table")
+        write_batch(batch.withColumn(BATCH, F.lit(batch_id).cast("long")), batch_id, path, checkpoint)
+
+    return start_foreach(df, update, checkpoint, "update", trigger)
+
+
+def latest_rows(spark: SparkSession, path: str, keys: list[str]) -> DataFrame:
+    """The newest row of each key in a table kept by :func:`update_table`."""
+    rows = read_table(spark, path)
+    values = [c for c in rows.columns if c not in (*keys, BATCH)]
+    return rows.groupBy(*keys).agg(F.max_by(F.struct(*values), BATCH).alias("_newest")).select(*keys, "_newest.*")
 
 
 def archive_text(df: DataFrame, folder: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:

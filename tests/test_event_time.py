@@ -30,6 +30,7 @@ ISO_CASES = {
     "2024-01-01T05:30+05": dt.datetime(2024, 1, 1, 0, 30),
     "2024-01-01": None,
     "12:30:00": None,
+    "2024-01-01T12:30.5Z": None,
     "2024-01-01Z": None,
     "2024-13-01T00:00:00Z": None,
     "2024-01-01T25:00:00Z": None,

@@ -16,7 +16,7 @@ from unittest.mock import Mock
 import pytest
 
 from loglens.plans import batch
-from loglens.sources import files, messages, text
+from loglens.sources import messages, tables, text
 from loglens.streaming import jobs, sinks
 from tests.fixtures import GOLDEN
 
@@ -32,13 +32,16 @@ def payload(ts: str, user="alice", num_bytes=100, code=200, extra=""):
     )
 
 
-def land(spark, feed: str, rows: list[tuple]):
-    """Write one feed file of (message_id, attribute time, payload) rows, newest of the folder."""
+def land(spark, feed: str, rows: list[tuple], received: int | None = None):
+    """Write one feed file of (message_id, attribute time, payload) rows, newest of the folder.
+
+    ``received`` is the second in which they were received, by default that of the file's number.
+    """
     _COUNTER["n"] += 1
     n = _COUNTER["n"]
     stamp = dt.datetime(2024, 1, 1)
     data = [
-        (mid, stamp, stamp + dt.timedelta(seconds=n), [{"key": "timestamp", "value": attr}, {"key": "origin", "value": "edge"}], body)
+        (mid, stamp, stamp + dt.timedelta(seconds=n if received is None else received), [{"key": "timestamp", "value": attr}, {"key": "origin", "value": "edge"}], body)
         for mid, attr, body in rows
     ]
     schema = (
@@ -80,7 +83,7 @@ def test_late_rows_are_dropped_once_their_minute_closed(spark, scratch):
     for i, times in enumerate(LATE_FILES):
         land(spark, feed, [(f"m{i}-{j}", t, payload(t)) for j, t in enumerate(times)])
         jobs.run_minute_traffic(stream(spark, feed), table, ck, trigger=ONCE).awaitTermination()
-        appended.append(rows_by_minute(spark.read.parquet(table)))
+        appended.append(rows_by_minute(tables.read_table(spark, table)))
     assert appended == [{0: 2}, {0: 2, 1: 1}, {0: 2, 1: 1, 2: 2}, {0: 2, 1: 1, 2: 2, 3: 1}]
 
 
@@ -92,18 +95,16 @@ def test_restart_neither_loses_nor_repeats(spark, scratch):
     land(spark, feed, [(f"b{i}", t, payload(t)) for i, t in enumerate(times[6:])])
     jobs.run_minute_traffic(stream(spark, feed), table, ck, trigger=ONCE).awaitTermination()
     jobs.run_minute_traffic(stream(spark, feed), table, ck, trigger=ONCE).awaitTermination()
-    assert rows_by_minute(spark.read.parquet(table)) == {0: 2, 1: 2, 2: 2, 3: 2, 4: 2}
+    assert rows_by_minute(tables.read_table(spark, table)) == {0: 2, 1: 2, 2: 2, 3: 2, 4: 2}
 
 
 def test_replayed_batch_is_not_appended_twice(spark, scratch):
     table = f"{scratch}/table"
     sinks.ensure_table(spark, table, "n long")
-    append = sinks.ExactlyOnceAppend(table, f"{scratch}/ck")
     batch = spark.range(3).withColumnRenamed("id", "n")
-    append(batch, 0)
-    append(batch, 0)
-    append(batch, 1)
-    assert spark.read.parquet(table).count() == 6
+    for batch_id in (0, 0, 1):
+        sinks.write_batch(batch, batch_id, table, f"{scratch}/ck")
+    assert tables.read_table(spark, table).count() == 6
 
 
 def test_append_keeps_existing_rows(spark, scratch):
@@ -114,7 +115,7 @@ def test_append_keeps_existing_rows(spark, scratch):
     existing.write.parquet(table)
     land(spark, feed, [("x1", at(0, 1), payload(at(0, 1))), ("x1", at(0, 1), payload(at(0, 1)))])
     jobs.run_to_table(jobs.append_rows_stream(stream(spark, feed)), table, f"{scratch}/ck", ONCE).awaitTermination()
-    ids = sorted(r.message_id for r in spark.read.parquet(table).collect())
+    ids = sorted(r.message_id for r in tables.read_table(spark, table).collect())
     assert ids == ["old", "x1", "x1"]
 
 
@@ -124,11 +125,11 @@ def test_two_clocks(spark, scratch):
     land(spark, feed, [(f"c{i}", a, payload(p)) for i, (a, p) in enumerate(pairs)])
     table = f"{scratch}/attr"
     jobs.run_to_table(jobs.attribute_clock_stream(stream(spark, feed)), table, f"{scratch}/ck1", ONCE).awaitTermination()
-    rows = sorted((r.attr_minute.minute, r.minute.minute, r.pageviews) for r in spark.read.parquet(table).collect())
+    rows = sorted((r.attr_minute.minute, r.minute.minute, r.pageviews) for r in tables.read_table(spark, table).collect())
     assert rows == [(0, 0, 2), (1, 0, 1)]
     payload_table = f"{scratch}/payload"
     jobs.run_minute_traffic(stream(spark, feed), payload_table, f"{scratch}/ck2", trigger=ONCE).awaitTermination()
-    assert rows_by_minute(spark.read.parquet(payload_table)) == {0: 3}
+    assert rows_by_minute(tables.read_table(spark, payload_table)) == {0: 3}
 
 
 def test_attribute_time_forms(spark, scratch):
@@ -136,7 +137,7 @@ def test_attribute_time_forms(spark, scratch):
     land(spark, feed, [("e", "1704067210000", payload(at(0, 10))), ("r", "2024-01-01T00:00:10Z", payload(at(0, 10)))])
     table = f"{scratch}/t"
     jobs.run_to_table(jobs.attribute_time_stream(stream(spark, feed)), table, f"{scratch}/ck", ONCE).awaitTermination()
-    assert len({r.attr_ts for r in spark.read.parquet(table).collect()}) == 1
+    assert len({r.attr_ts for r in tables.read_table(spark, table).collect()}) == 1
 
 
 def test_redeliveries_count_once(spark, scratch):
@@ -153,7 +154,58 @@ def test_redeliveries_count_once(spark, scratch):
     land(spark, feed, [("d1", at(0, 10), payload(at(0, 10))), ("d2", at(3, 0), payload(at(3, 0))), ("d4", at(5, 0), payload(at(5, 0)))])
     for _ in range(2):
         jobs.run_to_table(jobs.dedup_minute_counts_stream(stream(spark, feed)), table, ck, ONCE).awaitTermination()
-    assert rows_by_minute(spark.read.parquet(table)) == {0: 3, 1: 1}
+    assert rows_by_minute(tables.read_table(spark, table)) == {0: 3, 1: 1}
+
+
+def test_the_delivery_received_first_counts_in_any_reading_order(spark, scratch):
+    feed, table, ck = f"{scratch}/feed", f"{scratch}/table", f"{scratch}/ck"
+    # One micro-batch reads the second deliveries before the first ones.
+    ids = [f"m{i}" for i in range(30)]
+    land(spark, feed, [(m, at(5, 0), payload(at(5, 0))) for m in ids], received=9)
+    land(spark, feed, [(m, at(0, 0), payload(at(0, 0))) for m in ids] + [("end", at(9, 0), payload(at(9, 0)))], received=3)
+    deliveries = messages.read_message_stream(spark, feed, files_per_trigger=2)
+    jobs.run_to_table(jobs.dedup_minute_counts_stream(deliveries), table, ck, ONCE).awaitTermination()
+    assert rows_by_minute(tables.read_table(spark, table)) == {0: 30}
+
+
+def test_visits_are_reported_once_they_are_over(spark, scratch):
+    feed, table, ck = f"{scratch}/feed", f"{scratch}/table", f"{scratch}/ck"
+    visits = [(at(0, 0), "ann", 1), (at(29, 59), "ann", 2), (at(10, 0), "ben", 4), ("2024-01-01T00:59:58.999Z", "ann", 8),
+              ("2024-01-01T01:29:59.000Z", "ann", 16), ("2024-01-01T03:00:00Z", "cy", 32)]
+    for part in (visits[:3], visits[3:]):
+        land(spark, feed, [(f"{u}{t}", at(0, 0), payload(t, u, n)) for t, u, n in part])
+        jobs.run_to_table(jobs.user_sessions_stream(stream(spark, feed)), table, ck, ONCE).awaitTermination()
+    found = sorted((r.user_id, r.session_start.isoformat()[11:], r.session_end.isoformat()[11:], r.page_views, r.total_bytes)
+                   for r in tables.read_table(spark, table).collect())
+    assert found == [("ann", "00:00:00", "00:59:58.999000", 3, 11), ("ann", "01:29:59", "01:29:59", 1, 16),
+                     ("ben", "00:10:00", "00:10:00", 1, 4)]
+
+
+def test_first_requests_from_new_addresses(spark, scratch):
+    feed, table, ck = f"{scratch}/feed", f"{scratch}/table", f"{scratch}/ck"
+    known = spark.createDataFrame([("ann", "192.0.2.1"), ("ben", "192.0.2.7")], "user_id string, ip string")
+
+    def request(user, ip, page):
+        return payload(at(0, 0), user).replace("192.0.2.1", ip).replace("GET /", f"GET /{page}")
+
+    later = [request("ben", "192.0.2.1", "later"), request("anonymous", "192.0.2.8", "x")]
+    earlier = [request("ben", "192.0.2.1", "first"), request("ann", "192.0.2.1", "x"), request("cy", "192.0.2.1", "new")]
+    land(spark, feed, [(p, at(0, 0), p) for p in later], received=50)
+    land(spark, feed, [(p, at(0, 0), p) for p in earlier], received=40)
+    for _ in range(2):
+        deliveries = messages.read_message_stream(spark, feed, files_per_trigger=2)
+        jobs.run_to_table(jobs.new_addresses_stream(deliveries, known), table, ck, ONCE).awaitTermination()
+        land(spark, feed, [("again", at(0, 0), request("cy", "192.0.2.1", "again"))], received=60)
+    found = sorted((r.user_id, r.ip, r.first_received.second, r.http_request.split()[1], r.new_user)
+                   for r in tables.read_table(spark, table).collect())
+    assert found == [("ben", "192.0.2.1", 40, "/first", False), ("cy", "192.0.2.1", 40, "/new", True)]
+
+
+def test_payloads_with_line_feeds_are_no_lines(spark, scratch):
+    feed = f"{scratch}/feed"
+    land(spark, feed, [("a", at(0, 0), "two\nlines")])
+    with pytest.raises(Exception, match="archived as one line"):
+        jobs.run_archive_messages(stream(spark, feed), f"{scratch}/archive", f"{scratch}/ck", ONCE).awaitTermination()
 
 
 def test_upserted_user_totals(spark, scratch):
@@ -162,7 +214,7 @@ def test_upserted_user_totals(spark, scratch):
     jobs.run_user_traffic(stream(spark, feed), table, ck, ONCE).awaitTermination()
     land(spark, feed, [("u3", at(0, 3), payload(at(0, 3), "ann", 7)), ("u3", at(0, 3), payload(at(0, 3), "ann", 7))])
     jobs.run_user_traffic(stream(spark, feed), table, ck, ONCE).awaitTermination()
-    got = {r.user_id: tuple(r)[1:] for r in spark.read.parquet(table).collect()}
+    got = {r.user_id: tuple(r)[1:] for r in jobs.read_user_traffic(spark, table).collect()}
     assert got == {"ann": (3, 24, 10, 7), "ben": (1, 5, 5, 5)}
 
 
@@ -173,7 +225,7 @@ def test_archive_and_filter_once_each(spark, scratch):
     for _ in range(2):
         jobs.run_archive_and_filter(stream(spark, feed), archive, table, ck, trigger=ONCE).awaitTermination()
     assert sorted(r.value for r in text.read_lines(spark, archive).collect()) == sorted(bodies)
-    kept = spark.read.parquet(table)
+    kept = tables.read_table(spark, table)
     assert "user_agent" not in kept.columns and sorted(r.num_bytes for r in kept.collect()) == [0, 119]
 
 
@@ -215,9 +267,9 @@ def test_windowed_byte_and_code_counts(spark, scratch):
     jobs.run_to_table(jobs.minute_bytes_stream(stream(spark, feed)), t1, f"{scratch}/k1", ONCE).awaitTermination()
     jobs.run_to_table(jobs.response_code_minute_stream(stream(spark, feed)), t2, f"{scratch}/k2", ONCE).awaitTermination()
     jobs.run_to_table(jobs.user_minute_stream(stream(spark, feed)), t3, f"{scratch}/k3", ONCE).awaitTermination()
-    assert [(r.minute.minute, r.pageviews, r.total_bytes) for r in spark.read.parquet(t1).collect()] == [(0, 2, 12)]
-    assert sorted((r.http_response, r.pageviews) for r in spark.read.parquet(t2).collect()) == [(200, 1), (404, 1)]
-    assert [(r.user_id, r.pageviews) for r in spark.read.parquet(t3).collect()] == [("alice", 2)]
+    assert [(r.minute.minute, r.pageviews, r.total_bytes) for r in tables.read_table(spark, t1).collect()] == [(0, 2, 12)]
+    assert sorted((r.http_response, r.pageviews) for r in tables.read_table(spark, t2).collect()) == [(200, 1), (404, 1)]
+    assert [(r.user_id, r.pageviews) for r in tables.read_table(spark, t3).collect()] == [("alice", 2)]
     assert Path(t1).exists()
 
 
@@ -225,7 +277,7 @@ def test_golden_stream_leaves_the_last_minute_open(spark, scratch):
     feed, table = f"{scratch}/feed", f"{scratch}/table"
     land(spark, feed, [(f"g{i}", at(0, 0), line) for i, line in enumerate(GOLDEN)])
     jobs.run_minute_traffic(stream(spark, feed), table, f"{scratch}/ck", trigger=ONCE).awaitTermination()
-    assert rows_by_minute(spark.read.parquet(table)) == {0: 2, 1: 3}
+    assert rows_by_minute(tables.read_table(spark, table)) == {0: 2, 1: 3}
 
 
 def test_stream_equals_batch_on_closed_minutes_when_all_count(spark, scratch):
@@ -238,7 +290,7 @@ def test_stream_equals_batch_on_closed_minutes_when_all_count(spark, scratch):
     for i, times in enumerate(files):
         land(spark, feed, [(f"s{i}-{j}", t, payload(t)) for j, t in enumerate(times)])
         jobs.run_minute_traffic(stream(spark, feed), table, f"{scratch}/ck", delay_seconds=3600, trigger=ONCE).awaitTermination()
-    streamed = rows_by_minute(spark.read.parquet(table))
+    streamed = rows_by_minute(tables.read_table(spark, table))
     everything = messages.read_message_table(spark, feed)
     batched = {
         r.minute.minute: r.pageviews
@@ -291,58 +343,22 @@ def test_stream_appends_to_a_catalog_table(spark, scratch):
     spark.sql(f"DROP TABLE {name}")
 
 
-def test_replayed_upsert_batch_changes_nothing(spark, scratch):
-    table = f"{scratch}/users"
-    sinks.ensure_table(spark, table, "user_id string, pageviews long")
-    upsert = sinks.IdempotentUpsert(table, ["user_id"], f"{scratch}/ck")
-    first = spark.createDataFrame([("a", 1), ("b", 2)], "user_id string, pageviews long")
-    upsert(first, 0)
-    upsert(first, 0)
-    second = spark.createDataFrame([("b", 5), ("c", 1)], "user_id string, pageviews long")
-    upsert(second, 1)
-    upsert(second, 1)
-    got = sorted(tuple(r) for r in spark.read.parquet(table).collect())
-    assert got == [("a", 1), ("b", 5), ("c", 1)]
-
-
-def test_an_upsert_rewrites_only_the_buckets_of_its_keys(spark, scratch):
-    table = f"{scratch}/users"
-    # Rows written before the stream started, in files without buckets.
-    spark.range(100).selectExpr("id", "0L as total").write.parquet(table)
-    upsert = sinks.IdempotentUpsert(table, ["id"], f"{scratch}/ck", buckets=8)
-    upsert(spark.range(100, 200).selectExpr("id", "1L as total"), 0)
-    before = {p.name for p in Path(table).glob("bucket-*")}
-    assert len(before) == 8
-    upsert(spark.createDataFrame([(7, 2)], "id long, total long"), 1)
-    after = {p.name for p in Path(table).glob("bucket-*")}
-    assert len(after) == 8 and len(after - before) == 1
-    upsert(spark.createDataFrame([], "id long, total long"), 2)
-    got = {r.id: r.total for r in spark.read.parquet(table).collect()}
-    assert spark.read.parquet(table).count() == 200
-    assert got == {i: 2 if i == 7 else int(i >= 100) for i in range(200)}
-
-
-@pytest.mark.parametrize("renames", range(4))
-def test_an_upsert_stopped_halfway_is_finished_by_its_replay(spark, scratch, monkeypatch, renames):
+def test_updated_table_shows_the_newest_rows(spark, scratch):
     table, ck = f"{scratch}/users", f"{scratch}/ck"
-    spark.range(10).selectExpr("id", "0L as total").coalesce(1).write.parquet(table)
-    batch = spark.createDataFrame([(7, 2), (11, 3)], "id long, total long")
-    move, left = files.rename, [renames]
-
-    def stopping(session, src, dst):
-        if "/users/" in src and not Path(src).name.startswith(".") and "_loglens_commits" not in src:
-            if not left[0]:
-                raise OSError("stopped")
-            left[0] -= 1
-        move(session, src, dst)
-
-    monkeypatch.setattr(files, "rename", stopping)
-    with pytest.raises(OSError, match="stopped"):
-        sinks.IdempotentUpsert(table, ["id"], ck, buckets=4)(batch, 0)
-    monkeypatch.setattr(files, "rename", move)
-    sinks.IdempotentUpsert(table, ["id"], ck, buckets=4)(batch, 0)
-    got = sorted(tuple(r) for r in spark.read.parquet(table).collect())
-    assert got == [(i, 2 if i == 7 else 0) for i in range(10)] + [(11, 3)]
+    sinks.ensure_table(spark, table, "id string, total long, batch_id long")
+    for batch_id, rows in enumerate([[("a", 1), ("b", None)], [("b", 5), ("c", 1)], []]):
+        changed = spark.createDataFrame([(*r, batch_id) for r in rows], "id string, total long, batch_id long")
+        for _ in range(2):  # a replay changes nothing
+            sinks.write_batch(changed, batch_id, table, ck)
+    assert sorted(tuple(r) for r in sinks.latest_rows(spark, table, ["id"]).collect()) == [("a", 1), ("b", 5), ("c", 1)]
+
+
+def test_updated_table_belongs_to_one_query(spark, scratch):
+    feed, table = f"{scratch}/feed", f"{scratch}/users"
+    land(spark, feed, [("m", at(0, 0), payload(at(0, 0)))])
+    jobs.run_user_traffic(stream(spark, feed), table, f"{scratch}/ck", ONCE).awaitTermination()
+    with pytest.raises(Exception, match="kept by another query"):
+        jobs.run_user_traffic(stream(spark, feed), table, f"{scratch}/other", ONCE).awaitTermination()
 
 
 def test_late_delivery_monitor_reports_what_the_watermark_drops(spark, scratch):
@@ -351,7 +367,7 @@ def test_late_delivery_monitor_reports_what_the_watermark_drops(spark, scratch):
         land(spark, feed, [(f"m{i}-{j}", t, payload(t)) for j, t in enumerate(times)])
         jobs.run_late_delivery_monitor(stream(spark, feed), table, ck, trigger=ONCE).awaitTermination()
     jobs.run_late_delivery_monitor(stream(spark, feed), table, ck, trigger=ONCE).awaitTermination()
-    rows = spark.read.parquet(table).collect()
+    rows = tables.read_table(spark, table).collect()
     late = {}
     for r in rows:
         late[r.minute.minute] = late.get(r.minute.minute, 0) + r.late
@@ -367,8 +383,8 @@ def test_a_fresh_checkpoint_at_an_old_path_loses_nothing(spark, scratch):
     sinks.ensure_table(spark, table, "id long")
     for query, ending in (("first", ""), ("first", "/"), ("second", "")):
         (ck / "metadata").write_text(f'{{"id":"{query}"}}')
-        sinks.ExactlyOnceAppend(table, f"{ck}{ending}")(spark.range(3), 0)
-    assert spark.read.parquet(table).count() == 6
+        sinks.write_batch(spark.range(3), 0, table, f"{ck}{ending}")
+    assert tables.read_table(spark, table).count() == 6
 
 
 def test_delays_keep_their_milliseconds():
