@@ -306,3 +306,24 @@ SELECT cohort_week, CAST((week - cohort_week) // 7 AS INTEGER) AS weeks_later, C
        (SELECT COUNT(*) FROM cohorts AS c WHERE c.cohort_week = cohorts.cohort_week) AS cohort_users
 FROM seen JOIN cohorts USING (user_id) GROUP BY cohort_week, week
 """
+
+# Lines, distinct users and bytes per day.
+DAILY_TRAFFIC_SQL = """
+SELECT CAST(second_ts AS DATE) AS day, COUNT(*) AS page_views, COUNT(DISTINCT user_id) AS users,
+       CAST(SUM(num_bytes) AS BIGINT) AS total_bytes
+FROM (""" + _TIMED + """) GROUP BY 1
+"""
+
+# Every minute of the history beside the median of its hour of the week.
+UNUSUAL_MINUTES_SQL = """
+WITH counts AS (SELECT * FROM (""" + HISTORY_MINUTE_COUNT_SQL + """)),
+minutes AS (
+  SELECT minute, COALESCE(pageviews, 0) AS page_views, dayofweek(minute) AS weekday, hour(minute) AS hour
+  FROM (SELECT unnest(generate_series(MIN(minute), MAX(minute), INTERVAL 1 MINUTE)) AS minute FROM counts)
+  LEFT JOIN counts USING (minute)),
+distances AS (
+  SELECT *, ABS(page_views - usual) AS apart
+  FROM minutes JOIN (SELECT weekday, hour, MEDIAN(page_views) AS usual FROM minutes GROUP BY ALL) USING (weekday, hour))
+SELECT minute, page_views, usual, spread, apart > 5 * GREATEST(spread, 1) AS unusual
+FROM distances JOIN (SELECT weekday, hour, MEDIAN(apart) AS spread FROM distances GROUP BY ALL) USING (weekday, hour)
+"""

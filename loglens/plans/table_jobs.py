@@ -10,9 +10,10 @@ checkpoint folder and return what they wrote, read back.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from loglens import workspace
-from loglens.operators import parse, rollups, validate, visitors, windows
+from loglens.operators import parse, rollups, summaries, validate, visitors, windows
 from loglens.plans import batch, intake
 from loglens.schemas import SQL_LOG_FIELDS
 from loglens.sources import messages, tables, text
@@ -235,6 +236,40 @@ def page_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
     return visitors.page_traffic(parse.parse_lines(_lines(spark, data_dir), "lenient", fields=fields))
 
 
+def page_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many visits in log_lines go from the front page over the cart to the checkout."""
+    return visitors.page_funnel(_timed_lines(spark, data_dir, ("user_id", "ip", "http_request")))
+
+
+def linked_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of users in log_lines that share a device, directly or through others."""
+    fields = ("user_id", "ip", "user_agent")
+    return visitors.linked_users(parse.parse_lines(_lines(spark, data_dir), "lenient", fields=fields))
+
+
+def page_size_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Typical and extreme response sizes per page of log_lines, from stored daily summaries."""
+    logs = _timed_lines(spark, data_dir, ("http_request", "num_bytes"))
+    days = workspace.stored(summaries.daily_page_sizes(logs), "daily_page_sizes")
+    return summaries.page_size_percentiles(days)
+
+
+def _timed_history(spark: SparkSession, data_dir: str, fields: tuple[str, ...] = ()) -> DataFrame:
+    return windows.with_event_time(_history(spark, data_dir).select(*fields, "timestamp"), fields)
+
+
+def period_user_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Users that any two weeks of log_history have in common, from stored daily summaries."""
+    days = workspace.stored(summaries.daily_users(_timed_history(spark, data_dir, ("user_id",))), "daily_users")
+    weeks = summaries.period_overlap(days, F.trunc("day", "week"))
+    return weeks.withColumnsRenamed({"first": "first_week", "second": "second_week"})
+
+
+def unusual_minutes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every minute of log_history beside what is normal for its hour of the week."""
+    return visitors.unusual_minutes(_timed_history(spark, data_dir))
+
+
 # ---------------------------------------------------------------- several tables together
 
 

@@ -48,6 +48,7 @@ CASES = {
     "page_traffic": oracles.PAGE_TRAFFIC_SQL,
     "merge_logs": oracles.MERGED_LOGS_SQL,
     "user_retention": oracles.USER_RETENTION_SQL,
+    "unusual_minutes": oracles.UNUSUAL_MINUTES_SQL,
 }
 
 
