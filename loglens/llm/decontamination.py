@@ -1,15 +1,17 @@
 """Benchmark decontamination: documents that repeat passages of test questions and answers.
 
-All passages stand in one Aho-Corasick automaton, so a text is scanned once, whatever the number of passages.
+One Aho-Corasick automaton over the words of all items finds where a text may repeat one, in a single scan.
 """
 
 from __future__ import annotations
 
 import re
-from collections import defaultdict
 from collections.abc import Callable, Iterator
+from itertools import repeat
+from math import isqrt
 
 import ahocorasick
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,8 +21,8 @@ from loglens.llm import tables
 #: Digits, lower-cased letters and all bytes of other alphabets stay; everything else separates words.
 NORMAL = bytes(b if b >= 128 or chr(b).isalnum() else 32 for b in range(256)).lower()
 WINDOW = 10
-#: Benchmark text that one automaton takes; a larger benchmark is scanned for in several passes.
-PASS_BYTES = 256 * 1024
+#: Benchmark text that one automaton takes, which keeps it in a worker's memory. Only larger benchmarks need more scans.
+PASS_BYTES = 8 << 20
 SCHEMA = ("text string, hits array<struct<first: int, end: int>>, item_ids array<string>, n_words long, "
           "spans array<struct<start: int, end: int>>")
 
@@ -29,19 +31,88 @@ def words_of(text: str | None) -> list[bytes]:
     return (text or "").encode("utf-8", "replace").translate(NORMAL).split()
 
 
-def automaton(items: list[tuple[str | None, str | None]], window: int = WINDOW) -> ahocorasick.Automaton:
-    """The automaton over every window of the items' words; its values are (words, item ids)."""
-    owners: dict[tuple[bytes, ...], set] = defaultdict(set)
-    for item_id, text in items:
-        words = words_of(text)
-        for i in range(max(1, len(words) - window + 1) if words else 0):
-            owners[tuple(words[i:i + window])].add(item_id)
-    found = ahocorasick.Automaton()
-    for words, ids in owners.items():
-        found.add_word(f" {b' '.join(words).decode('latin-1')} ", (len(words), ids - {None}))
-    if owners:
-        found.make_automaton()
-    return found
+class Passages:
+    """The passages of a benchmark: every ``window`` consecutive words of an item, or all words of a shorter one.
+
+    The automaton reads numbers of words, each as two digits, so that no state has many ways on. It doesn't hold each window, as neighbours have most words in common,
+    but blocks of somewhat over half a window, placed so that one lies in every window. Where a block is
+    found, the windows around it are looked up in flat arrays and compared word by word.
+    """
+
+    def __init__(self, items: list[tuple[str | None, str | None]], window: int = WINDOW):
+        self.items, self.window, self.automaton = items, window, None
+
+    def build(self) -> Passages:
+        """Build the automaton, once in each Python worker."""
+        if self.automaton is not None:
+            return self
+        self.block = (self.window + 2) // 2
+        self.numbers: dict[bytes, int] = {}
+        keys: dict[tuple[int, ...], set] = {}
+        sequences, owners = [], []
+        for item_id, text in self.items:
+            own = tuple(self.numbers.setdefault(w, len(self.numbers) + 1) for w in words_of(text))
+            if 0 < len(own) < self.window:
+                keys.setdefault(own, set()).add(item_id)
+            for at in range(0, len(own) - self.block + 1, self.window - self.block + 1):
+                if len(own) >= self.window:
+                    keys.setdefault(own[at:at + self.block], set())
+            if len(own) >= self.window:
+                sequences.append(np.array(own, np.int64))
+                owners.append(item_id)
+        self.automaton = ahocorasick.Automaton(ahocorasick.STORE_ANY, ahocorasick.KEY_SEQUENCE)
+        self.base = isqrt(len(self.numbers)) + 1
+        for key, ids in keys.items():
+            self.automaton.add_word(self._digits(np.array(key)), (len(key), ids))
+        if keys:
+            self.automaton.make_automaton()
+        self.owners = np.array([*owners, None], object)
+        self.words = np.concatenate([np.empty(0, np.int64), *sequences])
+        places = [np.arange(len(s) - self.window + 1) for s in sequences]
+        before = np.cumsum([0, *map(len, sequences)])
+        starts = np.concatenate([np.empty(0, np.int64), *(p + b for p, b in zip(places, before))])
+        items = np.repeat(np.arange(len(places)), [len(p) for p in places])
+        codes = self._codes(self.words, starts)
+        order = np.argsort(codes, kind="stable")
+        self.codes, self.starts, self.item = codes[order], starts[order], items[order]
+        return self
+
+    def _digits(self, words: np.ndarray) -> tuple[int, ...]:
+        """Two digits for each word; first and second ones differ, so a match begins and ends with a word."""
+        return tuple(np.column_stack([words // self.base, self.base + 1 + words % self.base]).ravel().tolist())
+
+    def _codes(self, words: np.ndarray, starts: np.ndarray) -> np.ndarray:
+        """A 64-bit code for the window at each start."""
+        code = np.zeros(len(starts), np.uint64)
+        for i in range(self.window):
+            code = (code ^ words[starts + i].astype(np.uint64)) * np.uint64(0x9E3779B97F4A7C15)
+            code ^= code >> np.uint64(29)
+        return code
+
+    def find(self, words: list[bytes]) -> tuple[list[tuple[int, int]], set]:
+        """The ranges of words that lie in passages, and the items whose passages they are."""
+        hits, ids, near = [], set(), set()
+        if not self.numbers or not words:
+            return hits, ids
+        text = np.fromiter(map(self.numbers.get, words, repeat(0)), np.int64, len(words))
+        for end, (length, short) in self.automaton.iter(self._digits(text)):
+            end //= 2
+            if short:
+                hits.append((end - length + 1, end + 1))
+                ids |= short
+            if length == self.block:
+                near.update(range(max(0, end + 1 - self.window), min(end - length + 1, len(words) - self.window) + 1))
+        if near:
+            at = np.array(sorted(near))
+            codes = self._codes(text, at)
+            first, last = (np.searchsorted(self.codes, codes, side) for side in ("left", "right"))
+            for start, a, b in zip(at[first < last], first[first < last], last[first < last]):
+                own = self.starts[a:b, None] + np.arange(self.window)
+                same = (self.words[own] == text[start:start + self.window]).all(axis=1)
+                if same.any():
+                    hits.append((int(start), int(start) + self.window))
+                    ids.update(self.owners[self.item[a:b][same]])
+        return hits, ids
 
 
 def merged(spans: list[tuple[int, int]]) -> list[tuple[int, int]]:
@@ -55,18 +126,11 @@ def merged(spans: list[tuple[int, int]]) -> list[tuple[int, int]]:
     return joined
 
 
-def scan(text: str | None, passages: ahocorasick.Automaton) -> tuple[int, list[tuple[int, int]], set[str]]:
+def scan(text: str | None, passages: Passages) -> tuple[int, list[tuple[int, int]], set[str]]:
     """How many words a text has, which word ranges lie in passages, and whose passages they are."""
     words = words_of(text)
-    hits, ids, at, seen = [], set(), 0, 0
-    if words and len(passages):
-        line = f" {b' '.join(words).decode('latin-1')} "
-        for end, (length, owners) in passages.iter(line):
-            seen += line.count(" ", at, end)
-            at = end
-            hits.append((seen - length, seen))
-            ids |= owners
-    return len(words), merged(hits), ids
+    hits, ids = passages.find(words)
+    return len(words), merged(hits), ids - {None}
 
 
 def text_spans(text: str, hits: list[tuple[int, int]]) -> list[tuple[int, int]]:
@@ -84,8 +148,8 @@ def _passes(items: DataFrame, item_id: str, text: str, window: int) -> Iterator[
     parts = 1 + size // PASS_BYTES
     for part in range(parts):
         own = items.where(F.pmod(F.xxhash64("id", "text"), F.lit(parts)) == part)
-        sent = items.sparkSession.sparkContext.broadcast([tuple(r) for r in own.collect()])
-        yield lambda sent=sent: automaton(sent.value, window)
+        sent = items.sparkSession.sparkContext.broadcast(Passages([tuple(r) for r in own.collect()], window))
+        yield lambda sent=sent: sent.value.build()
 
 
 def contamination(

@@ -46,6 +46,7 @@ MARKS = {
     "licensed under cc by sa 4 0": " sa ",
     "creative commons attribution noncommercial license": " non ?commercial ",
     "creative commons attribution sharealike license": " share ?alike ",
+    "all rights reserved": " all rights reserved ",
 }
 THRESHOLD = 0.8
 SEPARATORS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"

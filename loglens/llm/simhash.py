@@ -17,12 +17,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loglens.llm import tables
-from loglens.llm.components import component_roots
+from loglens.operators.components import component_roots
 
 QUARTERS = 4
 #: A quarter's count (0 to 16) moved by a radius up to 8 stays within one digit of this base.
 BASE = 64
 TILE_ROWS = 512
+#: Tiles of one cell that a task compares with all tiles around it; a fuller cell is spread over more tasks.
+TASK_TILES = 16
 
 
 def fingerprint(text: str | None, shingle: int = 3) -> int:
@@ -94,7 +96,11 @@ def fingerprint_links(prints: DataFrame, radius: int = 2, tile_rows: int = TILE_
         F.col("cell").alias("home"), F.col("tile").alias("left_tile"), F.col("prints").alias("left"),
         F.explode(F.array(*[F.lit(c) for c in codes if c >= 0])).alias("step"),
     ).withColumn("cell", F.col("home") + F.col("step"))
-    pairs = left.join(tiles, "cell").where("step > 0 or left_tile <= tile").select("left", "prints")
+    # The tiles of a full cell meet in several tasks: each takes some of them, and a copy of every tile around them.
+    parts = sizes.select("cell", F.sequence(F.lit(0), F.floor((F.col("tiles") - 1) / TASK_TILES)).alias("parts"))
+    left = left.join(F.broadcast(parts), "cell").withColumn("part", F.explode("parts")).drop("parts")
+    right = tiles.withColumn("part", F.floor(F.col("tile") / TASK_TILES))
+    pairs = left.join(right, ["cell", "part"]).where("step > 0 or left_tile <= tile").select("left", "prints")
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -8,7 +8,13 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from loglens.workspace import run_folder
+from loglens import workspace
+
+
+#: Write rows once to the cluster's shared folder and read them back.
+stored = workspace.stored
+#: Places over which a hash deals out the rows of a stratum.
+PLACES = 1_000_000
 
 
 def read(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -16,16 +22,6 @@ def read(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
-def stored(rows: DataFrame, name: str) -> DataFrame:
-    """Write rows once to the cluster's shared folder and read them back.
-
-    Later steps then neither repeat the work nor depend on executors that may be lost.
-    """
-    folder = run_folder(rows.sparkSession, name)
-    rows.write.parquet(folder)
-    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
-
-
 def ascii_lower(text: Column) -> Column:
     """Lower-case A-Z and nothing else; text without other alphabets takes the faster built-in."""
     only_ascii = F.octet_length(text) == F.char_length(text)
@@ -68,12 +64,15 @@ def numbered(rows: DataFrame, keys: Sequence[str], order: Sequence[str], name: s
 def sampled(rows: DataFrame, stratum: str, doc_id: str, per_stratum: int) -> DataFrame:
     """About ``per_stratum`` rows of each value of ``stratum``, chosen by a hash of the id.
 
-    Strata with fewer rows are taken whole. The choice doesn't depend on how the rows are partitioned.
+    Strata with fewer rows are taken whole, and no size of a stratum makes its sample larger. The choice doesn't
+    depend on how the rows are partitioned.
     """
     sizes = {r[0]: r[1] for r in rows.groupBy(stratum).count().collect()}
-    place = F.pmod(F.xxhash64(doc_id), F.lit(1_000_000))
+    place, within = F.pmod(F.xxhash64(doc_id), F.lit(PLACES)), F.pmod(F.xxhash64(doc_id, F.lit("within")), F.lit(PLACES))
     taken = F.lit(False)
     for value, size in sizes.items():
-        share = min(1_000_000, -(-per_stratum * 1_000_000 // size))
-        taken = taken | (F.col(stratum).eqNullSafe(F.lit(value)) & (place < share))
+        share = min(PLACES, -(-per_stratum * PLACES // size))
+        # So many rows share a place that a second hash has to choose among them.
+        part = min(PLACES, -(-per_stratum * PLACES**2 // (share * size)))
+        taken = taken | (F.col(stratum).eqNullSafe(F.lit(value)) & (place < share) & (within < part if share < 100 else F.lit(True)))
     return rows.where(taken)

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import base64
 import hashlib
+import logging
 import posixpath
 import re
 import uuid
@@ -32,6 +33,8 @@ FILE_BYTES = 16 << 20
 REFER_FROM = 1000
 DATE = "2025-01-01T00:00:00Z"
 
+_log = logging.getLogger(__name__)
+
 
 @dataclass
 class Found:
@@ -147,6 +150,8 @@ def salvage(data: bytes) -> Iterator[Found]:
     at, lost, reason = 0, None, ""
     # Up to where the last damaged member was read, and the headers of its records: they may turn up again there.
     read_to, known = 0, []
+    # The next place of each mark, kept until it is passed: a mark that doesn't come again is sought only once.
+    ahead = dict.fromkeys((MEMBER, VERSION), 0)
     while at < len(data):
         if data.startswith(MEMBER, at):
             content, end, problem = _member(data, at)
@@ -176,7 +181,11 @@ def salvage(data: bytes) -> Iterator[Found]:
         if found:
             known = (known if at < read_to else []) + [f.headers for f in found]
             read_to = max(read_to, end)
-        at = min((p for p in (data.find(MEMBER, at + 1), data.find(VERSION, at + 1)) if p > 0), default=len(data))
+        for mark, place in ahead.items():
+            if place <= at:
+                place = data.find(mark, at + 1)
+                ahead[mark] = len(data) if place < 0 else place
+        at = min(ahead.values())
     if lost is not None:
         yield Found(lost, len(data) - lost, gap=reason)
 
@@ -274,9 +283,16 @@ def read_archives(archives: DataFrame, folder: str) -> DataFrame:
 
 
 def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All pages of a data folder, written to archives in the cluster's shared folder and read back."""
+    """All pages of a data folder, written to archives in the cluster's shared folder and read back.
+
+    Places and reasons of damaged bytes are kept beside the records in the table ``warc-records``; a warning names it.
+    """
     folder = run_folder(spark, "warc")
     found = read_archives(write_archives(tables.read(spark, data_dir, "pages"), folder), folder)
+    found = tables.stored(found.drop("payload"), "warc-records")
+    gaps = found.where("gap is not null").agg(F.count(F.lit(1)), F.sum("length")).first()
+    if gaps[0]:
+        _log.warning("%d damaged gaps of %d bytes are listed in %s", *gaps, found.inputFiles()[0].rpartition("/")[0])
     page = lambda name: F.expr(f"try_cast(substring_index({name}, ':', -1) as long)")
     return found.where("gap is null").select(
         page("record_id").alias("page_id"), "payload_bytes", "payload_digest", F.col("type").alias("record_type"),

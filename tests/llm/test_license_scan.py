@@ -104,3 +104,10 @@ def test_wrapped_notices_are_found_anywhere_in_a_text(spark):
     docs = spark.createDataFrame([(i, t) for i, (t, _) in enumerate(texts)], "doc_id long, text string")
     found = {r.doc_id: r.labels for r in scan.license_labels(docs).collect()}
     assert found == {i: label for i, (_, label) in enumerate(texts)}
+
+
+def test_reserved_rights_must_stand_together(spark):
+    texts = ["All guests have rights to the reserved seats", "(c) 2020 Somebody. All rights\nreserved."]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r.doc_id: r.labels for r in scan.license_labels(docs).collect()}
+    assert found == {0: "", 1: "all-rights-reserved"}

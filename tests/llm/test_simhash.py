@@ -7,7 +7,7 @@ import pytest
 import xxhash
 
 from loglens.llm import simhash
-from loglens.llm.components import component_roots
+from loglens.operators.components import component_roots
 
 
 def plain_fingerprint(text, size=3):
@@ -86,3 +86,13 @@ def test_null_ids_and_empty_tables(spark):
     assert found == {(None, 4), (4, 4), (None, None)}
     assert simhash.drop_near_duplicates(docs).count() == 3
     assert simhash.near_duplicates(docs.limit(0)).count() == 0
+
+
+def test_full_cells_are_spread_over_tasks(spark, monkeypatch):
+    monkeypatch.setattr(simhash, "TASK_TILES", 2)
+    pick = random.Random(8)
+    values = {pick.getrandbits(6) << 3 | pick.getrandbits(1) << 40 for _ in range(150)}
+    prints = spark.createDataFrame([(v,) for v in values], "fingerprint long")
+    found = {r.node: r.root for r in component_roots(simhash.fingerprint_links(prints, 1, tile_rows=4)).collect()}
+    links = [(a, b) for a in values for b in values if a < b and (a ^ b).bit_count() == 1]
+    assert {v: found.get(v, v) for v in values} == roots(values, links)
