@@ -32,8 +32,8 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Place the documents' tokens in sequences of equal capacity."""
-    return packing.packed_documents(docs)
+    """Place the documents' tokens in sequences of equal capacity; ``ids`` holds them, as little-endian 32-bit numbers."""
+    return packing.packed_documents(docs, with_ids=True)
 
 
 STAGES = [
