@@ -79,6 +79,10 @@ def _encoder(definition: str) -> Encoder:
     return Encoder(definition)
 
 
+#: About as many pieces of one length are put in order by one task.
+NUMBERED = 50_000
+
+
 def token_pieces(
     docs: DataFrame, tokenizer: str, doc_id: str = "doc_id", text: str = "text", end_id: int = 2,
     capacity: int = CAPACITY, with_ids: bool = False,
@@ -247,7 +251,9 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY, groups: int = GROUPS) -> D
         plan_sequences(counts, capacity, groups),
         "_length long, _first long, _last long, _sequence long, offset long",
     )
-    ranked = tables.numbered(pieces, ["length"], ["doc_id", "piece"], "_rank")
+    # Half of all pieces may have one length; the more there are, the more tasks number them.
+    buckets = max(64, sum(counts.values()) // NUMBERED)
+    ranked = tables.numbered(pieces, ["length"], ["doc_id", "piece"], "_rank", buckets)
     # The plan's rows are bounded by the capacity and the number of groups, so it can go to every task.
     placed = ranked.join(F.broadcast(plan), F.expr("length = _length and _rank between _first and _last"))
     return placed.select(*pieces.columns, (F.expr("_sequence + _rank - _first")).alias("sequence_id"), "offset")

@@ -88,6 +88,10 @@ def plan_blocks(blocks: Iterable[tuple[int, object, int]], capacity: list[int])
     return places
 
 
+#: About as many bytes of a shard are put in order by one task.
+SORTED_BYTES = 64 << 20
+
+
 def reshard(
     docs: DataFrame, old_shard: str, shards: int, doc_id: str = "doc_id", text: str = "text",
 ) -> DataFrame:
@@ -95,8 +99,14 @@ def reshard(
 
     Appends ``size`` (bytes of the text and 8 for the id; null has none), ``shard`` and ``slot``, which numbers
     a shard's documents from 0 without gaps. ``old_shard`` names a column of small numbers from 0. Equal rows are
-    separate documents. No documents give no rows.
+    separate documents. No documents give no rows. Further columns stay, but for those named like an appended one.
     """
+    added = ["size", "shard", "slot"]
+    if clash := {old_shard, doc_id, text}.intersection(added):
+        raise ValueError(f"rename {sorted(clash)}: the result has columns of these names")
+    own = [c for c in docs.columns if c not in added]
+    docs = docs.select(*[F.col(f"`{c}`").alias(f"in_{c}") for c in own])
+    old_shard, doc_id, text = (f"in_{c}" for c in (old_shard, doc_id, text))
     size = F.coalesce(F.octet_length(docs[text]), F.lit(0)).cast("long") + 8
     # Old shards are often cut by a hash of the id alone, which would leave each of them only a few of the buckets.
     bucket = F.pmod(F.xxhash64(docs[doc_id], F.lit("bucket")), F.lit(BUCKETS)).cast("int")
@@ -114,7 +124,8 @@ def reshard(
     same = [F.col(old_shard) == F.col("_old"), F.col("_bucket") == F.col("_b"), F.col("_large").eqNullSafe(F.col("_l"))]
     # The plan has at most shards / LARGE rows and BUCKETS for each old shard.
     placed = sized.join(F.broadcast(plan), same).drop("_bucket", "_large", "_old", "_b", "_l")
-    return tables.numbered(placed, ["shard"], [doc_id], "slot", BUCKETS)
+    numbered = tables.numbered(placed, ["shard"], [doc_id], "slot", max(BUCKETS, total // shards // SORTED_BYTES))
+    return numbered.select(*[F.col(f"`in_{c}`").alias(c) for c in own], *added)
 
 
 def write_affected(placed: DataFrame, old_shard: str, folder: str) -> list[int]:

@@ -32,7 +32,9 @@ def test_documents_are_spread_evenly_and_numbered(spark):
     texts = [None, "", "é" * 100] + ["x" * int(pick.paretovariate(1.2) * 200) for _ in range(3000)]
     rows = [(i, t[:20_000] if t else t, i % 3, "own") for i, t in enumerate(texts)] + [(5, texts[5], 2, "own"), (None, "a", 0, "own")]
     docs = spark.createDataFrame(rows, "doc_id long, text string, old int, _inside string")
-    found = resharding.reshard(docs.drop("_inside"), "old", 7).collect()
+    docs = docs.withColumns({name: F.lit("own") for name in ("_start", "_bucket", "size", "shard", "slot")})
+    found = resharding.reshard(docs, "old", 7).collect()
+    assert {(r._inside, r._start, r._bucket) for r in found} == {("own",) * 3}
     assert Counter((r.doc_id, r.text, r.old) for r in found) == Counter(r[:3] for r in rows)
     slots, sizes = defaultdict(list), Counter()
     for r in found:
