@@ -1,9 +1,10 @@
 """Streaming sinks that keep a table's earlier rows and hold each micro-batch once.
 
-Every micro-batch is written to a folder of its own inside the table, named after the query and the batch. A batch
-that is replayed after a stop replaces that folder, so nothing is lost or doubled. Folders of batches are no
-partitions: :func:`loglens.sources.tables.read_table` reads a table with all of them, and a catalog table is told
-to do the same for every reader.
+Every micro-batch is written to a partition of its own, named after the query (``stream``) and the batch (``batch``). A
+batch that is replayed after a stop replaces that partition, so nothing is lost or doubled. A plain read of the
+folder shows these partitions with both names as columns, but not the rows that an unpartitioned table held before
+the stream. :func:`loglens.sources.tables.read_table` shows all rows, without the two columns, and a catalog table
+is told to do the same for every reader.
 
 Spark's own file sink would hide the rows that a table held before the stream started.
 """
@@ -45,7 +46,7 @@ def ensure_table(spark: SparkSession, path: str, schema, fmt: str = "parquet") -
 def write_batch(batch: DataFrame, batch_id: int, table: str, checkpoint: str, fmt: str = "parquet") -> None:
     """Add a micro-batch to the table at a path, or replace what an earlier attempt at it wrote."""
     query = sink_id(batch.sparkSession, checkpoint)
-    batch.write.format(fmt).mode("overwrite").save(f"{table.rstrip('/')}/stream-{query}/batch-{batch_id:012d}")
+    batch.write.format(fmt).mode("overwrite").save(f"{table.rstrip('/')}/stream={query}/batch={batch_id}")
 
 
 def start_foreach(
@@ -92,8 +93,8 @@ def update_table(df: DataFrame, path: str, checkpoint: str, trigger: dict | None
     ensure_table(spark, path, df.withColumn(BATCH, F.lit(0).cast("long")).schema)
 
     def update(batch: DataFrame, batch_id: int) -> None:
-        own = f"stream-{sink_id(batch.sparkSession, checkpoint)}"
-        if any(name.startswith("stream-") and name != own for name in files.list_names(batch.sparkSession, path)):
+        own = f"stream={sink_id(batch.sparkSession, checkpoint)}"
+        if any(name.startswith("stream=") and name != own for name in files.list_names(batch.sparkSession, path)):
             raise ValueError(f"{path} is kept by another query; start with a new table")
         write_batch(batch.withColumn(BATCH, F.lit(batch_id).cast("long")), batch_id, path, checkpoint)
 
