@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 
 from loglens import workspace
 
-
 #: Write rows once to the cluster's shared folder and read them back.
 stored = workspace.stored
 #: Places over which a hash deals out the rows of a stratum.
@@ -74,5 +73,6 @@ def sampled(rows: DataFrame, stratum: str, doc_id: str, per_stratum: int) -> Dat
         share = min(PLACES, -(-per_stratum * PLACES // size))
         # So many rows share a place that a second hash has to choose among them.
         part = min(PLACES, -(-per_stratum * PLACES**2 // (share * size)))
-        taken = taken | (F.col(stratum).eqNullSafe(F.lit(value)) & (place < share) & (within < part if share < 100 else F.lit(True)))
+        chosen = (place < share) & (within < part) if share < 100 else place < share
+        taken = taken | (F.col(stratum).eqNullSafe(F.lit(value)) & chosen)
     return rows.where(taken)
