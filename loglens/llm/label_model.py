@@ -19,9 +19,15 @@ class LabelModel:
     tables: list[np.ndarray]
     prior: float
 
-    def posterior(self, votes: np.ndarray) -> np.ndarray:
-        """The probability of class 1 for each row of 0/1 votes."""
+    def posterior(self, votes: np.ndarray, known: np.ndarray | None = None, trust: float = 0.99) -> np.ndarray:
+        """The probability of class 1 for each row of 0/1 votes.
+
+        ``known`` gives classes (0 or 1) that were assigned by hand; each counts as one more witness, who is right
+        with probability ``trust``.
+        """
         odds = np.full(len(votes), np.log(self.prior / (1 - self.prior)))
+        if known is not None:
+            odds += (2 * np.asarray(known) - 1) * np.log(trust / (1 - trust))
         for group, table in zip(self.groups, self.tables):
             seen = _patterns(votes, group)
             odds += np.log(table[1, seen]) - np.log(table[0, seen])

@@ -70,8 +70,6 @@ class Scorer:
         return float(1 / (1 + np.exp(-np.clip(self.weights[starts].sum() + self.constant, -50, 50))))
 
 
-
-
 def starts_of(text: str | None, lengths: tuple[int, ...] = LENGTHS) -> np.ndarray:
     return word_starts(text, SIGNS, lengths, BUCKETS)
 
@@ -93,7 +91,8 @@ def fit_scorer(docs: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_ROW
     """Fit to documents (``doc_id, text``) and the labels of some of them (``doc_id, toxic`` as 0 or 1).
 
     The lists vote on all documents. At most about ``sample_rows`` labelled documents of each class are mined
-    and give the classifier its training texts, labelled by the label model.
+    and give the classifier its training texts. It learns the label model's verdicts on them, to which the
+    given label is one more, very reliable witness.
     """
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     labels = labels.where("doc_id is not null and toxic in (0, 1)").select(
@@ -126,7 +125,7 @@ def fit_scorer(docs: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_ROW
     model = label_model.fit(_bits(patterns), counts.astype(float), known, correlated=0.5)
     if not texts:
         return scorer
-    verdict = model.posterior(_bits([scorer.votes(t, s) for t, s in zip(texts, starts)])) >= 0.5
+    verdict = model.posterior(_bits([scorer.votes(t, s) for t, s in zip(texts, starts)]), toxic) >= 0.5
     if verdict.any() and not verdict.all():
         telling = _telling(starts, verdict.astype(int))
         x = np.array([np.isin(telling, s) for s in starts], np.float32).reshape(len(starts), -1)
